@@ -99,10 +99,11 @@ def discover_subjects(conversations: DataFrame, n_subjects: int = 12, n_words: i
         f"array({', '.join(literal(vocabulary[index]) for index in subject.termIndices)})"
         for subject in sorted(model.describeTopics(n_words).collect())
     )
+    candidates = "transform(shares, (share, no) -> IF(share > 0, struct(share AS subject_share, no AS subject), NULL))"
     return (
         model.transform(vectors)
         .select("conversation_id", vector_to_array("topicDistribution").alias("shares"))
-        .selectExpr("*", "nullifzero(array_max(shares)) AS subject_share")
-        .selectExpr("*", "CAST(array_position(shares, subject_share) - 1 AS INT) AS subject")
-        .selectExpr("conversation_id", "subject", "subject_share", f"array({word_lists})[subject] AS typical_words")
+        .selectExpr("conversation_id", f"array_max({candidates}) AS main")
+        .selectExpr("conversation_id", "main.subject", "main.subject_share")
+        .selectExpr("*", f"array({word_lists})[subject] AS typical_words")
     )

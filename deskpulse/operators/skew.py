@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskpulse.functions.sql import exprs
+from deskpulse.sources.tables import pinned
 
 # A key is hot once it draws a quarter of the probes that one shuffle partition should get.
 _PROBES_PER_PARTITION = 16
@@ -27,16 +28,15 @@ def hot_keys(rows: DataFrame, key: str, identity: Sequence[str]) -> DataFrame |
         key: The column that may be skewed.
         identity: Columns that tell the rows of one key apart.
     """
-    spark = rows.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_probes = min(_PROBES_PER_PARTITION * partitions, rows.count() // _MIN_ROWS_PER_PROBE, _MAX_PROBES)
     if n_probes < _PROBES_OF_HOT_KEY:
         return None
     positions = rows.selectExpr(key, f"struct({', '.join(identity)}) AS position")
     probes = positions.orderBy(F.xxhash64(key, "position")).limit(n_probes)
     cuts = probes.groupBy(key).agg(*exprs("sort_array(collect_list(position)) AS cuts"))
-    found = cuts.where(f"size(cuts) >= {_PROBES_OF_HOT_KEY}").toArrow()
-    return spark.createDataFrame(found, cuts.schema) if found.num_rows else None
+    hot = pinned(cuts.where(f"size(cuts) >= {_PROBES_OF_HOT_KEY}"))
+    return None if hot.isEmpty() else hot
 
 
 def fits_broadcast(table: DataFrame) -> bool:

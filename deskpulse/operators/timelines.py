@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from deskpulse.functions.sql import exprs
 from deskpulse.operators.skew import hot_keys
 from deskpulse.sources.scratch import materialize
+from deskpulse.sources.tables import pinned
 
 _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
@@ -114,23 +115,24 @@ class Timelines:
 
         # One row per slice of a hot key, so bounded by the number of probes.
         inheritance = (
-            self.rows.where("_slice >= 0")
+            self.rows.where("_is_hot")
             .groupBy(self.key, "_slice")
             .agg(*exprs(*summaries))
             .selectExpr(self.key, "_slice", f"struct({', '.join(inherited)}) AS _inherited")
         )
-        joined = self.rows.join(F.broadcast(inheritance), [self.key, "_slice"], "left")
+        joined = self.rows.join(F.broadcast(pinned(inheritance)), [self.key, "_slice"], "left")
         return joined.selectExpr("* EXCEPT (_inherited)", *results)
 
 
 def _with_slices(rows: DataFrame, hot: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """Add ``_slice``: how many of its key's cuts a row has passed, or -1 if the key is not hot.
+    """Add ``_is_hot`` and ``_slice``, the number of its key's cuts that a row has passed.
 
     The count is a binary search with one projection per step, which keeps it in generated code,
-    where the array of cuts is never copied.
+    where the array of cuts is never copied. Do not filter on ``_slice``: Spark would push the filter
+    through those steps, doubling its size at each.
     """
     most_cuts = hot.selectExpr("max(size(cuts))").first()[0]
-    sliced = rows.join(F.broadcast(hot), key, "left").selectExpr("*", "IF(cuts IS NULL, -1, 0) AS _slice")
+    sliced = rows.join(F.broadcast(hot), key, "left").selectExpr("*", "cuts IS NOT NULL AS _is_hot", "0 AS _slice")
     for bit in reversed(range(most_cuts.bit_length())):
         step = 1 << bit
         passed = f"get(cuts, _slice + {step - 1}) <= struct({', '.join(order)})"

@@ -1,8 +1,10 @@
 """The helpdesk's CSV exports, whose cells hold JSON, quotes and line breaks."""
 
+import csv
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
 from deskpulse.functions.sql import literal
 from deskpulse.sources import files
@@ -10,7 +12,7 @@ from deskpulse.sources.schemas import TABLES, header_name
 
 # Quotes are escaped by doubling, so backslashes are ordinary. A file whose header differs from the
 # others' fails the read instead of shifting columns.
-_DIALECT = {"header": True, "escape": '"', "enforceSchema": False, "mode": "FAILFAST"}
+_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "enforceSchema": False, "mode": "FAILFAST"}
 
 
 def require_exports(spark: SparkSession, paths: Iterable[str]) -> None:
@@ -19,6 +21,19 @@ def require_exports(spark: SparkSession, paths: Iterable[str]) -> None:
         raise FileNotFoundError(f"missing export: {', '.join(missing)}")
 
 
+def _read_cells(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
+    """Every cell as text under its header.
+
+    The line ending is taken from the header and stated, because left to detect it Spark also rewrites
+    the line breaks inside quoted cells.
+    """
+    first_row = spark.read.text(path, lineSep="\n").first()
+    header = first_row.value.removeprefix("\ufeff") if first_row else ""
+    schema = StructType([StructField(name, StringType()) for name in next(csv.reader([header]))])
+    line_end = "\r\n" if header.endswith("\r") else "\n"
+    return spark.read.options(**_DIALECT, multiLine=multi_line, lineSep=line_end).csv(path, schema)
+
+
 def read_export(spark: SparkSession, path: str, table: str, multi_line: bool = True) -> DataFrame:
     """Read an export as the raw table ``table``, matching columns by header name.
 
@@ -33,7 +48,7 @@ def read_export(spark: SparkSession, path: str, table: str, multi_line: bool = T
             by one task; deliver big exports as many files, or turn this off if no cell has one.
     """
     require_exports(spark, [path])
-    cells = spark.read.options(**_DIALECT, multiLine=multi_line).csv(str(path))
+    cells = _read_cells(spark, str(path), multi_line)
     found = {name.upper(): name for name in cells.columns}
 
     def typed(column: str, data_type: str) -> str:

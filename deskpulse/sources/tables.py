@@ -28,6 +28,11 @@ def literal_table(
     return spark.sql(f"SELECT {typed} FROM {source} WHERE {bool(values)}")
 
 
+def pinned(rows: DataFrame) -> DataFrame:
+    """Compute a table with a proven small bound now, and embed it in the plans that use it."""
+    return rows.sparkSession.createDataFrame(rows.toArrow(), rows.schema)
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name, keeping repeats; a column that a table lacks is null."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)
