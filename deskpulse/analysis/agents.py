@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from deskpulse.functions import times
 from deskpulse.functions.measures import percent_true, ratio
 from deskpulse.functions.sql import exprs, literal
-from deskpulse.models.marts import INBOUND_SUPPORT, SUPPORT, agent_activity, agent_days
+from deskpulse.models.marts import INBOUND_SUPPORT, IS_ON_SCALE, SUPPORT, agent_activity, agent_days
 from deskpulse.operators.graphs import page_rank
 from deskpulse.operators.lookup import lookup
 from deskpulse.operators.medians import totals_with_median
@@ -35,6 +35,30 @@ def agent_weekly_comparison(
     )
 
 
+def agent_adjusted_csat(fact: DataFrame, roster: DataFrame, prior_ratings: int = 20) -> DataFrame:
+    """Each rated member's mean rating beside what the whole team gets for conversations like theirs.
+
+    Whoever takes the urgent and long-waiting conversations is rated worse through no fault of their
+    own. ``adjusted_gap`` is the difference after allowing for priority and response bucket, pulled
+    towards zero as if ``prior_ratings`` further ratings had been exactly as expected.
+    """
+    cases = (
+        fact.where(IS_ON_SCALE)
+        .groupBy(*exprs("csat_rated_teammate_id AS admin_id", "frt_bucket", "is_priority"))
+        .agg(*exprs("count(*) AS rated", "sum(csat_rating) AS stars"))
+        .join(roster.select("admin_id"), "admin_id")
+    )
+    alike = "OVER (PARTITION BY frt_bucket, is_priority)"
+    measures = exprs(
+        "sum(rated) AS n_csat",
+        "sum(stars) / sum(rated) AS avg_csat",
+        "sum(expected) / sum(rated) AS expected_csat",
+        f"sum(stars - expected) / (sum(rated) + {prior_ratings:d}) AS adjusted_gap",
+    )
+    expected = cases.selectExpr("*", f"rated * (sum(stars) {alike} / sum(rated) {alike}) AS expected")
+    return expected.groupBy("admin_id").agg(*measures)
+
+
 def staffing_coverage(fact: DataFrame, messages: DataFrame, roster: DataFrame) -> DataFrame:
     """Inbound demand against agent presence for each of the 168 hours of the week.
 

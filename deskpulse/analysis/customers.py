@@ -4,12 +4,14 @@
 ``user_accounts``; see ``deskpulse.models.requesters``.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 
 from deskpulse.functions.measures import percent, ratio
-from deskpulse.functions.sql import exprs
-from deskpulse.functions.times import day_of
-from deskpulse.models.marts import INBOUND_SUPPORT
+from deskpulse.functions.sql import exprs, literal
+from deskpulse.functions.times import day_of, month_start
+from deskpulse.models.marts import INBOUND_SUPPORT, IS_NEGATIVE
 from deskpulse.models.requesters import with_accounts
 from deskpulse.operators.graphs import connected_components, find_roots
 from deskpulse.operators.lookup import lookup
@@ -69,6 +71,45 @@ def csat_by_segment(requester_fact: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
+def account_watchlist(requests: DataFrame, users: DataFrame, as_of: date, days: int = 28) -> DataFrame:
+    """Accounts that may be about to leave, judged on the ``days`` up to ``as_of`` against those before.
+
+    An account is listed if it gave more bad ratings than before, or wrote in at least three times and
+    at least twice as often.
+    """
+    age = f"datediff({literal(as_of)}, {day_of('created_at')})"
+    lately = requests.where(f"{age} BETWEEN 0 AND {2 * days - 1:d}").selectExpr(
+        "conversation_id", "user_id", f"{age} < {days:d} AS is_recent", f"{IS_NEGATIVE} AS is_negative"
+    )
+    counts = exprs(
+        "count_if(is_recent) AS nb_recent",
+        "count_if(NOT is_recent) AS nb_before",
+        "count_if(is_negative AND is_recent) AS nb_recent_negative",
+        "count_if(is_negative AND NOT is_recent) AS nb_negative_before",
+    )
+    return (
+        with_accounts(lately, users)
+        .where("account_id IS NOT NULL")
+        .groupBy("account_id", "segment", "mrr_cents")
+        .agg(*counts)
+        .where("nb_recent_negative > nb_negative_before OR nb_recent >= greatest(3, 2 * nb_before)")
+    )
+
+
+def contact_cohorts(requests: DataFrame) -> DataFrame:
+    """Of the customers who first wrote in each month, how many wrote in each month since."""
+    active = (
+        requests.groupBy(*exprs("user_id", f"{month_start('created_at')} AS month"))
+        .agg(*exprs("count(*) AS conversations"))
+        .dropna()
+        .selectExpr("*", "min(month) OVER (PARTITION BY user_id) AS cohort_month")
+    )
+    cells = active.groupBy(*exprs("cohort_month", "CAST(months_between(month, cohort_month) AS BIGINT) AS months_later"))
+    share = percent("nb_customers", "max(nb_customers) OVER (PARTITION BY cohort_month)")
+    counted = cells.agg(*exprs("count(*) AS nb_customers", "sum(conversations) AS nb_conversations"))
+    return counted.selectExpr("*", f"{share} AS pct_of_cohort")
+
+
 def _conversations_per_user(requests: DataFrame) -> DataFrame:
     return requests.groupBy("user_id").agg(*exprs("count(*) AS conversations"))
 

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from deskpulse.functions.measures import percent_true
 from deskpulse.functions.sql import exprs
-from deskpulse.functions.times import export_time, week_start
+from deskpulse.functions.times import export_time, seconds_between, week_start
 from deskpulse.models import intermediate
 from deskpulse.models.marts import IS_POSITIVE
 from deskpulse.models.staging import CONVERSATIONS, EVENTS, Export
+from deskpulse.operators.medians import totals_with_median
 from deskpulse.operators.ranking import latest_version
 from deskpulse.operators.timelines import Timelines, following, previous, running_count
 
@@ -41,6 +42,18 @@ def conversation_state_history(raw_conversations: DataFrame) -> DataFrame:
     )
 
 
+def time_in_state(periods: DataFrame) -> DataFrame:
+    """How long the finished periods of ``conversation_state_history`` last, by state and week of start."""
+    keys = ["week_start_date", "state"]
+    finished = periods.where("NOT is_current").selectExpr(
+        f"{week_start('valid_from')} AS week_start_date",
+        "state",
+        f"{seconds_between('valid_from', 'valid_to')} AS seconds",
+    )
+    totals = totals_with_median(finished, keys, "seconds", {"nb_periods": "count(*)", "spent": "sum(seconds)"})
+    return totals.selectExpr(*keys, "nb_periods", "spent / 3600 AS total_hours", "median / 3600 AS median_hours")
+
+
 def _weekly_versions(raw: DataFrame, export: Export) -> DataFrame:
     """Staged rows for every version that was current at the end of some load week.
 

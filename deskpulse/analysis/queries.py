@@ -45,6 +45,11 @@ def conversation_state_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.conversation_state_history(Helpdesk(spark, data_dir).raw_conversations)
 
 
+def time_in_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long do conversations sit open or snoozed before anything changes?"""
+    return history.time_in_state(conversation_state_history(spark, data_dir))
+
+
 def weekly_kpi_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far did late and corrected rows move each week's figures after they were reported?"""
     desk = Helpdesk(spark, data_dir)
@@ -57,6 +62,12 @@ def agent_weekly_comparison(spark: SparkSession, data_dir: str, settings: Settin
     return agents.agent_weekly_comparison(desk.roster, desk.messages, desk.fact, settings.first_day, settings.as_of)
 
 
+def agent_adjusted_csat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who is rated better or worse than their mix of conversations explains?"""
+    desk = Helpdesk(spark, data_dir)
+    return agents.agent_adjusted_csat(desk.fact, desk.roster)
+
+
 def staffing_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """In which hours of the week does demand outrun the agents at work?"""
     desk = Helpdesk(spark, data_dir)
@@ -98,6 +109,17 @@ def csat_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.csat_by_segment(desk.requester_fact, desk.users)
 
 
+def account_watchlist(spark: SparkSession, data_dir: str, settings: Settings = STUDY) -> DataFrame:
+    """Which accounts should their account manager call this week?"""
+    desk = Helpdesk(spark, data_dir)
+    return customers.account_watchlist(desk.requests, desk.users, settings.as_of)
+
+
+def contact_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Do customers need less support as the months go by?"""
+    return customers.contact_cohorts(Helpdesk(spark, data_dir).requests)
+
+
 def account_hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much support does each whole customer group use, for how much revenue?"""
     desk = Helpdesk(spark, data_dir)
@@ -137,6 +159,11 @@ def tag_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return topics.tag_spikes(Helpdesk(spark, data_dir).conversations)
 
 
+def tag_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which tags are only misspellings of another, and should be merged?"""
+    return topics.tag_variants(Helpdesk(spark, data_dir).conversations)
+
+
 def frequent_tag_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which topics keep coming up together?"""
     return topics.frequent_tag_sets(Helpdesk(spark, data_dir).fact)

@@ -10,8 +10,9 @@ from deskpulse.functions.measures import distinct_tags, percent, ratio
 from deskpulse.functions.sql import exprs
 from deskpulse.functions.times import day_of
 from deskpulse.models.marts import INBOUND_SUPPORT, IS_NEGATIVE, IS_POSITIVE, SUPPORT
+from deskpulse.operators.lookup import lookup
 from deskpulse.operators.medians import totals_with_median
-from deskpulse.operators.terms import with_terms
+from deskpulse.operators.terms import folded, with_terms
 from deskpulse.sources.scratch import materialize
 
 
@@ -62,6 +63,26 @@ def tag_spikes(conversations: DataFrame, weeks: int = 4, factor: int = 3, min_co
     return compared.selectExpr("*", f"({is_spike}) IS TRUE AS is_spike")
 
 
+def tag_variants(conversations: DataFrame) -> DataFrame:
+    """Tags that differ from a commoner one only in case, outer spaces or Unicode form.
+
+    Reports compare tags exactly, so each such variant takes conversations away from its topic.
+    """
+    spellings = materialize(
+        conversations.selectExpr(f"explode({distinct_tags()}) AS tag_name")
+        .groupBy("tag_name")
+        .agg(*exprs("count(*) AS nb_conversations"))
+        .withColumn("topic", F.trim(folded("tag_name")))
+    )
+    usual = spellings.groupBy("topic").agg(
+        *exprs(
+            "min_by(tag_name, struct(-nb_conversations, tag_name)) AS usual_name",
+            "max(nb_conversations) AS nb_with_usual_name",
+        )
+    )
+    return lookup(spellings, usual, "topic", ["tag_name"]).where("tag_name <> usual_name").drop("topic")
+
+
 def frequent_tag_sets(fact: DataFrame, min_count: int = 3, min_percent: float = 0.5) -> DataFrame:
     """Tag combinations of any size that recur in support conversations, with their lift.
 

@@ -3,7 +3,7 @@
 Readers never raise: what cannot be read is null, and ``is_malformed_json`` tells why.
 """
 
-from deskpulse.functions.sql import literal
+from deskpulse.functions.sql import first_match, literal
 
 _STANDARD_JSON = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
@@ -13,7 +13,7 @@ _IS_INTACT = "(doc.closed AND doc.error IS NULL AND size(doc.items) = 1) IS TRUE
 
 _JSON_NULL = literal(r"^[ \t\r\n]*null[ \t\r\n]*\z")
 _USUAL_PERSON = literal(r'^\{"type": "\w*+", "id": "\w*+"\}\z')
-_NUMBER = literal(r"^\s*[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d{1,3})?\s*\z")
+_NUMBER = r"^\s*[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d{1,3})?\s*\z"
 
 
 def _enveloped(text: str, value_type: str) -> str:
@@ -76,10 +76,9 @@ def tag_names(text: str) -> str:
 
 def nearest_int(text: str) -> str:
     """Numeric text as an int, halves away from zero; null if it is no number or too large."""
-    return f"CASE WHEN {text} RLIKE {_NUMBER} THEN try_cast(try_cast({text} AS DECIMAL(18, 0)) AS INT) END"
+    return f"try_cast(try_cast({first_match(text, _NUMBER)} AS DECIMAL(18, 0)) AS INT)"
 
 
 def dict_text_field(text: str, key: str) -> str:
     """The first non-empty quoted value of a key in text such as ``{'id': '7', 'type': None}``."""
-    pattern = literal(rf"'{key}':\s*'([^']+)'")
-    return f"get(regexp_extract_all({text}, {pattern}, 1), 0)"
+    return first_match(text, rf"'{key}':\s*'([^']+)'", group=1)

@@ -42,6 +42,11 @@ def is_one_of(value: str, allowed: Iterable[Scalar]) -> str:
     return f"({value} IN ({members}))" if members else "false"
 
 
+def first_match(text: str, pattern: str, group: int = 0) -> str:
+    """A group of the pattern's first match, or null without one. ``text`` is evaluated only once."""
+    return f"get(regexp_extract_all({text}, {literal(pattern)}, {group:d}), 0)"
+
+
 def mapped(value: str, mapping: Mapping[Scalar, Scalar]) -> str:
     """Translate codes through a small dictionary; unmapped codes give null."""
     branches = " ".join(f"WHEN {literal(code)} THEN {literal(to)}" for code, to in mapping.items())

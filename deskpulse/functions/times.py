@@ -4,11 +4,11 @@ Spark's ``date_trunc``, ``timestampdiff`` and ``unix_seconds`` pass through the
 which shifts instants that fall in a daylight-saving gap. Nothing here applies them to such times.
 """
 
-from deskpulse.functions.sql import literal
+from deskpulse.functions.sql import first_match, literal
 
 # The two time formats of the exports: "2021-10-04 09:00:00.900 Z" and "2021-10-04T12:00:00+02:00".
-_EXPORT_TIME = literal(r"^(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\.\d{3} Z\z")
-_OFFSET_TIME = literal(r"^(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d[+-]\d\d(:?\d\d)?\z")
+_EXPORT_TIME = r"^(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\.\d{3} Z\z"
+_OFFSET_TIME = r"^(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d[+-]\d\d(:?\d\d)?\z"
 
 _UNIX_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 # No readable time is earlier, so truncating a distance from here always cuts downwards.
@@ -17,13 +17,13 @@ _ORIGIN = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
 
 def export_time(text: str) -> str:
     """Read an export time; null for any other text and for dates that do not exist."""
-    return f"CASE WHEN {text} RLIKE {_EXPORT_TIME} THEN try_cast(left({text}, 23) AS TIMESTAMP_NTZ) END"
+    return f"CASE WHEN {text} RLIKE {literal(_EXPORT_TIME)} THEN try_cast(left({text}, 23) AS TIMESTAMP_NTZ) END"
 
 
 def offset_time(text: str) -> str:
     """Read a local time followed by ``+02``, ``+0200`` or ``+02:00`` into UTC; else null."""
-    seconds = f"unix_seconds(try_cast({text} AS TIMESTAMP_LTZ))"
-    return f"CASE WHEN {text} RLIKE {_OFFSET_TIME} THEN {_UNIX_EPOCH} + {seconds} * INTERVAL '1' SECOND END"
+    seconds = f"unix_seconds(try_cast({first_match(text, _OFFSET_TIME)} AS TIMESTAMP_LTZ))"
+    return f"({_UNIX_EPOCH} + {seconds} * INTERVAL '1' SECOND)"
 
 
 def whole_seconds(time: str) -> str:

@@ -1,6 +1,7 @@
 """Weekly volume forecasts for any number of series, as plain aggregates."""
 
 from datetime import date
+from statistics import median
 
 from pyspark.sql import DataFrame
 
@@ -11,9 +12,10 @@ from deskpulse.sources.scratch import materialize
 
 # Each week counts this much of the next one towards a series' current level.
 _LEVEL_DECAY = 0.75
-# Growth is measured over at most this many weeks, and fades by this factor for every week ahead.
-_TREND_WEEKS = 26
+# Growth fades by this factor for every week ahead.
 _TREND_DAMPING = 0.85
+_MIN_WEEKS_PER_HALF = 4
+_IS_REMEMBERED = "week_no >= -26"
 
 
 def volume_forecast(fact: DataFrame, origin: date, n_weeks: int = 13) -> DataFrame:
@@ -33,13 +35,13 @@ def volume_forecast(fact: DataFrame, origin: date, n_weeks: int = 13) -> DataFra
         .agg(*exprs("count(*) AS volume"))
     )
     past = weekly.where("week_no < 0")
-    n_known, growth = _history_and_growth(past.where("series = 'all'"))
+    totals = _recent_totals(past)
+    growth = _weekly_growth(totals)
 
     # Weeks without a row are zeros: they add nothing to the sum, but their weight counts.
-    total_weight = sum(_LEVEL_DECAY**age for age in range(1, n_known + 1))
-    levels = past.groupBy("series").agg(
-        *exprs(f"sum(volume * pow({literal(_LEVEL_DECAY)}, -week_no)) / {literal(total_weight)} AS level")
-    )
+    total_weight = sum(_LEVEL_DECAY**age for age in range(1, len(totals) + 1))
+    weight = f"IF({_IS_REMEMBERED}, pow({literal(_LEVEL_DECAY)}, -week_no), 0) / {literal(total_weight)}"
+    levels = past.groupBy("series").agg(*exprs(f"sum(volume * {weight}) AS level"))
     factors = (
         max(0.0, 1 + growth * sum(_TREND_DAMPING**ahead for ahead in range(1, week_no + 2)))
         for week_no in range(n_weeks)
@@ -56,14 +58,16 @@ def volume_forecast(fact: DataFrame, origin: date, n_weeks: int = 13) -> DataFra
     )
 
 
-def _history_and_growth(totals: DataFrame) -> tuple[int, float]:
-    """How many weeks are known, and the recent least-squares slope of the total as a share of its mean."""
-    recent = f"FILTER (WHERE week_no >= -{_TREND_WEEKS})"
-    first_week, volume, moment = totals.selectExpr(
-        "coalesce(min(week_no), -1)", f"sum(volume) {recent}", f"sum(volume * week_no) {recent}"
-    ).first()
-    span = min(-first_week, _TREND_WEEKS)
-    if not volume or span < 8:
-        return -first_week, 0.0
-    mean_week, week_variance = -(span + 1) / 2, (span**2 - 1) / 12
-    return -first_week, (moment / volume - mean_week) / week_variance
+def _recent_totals(past: DataFrame) -> list[int]:
+    """The overall volume of each remembered week, oldest first, from the first that has any."""
+    totals = dict(past.where(f"series = 'all' AND {_IS_REMEMBERED}").select("week_no", "volume").collect())
+    return [totals.get(week_no, 0) for week_no in range(min(totals, default=-1), 0)]
+
+
+def _weekly_growth(totals: list[int]) -> float:
+    """Relative growth per week between the medians of two halves, which a holiday or outage cannot move."""
+    half = len(totals) // 2
+    if half < _MIN_WEEKS_PER_HALF:
+        return 0.0
+    earlier, later = median(totals[-2 * half : -half]), median(totals[-half:])
+    return (later - earlier) / half / later if earlier and later else 0.0

@@ -105,5 +105,5 @@ def discover_subjects(conversations: DataFrame, n_subjects: int = 12, n_words: i
         .select("conversation_id", vector_to_array("topicDistribution").alias("shares"))
         .selectExpr("conversation_id", f"array_max({candidates}) AS main")
         .selectExpr("conversation_id", "main.subject", "main.subject_share")
-        .selectExpr("*", f"array({word_lists})[subject] AS typical_words")
+        .selectExpr("*", f"get(array({word_lists}), subject) AS typical_words")
     )

@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskpulse.operators.skew import fits_broadcast, hot_keys
-from deskpulse.sources.scratch import materialize
+from deskpulse.operators.skew import fits_broadcast, store_and_find_hot_keys
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, identity: Sequence[str]) -> DataFrame:
@@ -25,8 +24,7 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, identity: Sequence[str])
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, "left")
 
-    rows = materialize(rows)
-    hot = hot_keys(rows, key, identity)
+    rows, hot = store_and_find_hot_keys(rows, key)
     if hot is None:
         return rows.join(table, key, "left")
 

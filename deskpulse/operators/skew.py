@@ -1,11 +1,9 @@
 """Measuring a table before choosing how to shuffle it: its hot keys and its size."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from deskpulse.functions.sql import exprs
+from deskpulse.sources.scratch import materialize_measured
 from deskpulse.sources.tables import pinned
 
 # A key is hot once it draws a quarter of the probes that one shuffle partition should get.
@@ -15,28 +13,28 @@ _MIN_ROWS_PER_PROBE = 2_000
 _MAX_PROBES = 65_536
 
 
-def hot_keys(rows: DataFrame, key: str, identity: Sequence[str]) -> DataFrame | None:
-    """The keys too big for one task, each with sorted ``cuts`` that split it; None if none is.
+def store_and_find_hot_keys(rows: DataFrame, key: str, position: str = "0") -> tuple[DataFrame, DataFrame | None]:
+    """Store ``rows``, and return them with the keys that are too big for one task, or None if none is.
 
-    The rows with the lowest hashes serve as probes. A key gets probes in proportion to its rows,
-    wherever these lie in ``identity`` order, so the probes cut it into pieces of similar size. They
-    only steer where rows are processed and never change a result. At most 65,536 are drawn whatever
-    the input, which bounds the returned table and anything else with one row per piece.
+    Random rows serve as probes. A key gets probes in proportion to its rows, wherever these lie, so
+    the probes' sorted positions, its ``cuts``, split it into pieces of similar size. Probes only steer
+    where rows are processed and never change a result. There are at most 65,536 whatever the input,
+    which bounds the table of hot keys and anything else with one row per piece.
 
     Args:
-        rows: A stored table, since it is scanned again afterwards.
+        rows: The rows that are about to be shuffled by ``key``.
         key: The column that may be skewed.
-        identity: Columns that tell the rows of one key apart.
+        position: An expression that orders the rows of a key, if pieces must be consecutive.
     """
+    stored, size = materialize_measured(rows, n_rows="count(*)")
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_probes = min(_PROBES_PER_PARTITION * partitions, rows.count() // _MIN_ROWS_PER_PROBE, _MAX_PROBES)
+    n_probes = min(_PROBES_PER_PARTITION * partitions, size["n_rows"] // _MIN_ROWS_PER_PROBE, _MAX_PROBES // 2)
     if n_probes < _PROBES_OF_HOT_KEY:
-        return None
-    positions = rows.selectExpr(key, f"struct({', '.join(identity)}) AS position")
-    probes = positions.orderBy(F.xxhash64(key, "position")).limit(n_probes)
-    cuts = probes.groupBy(key).agg(*exprs("sort_array(collect_list(position)) AS cuts"))
+        return stored, None
+    probes = stored.sample(n_probes / size["n_rows"], seed=0).limit(_MAX_PROBES)
+    cuts = probes.groupBy(key).agg(*exprs(f"sort_array(collect_list({position})) AS cuts"))
     hot = pinned(cuts.where(f"size(cuts) >= {_PROBES_OF_HOT_KEY}"))
-    return None if hot.isEmpty() else hot
+    return stored, None if hot.isEmpty() else hot
 
 
 def fits_broadcast(table: DataFrame) -> bool:

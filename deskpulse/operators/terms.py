@@ -1,9 +1,9 @@
-"""Splitting free text into words."""
+"""Comparing and splitting free text."""
 
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskpulse.functions.sql import literal
@@ -11,16 +11,21 @@ from deskpulse.functions.sql import literal
 _TERM = literal(r"[\p{L}\p{M}\p{Nd}]++")
 
 
-def with_terms(rows: DataFrame, text: str) -> DataFrame:
-    """Add ``terms``: the text's runs of letters, marks and digits, in order, composed and lower-cased.
+def folded(text: str) -> Column:
+    """A text column in Unicode NFC and lower case.
 
-    Spark has no Unicode normalization, so that one step runs in Python on Arrow batches.
+    Spark has no Unicode normalization, so this one step runs in Python on Arrow batches.
     """
 
     @F.pandas_udf("string")
-    def folded(texts: pd.Series) -> pd.Series:
+    def fold(texts: pd.Series) -> pd.Series:
         return texts.map(lambda value: unicodedata.normalize("NFC", value).lower(), na_action="ignore")
 
+    return fold(text)
+
+
+def with_terms(rows: DataFrame, text: str) -> DataFrame:
+    """Add ``terms``: the folded text's runs of letters, marks and digits, in order."""
     return rows.withColumn("_folded", folded(text)).selectExpr(
         "* EXCEPT (_folded)", f"regexp_extract_all(coalesce(_folded, ''), {_TERM}, 0) AS terms"
     )

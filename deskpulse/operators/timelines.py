@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskpulse.functions.sql import exprs
-from deskpulse.operators.skew import hot_keys
-from deskpulse.sources.scratch import materialize
+from deskpulse.operators.skew import store_and_find_hot_keys
 from deskpulse.sources.tables import pinned
 
 _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -82,8 +81,7 @@ class Timelines:
     @classmethod
     def of(cls, rows: DataFrame, key: str, order: Sequence[str]) -> "Timelines":
         """Store ``rows`` and cut their hot keys. Keys must not be null, nor ``order`` tie within one."""
-        rows = materialize(rows)
-        hot = hot_keys(rows, key, order)
+        rows, hot = store_and_find_hot_keys(rows, key, _position(order))
         if hot is None:
             return cls(rows, key, order, is_sliced=False)
         return cls(_with_slices(rows, hot, key, order), key, order, is_sliced=True)
@@ -104,7 +102,7 @@ class Timelines:
         return scan.within.format(value=scan.value, window=window)
 
     def _scan_slices(self, scans: Mapping[str, Scan]) -> DataFrame:
-        position = f"struct({', '.join(self.order)})"
+        position = _position(self.order)
         slice_order = f"PARTITION BY {self.key} ORDER BY _slice"
         summaries, inherited, results = [], [], []
         for name, scan in scans.items():
@@ -124,6 +122,10 @@ class Timelines:
         return joined.selectExpr("* EXCEPT (_inherited)", *results)
 
 
+def _position(order: Sequence[str]) -> str:
+    return f"struct({', '.join(order)})"
+
+
 def _with_slices(rows: DataFrame, hot: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """Add ``_is_hot`` and ``_slice``, the number of its key's cuts that a row has passed.
 
@@ -131,10 +133,10 @@ def _with_slices(rows: DataFrame, hot: DataFrame, key: str, order: Sequence[str]
     where the array of cuts is never copied. Do not filter on ``_slice``: Spark would push the filter
     through those steps, doubling its size at each.
     """
-    most_cuts = hot.selectExpr("max(size(cuts))").first()[0]
+    most_cuts = max(size for (size,) in hot.selectExpr("size(cuts)").collect())
     sliced = rows.join(F.broadcast(hot), key, "left").selectExpr("*", "cuts IS NOT NULL AS _is_hot", "0 AS _slice")
     for bit in reversed(range(most_cuts.bit_length())):
         step = 1 << bit
-        passed = f"get(cuts, _slice + {step - 1}) <= struct({', '.join(order)})"
+        passed = f"get(cuts, _slice + {step - 1}) <= {_position(order)}"
         sliced = sliced.selectExpr("* EXCEPT (_slice)", f"_slice + IF({passed}, {step}, 0) AS _slice")
     return sliced.drop("cuts")

@@ -18,6 +18,13 @@ from deskpulse.operators.spines import days_between
 from deskpulse.plans.concurrency import run_together
 from deskpulse.sources.keyed_table import KeyedTable, Scope
 
+# A stored row after meeting the best version that arrived. On a tie it stays, so replays change nothing.
+_MERGED = """struct(
+    greatest(before.version, arrived.version) AS version,
+    least(before.first_load, arrived.first_load) AS first_load,
+    IF(before.version >= arrived.version, before.current_load, arrived.current_load) AS current_load
+)"""
+
 
 class StagedTable:
     """A staging model that takes raw rows in any order. Garbled cells read as null and stop no load.
@@ -33,29 +40,20 @@ class StagedTable:
     def merge(self, raw: DataFrame, load: int, commit: int | None = None) -> int:
         """Upsert one load, looking only at it and at the stored rows of its ids; return the commit."""
         export = self.export
-        arrivals = export.identified(raw).selectExpr(
-            f"id AS {export.key}", f"struct({', '.join(export.precedence)}) AS version"
-        )
-        candidates = arrivals.selectExpr(
-            "*", f"{load:d}L AS first_load", f"{load:d}L AS current_load", "false AS is_stored"
-        )
-        last_commit = self.table.last_commit
+        key, last_commit = export.key, self.table.last_commit
+        arrived = f"struct({', '.join(export.precedence)}) AS version, {load:d}L AS first_load, {load:d}L AS current_load"
+        arrivals = export.identified(raw).selectExpr(f"id AS {key}", f"struct({arrived}) AS image")
+        candidates = arrivals.selectExpr("*", "CAST(NULL AS BIGINT) AS _commit")
         if last_commit:
-            stored = self.table.read(Scope(arrivals, export.key))
-            candidates = candidates.union(
-                stored.selectExpr(export.key, "version", "first_load", "current_load", "true AS is_stored")
-            )
-        # On a tie the stored row stays, which is why a replayed load changes nothing.
-        winner = "max(struct(version, is_stored, current_load))"
-        outcomes = candidates.groupBy(export.key).agg(
-            *exprs(
-                f"struct({winner}.version, min(first_load) AS first_load, {winner}.current_load) AS after",
-                "max(struct(version, first_load, current_load)) FILTER (WHERE is_stored) AS before",
-            )
+            stored = self.table.additions(Scope(arrivals, key))
+            candidates = candidates.union(stored.selectExpr(key, "struct(version, first_load, current_load)", "_commit"))
+        pairs = candidates.groupBy(key).agg(
+            *exprs("max(image) FILTER (WHERE _commit IS NULL) AS arrived", "max_by(image, _commit) AS before")
         )
+        outcomes = pairs.selectExpr(key, "before", f"{_MERGED} AS after")
         changes = (
             outcomes.where("after IS DISTINCT FROM before")
-            .selectExpr(f"{export.key} AS id", "explode(map(1, after, -1, before)) AS (_sign, image)")
+            .selectExpr(f"{key} AS id", "explode(map(1, after, -1, before)) AS (_sign, image)")
             .where("image IS NOT NULL")
             .selectExpr("id", "image.version.*", "image.*", "_sign")
         )

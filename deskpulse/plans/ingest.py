@@ -35,14 +35,34 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _profile(name: str, table: DataFrame) -> DataFrame:
-    def measures(column: str, data_type: str) -> str:
-        size = f"zeroifnull(sum(octet_length({column})))" if data_type == "string" else "NULL"
-        return f"{literal(column)}, count(*), count({column}), count(DISTINCT {column}), {size}"
-
-    rows = ", ".join(measures(*column) for column in table.dtypes)
-    return table.selectExpr(
+    as_text = ", ".join(f"CAST({column} AS STRING)" for column in table.columns)
+    totals = (
+        table.selectExpr(f"posexplode(array({as_text})) AS (column_no, value)")
+        .groupBy("column_no", "value")
+        .count()
+        .groupBy("column_no")
+        .agg(
+            *exprs(
+                "sum(count) AS n_rows",
+                "sum(count) FILTER (WHERE value IS NOT NULL) AS n_values",
+                "count(value) AS n_distinct",
+                "sum(count * octet_length(value)) AS n_bytes",
+            )
+        )
+    )
+    columns = literal_table(
+        table.sparkSession,
+        [(number, *column) for number, column in enumerate(table.dtypes)],
+        {"column_no": "int", "column_name": "string", "data_type": "string"},
+    )
+    profile = columns.join(totals, "column_no", "left").fillna(0)
+    return profile.selectExpr(
         f"{literal(name)} AS table_name",
-        f"stack({len(table.columns)}, {rows}) AS (column_name, n_rows, n_values, n_distinct, n_bytes)",
+        "column_name",
+        "n_rows",
+        "n_values",
+        "n_distinct",
+        "IF(data_type = 'string', n_bytes, NULL) AS n_bytes",
     )
 
 
@@ -66,7 +86,7 @@ class Inbox:
         if self.loaded.last_commit:
             dropped_files = dropped_files.join(self.loaded.read(), "file_id", "left_anti")
         new_files = Scope(dropped_files, "file_id")
-        with scratch.scope(self.spark):
+        with scratch.short_lived(self.spark):
             records = scratch.materialize(read_records(dropped_files))
             valid = CONVERSATIONS.parse(records.where("verdict = 'ok'"), "file_id", "record_no")
             invalid = records.where("verdict <> 'ok'").select("file_id", "record_no", "verdict", "record")

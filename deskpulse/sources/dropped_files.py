@@ -42,7 +42,7 @@ def read_records(dropped_files: DataFrame) -> DataFrame:
         dropped_files.selectExpr("file_id", f"{records} AS records")
         .selectExpr("*", f"{header} AS header")
         .selectExpr("file_id", "records", "size(header) AS width", f"struct({', '.join(positions)}) AS position")
-        .selectExpr("* EXCEPT (records)", "posexplode(records) AS (record_no, record)")
+        .selectExpr("* EXCEPT (records)", "posexplode_outer(records) AS (record_no, record)")
         .where("record_no > 0")
     )
     # Cutting a file into records is cheap and parsing them is not, so a huge file is spread out first.

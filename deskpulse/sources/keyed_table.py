@@ -8,7 +8,7 @@ and dependent tables follow the signed changes.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from deskpulse.functions.sql import exprs, literal
 from deskpulse.operators.ranking import latest_version
+from deskpulse.operators.skew import fits_broadcast
 from deskpulse.sources import files
 
 _CHANGES, _SNAPSHOT = "changes", "snapshot"
@@ -29,15 +30,21 @@ class Scope:
     rows: DataFrame
     column: str
 
+    @cached_property
+    def _values(self) -> DataFrame:
+        values = self.rows.selectExpr(f"{self.column} AS _touched")
+        return F.broadcast(values) if fits_broadcast(values) else values.distinct()
+
     @cached_property
     def _in_range(self) -> str:
         low, high = self.rows.selectExpr(f"min({self.column})", f"max({self.column})").first()
         return f"{self.column} BETWEEN {literal(low)} AND {literal(high)} OR {self.column} IS NULL"
 
     def narrow(self, table: DataFrame) -> DataFrame:
-        """The rows of ``table`` in scope. Their range is pushed down, so Parquet skips other files."""
-        values = self.rows.selectExpr(f"{self.column} AS _touched").distinct()
-        return table.where(self._in_range).join(values, F.expr(f"{self.column} <=> _touched"), "left_semi")
+        """The rows of ``table`` in scope. A big table is first cut to their range, so Parquet skips files."""
+        if not fits_broadcast(table):
+            table = table.where(self._in_range)
+        return table.join(self._values, F.expr(f"{self.column} <=> _touched"), "left_semi")
 
 
 class _Folder(NamedTuple):
@@ -69,14 +76,24 @@ class KeyedTable:
         """The current rows, or only those in ``scope``.
 
         Narrowing first is safe on any column, since a retraction repeats the row that it cancels.
+        While the later commits are small, the bulk of the table is filtered rather than shuffled.
         """
-        live = self._live_folders()
-        log = self._scan(live)
-        if scope:
-            log = scope.narrow(log)
-        if len(live) > 1:
-            log = latest_version(log, self.keys, ["_commit", "_sign"])
-        return log.where("_sign > 0").drop("_sign", "_commit")
+        oldest, *later = self._live_folders()
+        current = self._scan([oldest], scope)
+        if later:
+            key = f"struct({', '.join(self.keys)})"
+            changed = self._scan(later).selectExpr(f"{key} AS _changed")
+            newest = partial(latest_version, keys=self.keys, precedence=["_commit", "_sign"])
+            if fits_broadcast(changed) and not fits_broadcast(current):
+                untouched = current.join(F.broadcast(changed), F.expr(f"{key} = _changed"), "left_anti")
+                current = untouched.union(newest(self._scan(later, scope)))
+            else:
+                current = newest(self._scan([oldest, *later], scope))
+        return current.where("_sign > 0").drop("_sign", "_commit")
+
+    def additions(self, scope: Scope) -> DataFrame:
+        """The current and recently replaced rows in ``scope``, each with the ``_commit`` that added it."""
+        return self._scan(self._live_folders(), scope).where("_sign > 0")
 
     def changes(self, after: int) -> DataFrame:
         """The rows added and retracted by all commits later than ``after``, with their ``_sign``."""
@@ -132,13 +149,13 @@ class KeyedTable:
         snapshots = [index for index, folder in enumerate(folders) if folder.kind == _SNAPSHOT]
         return folders[max(snapshots, default=0) :]
 
-    def _scan(self, folders: Sequence[_Folder]) -> DataFrame:
+    def _scan(self, folders: Sequence[_Folder], scope: Scope | None = None) -> DataFrame:
         if not folders:
             raise FileNotFoundError(f"{self.path} has no such commit")
         reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
         log = reader.parquet(*(folder.path for folder in folders))
         self._schema = self._schema or log.schema
-        return log
+        return scope.narrow(log) if scope else log
 
     def _write(self, rows: DataFrame, number: int, kind: str) -> None:
         numbered = rows.selectExpr("*", f"{number:d}L AS _commit")

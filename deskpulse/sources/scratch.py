@@ -11,11 +11,12 @@ from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
+from deskpulse.functions.sql import aliased, exprs
 from deskpulse.sources import files
 
-_scoped_folders: ContextVar[list[str] | None] = ContextVar("scoped_folders", default=None)
+_short_lived_folders: ContextVar[list[str] | None] = ContextVar("short_lived_folders", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -39,10 +40,10 @@ def _run_folder(spark: SparkSession, shared_folder: str) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path that lasts as long as the application, or the enclosing ``scope``."""
+    """An unused path that lasts as long as the application, or the enclosing ``short_lived`` block."""
     folder = f"{_run_folder(spark, _shared_folder(spark))}/{purpose}-{uuid4().hex}"
-    if (scoped := _scoped_folders.get()) is not None:
-        scoped.append(folder)
+    if (made := _short_lived_folders.get()) is not None:
+        made.append(folder)
     return folder
 
 
@@ -54,15 +55,22 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:
+    """Like ``materialize``, and also return named aggregates, taken while the rows are written."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, *exprs(*aliased(aggregates))))
+    return stored, observation.get
+
+
 @contextmanager
-def scope(spark: SparkSession) -> Iterator[None]:
+def short_lived(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch tables made inside the block when it ends, as an endless stream must."""
     made: list[str] = []
-    token = _scoped_folders.set(made)
+    token = _short_lived_folders.set(made)
     try:
         yield
     finally:
-        _scoped_folders.reset(token)
+        _short_lived_folders.reset(token)
         for folder in made:
             file_system, location = files.locate(spark, folder)
             file_system.delete(location, True)

@@ -81,5 +81,5 @@ class LiveJob(ABC):
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         # A batch is read several times. Stored once, it is column-pruned and runs no stateful step twice.
-        with scratch.scope(self.spark):
+        with scratch.short_lived(self.spark):
             self.apply(scratch.materialize(batch, self.spark), batch_id)

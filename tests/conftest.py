@@ -19,7 +19,7 @@ def spark(tmp_path_factory):
             # Far from UTC and with daylight saving, so that any reliance on the session's zone shows.
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
             "spark.log.level": "OFF",
         }
     )
@@ -43,11 +43,3 @@ def messy(tmp_path_factory) -> str:
 def desk_of(spark, tmp_path_factory):
     """Builds a helpdesk from rows given by table name."""
     return lambda **tables: Helpdesk(spark, write_tables(tmp_path_factory.mktemp("desk"), **tables))
-
-
-@pytest.fixture
-def without_broadcasts(spark):
-    """Makes every table count as too big to broadcast."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -13,6 +13,7 @@ from deskpulse.operators.medians import totals_with_median
 from deskpulse.operators.ranking import latest_version
 from deskpulse.operators.timelines import Timelines, following, previous, running_count, running_total
 from tests.comparison import assert_same_rows
+from tests.limits import broadcast_limit
 
 N_ROWS = 60_000
 
@@ -52,10 +53,11 @@ def test_hot_keys_are_cut_even_within_one_instant(skewed):
     assert slices.selectExpr("max(count)").first()[0] < N_ROWS / 6
 
 
-def test_salted_lookup_equals_a_plain_join(spark, skewed, without_broadcasts, capsys):
+def test_salted_lookup_equals_a_plain_join(spark, skewed, capsys):
     rows = skewed.selectExpr("nullif(key, 1) AS key", "id")
     table = spark.range(500).selectExpr("id AS key", "id * 2 AS value")
-    joined = lookup(rows, table, "key", ["id"])
+    with broadcast_limit(spark, -1):
+        joined = lookup(rows, table, "key", ["id"])
     joined.explain()
     assert "_salt" in capsys.readouterr().out
     assert_same_rows(joined.collect(), rows.join(table, "key", "left").collect())

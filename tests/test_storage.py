@@ -9,6 +9,7 @@ from deskpulse.sources.keyed_table import KeyedTable, Scope
 from deskpulse.sources.tables import literal_table
 from deskpulse.sources.warehouse import Warehouse
 from tests.comparison import assert_same_rows
+from tests.limits import broadcast_limit
 from tests.rows import cells
 
 
@@ -31,6 +32,18 @@ def test_replacing_a_scope_writes_only_the_difference(table, pairs):
     assert_same_rows(table.changes(after=1).collect(), changes)
 
 
+def test_small_changes_to_a_big_table_do_not_shuffle_it(spark, table, pairs, capsys):
+    table.insert_new(spark.range(50_000).selectExpr("nullif(id, 0) AS key", "xxhash64(id) AS n"))
+    table.replace(Scope(pairs((7, 0), (8, 0), (None, 0)), "key"), pairs((7, 70), (None, 1)))
+    with broadcast_limit(spark, 50_000):
+        current = table.read()
+        nearby = table.read(Scope(pairs((7, 0), (8, 0), (None, 0)), "key"))
+    current.explain()
+    assert "LeftAnti" in capsys.readouterr().out
+    assert current.count() == 49_999
+    assert_same_rows(nearby.collect(), [(7, 70), (None, 1)])
+
+
 def test_narrowing_by_a_changed_column_revives_no_old_row(table, pairs):
     table.insert_new(pairs((1, 10)))
     table.replace(Scope(pairs((1, 0)), "key"), pairs((1, 11)))
@@ -64,12 +77,12 @@ def test_stored_models_answer_sql_in_a_later_session(spark, tmp_path, pairs):
         later.read("dim_date")
 
 
-def test_a_scope_removes_its_own_scratch_tables_only(spark, pairs):
+def test_only_short_lived_scratch_tables_are_removed(spark, pairs):
     def files_of(rows):
         return [Path(name.removeprefix("file://")) for name in rows.inputFiles()]
 
     lasting = files_of(scratch.materialize(pairs((1, 1))))
-    with scratch.scope(spark):
+    with scratch.short_lived(spark):
         passing = files_of(scratch.materialize(pairs((2, 2))))
     assert lasting[0].is_relative_to(spark.conf.get("spark.checkpoint.dir"))
     assert (lasting[0].exists(), passing[0].exists()) == (True, False)
