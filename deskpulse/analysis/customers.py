@@ -104,7 +104,8 @@ def contact_cohorts(requests: DataFrame) -> DataFrame:
         .dropna()
         .selectExpr("*", "min(month) OVER (PARTITION BY user_id) AS cohort_month")
     )
-    cells = active.groupBy(*exprs("cohort_month", "CAST(months_between(month, cohort_month) AS BIGINT) AS months_later"))
+    months_later = "12L * (year(month) - year(cohort_month)) + month(month) - month(cohort_month)"
+    cells = active.groupBy(*exprs("cohort_month", f"{months_later} AS months_later"))
     share = percent("nb_customers", "max(nb_customers) OVER (PARTITION BY cohort_month)")
     counted = cells.agg(*exprs("count(*) AS nb_customers", "sum(conversations) AS nb_conversations"))
     return counted.selectExpr("*", f"{share} AS pct_of_cohort")

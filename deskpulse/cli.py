@@ -44,8 +44,11 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _release(spark: SparkSession, args: argparse.Namespace) -> int:
     raw = {name: materialize(rows) for name, rows in open_exports(spark, args.conversations, args.events).items()}
-    roster = spark.read.parquet(args.roster)
-    return _report(build_with_quarantine(Releases(spark, args.warehouse), raw, roster, _settings(args)), args.rows)
+    releases = Releases(spark, args.warehouse)
+    build = build_with_quarantine(releases, raw, spark.read.parquet(args.roster), _settings(args))
+    if build.exit_status == 0:
+        print(f"published {releases.current().root}")
+    return _report(build, args.rows)
 
 
 def _workbook(spark: SparkSession, args: argparse.Namespace) -> int:

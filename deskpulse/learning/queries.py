@@ -41,7 +41,8 @@ def remark_theme_classifier(
     """Is each remark about a bug, a usability question, a feature request or something else?"""
     desk = Helpdesk(spark, data_dir)
     labelled = materialize(remarks.labelled_remarks(desk.conversations, desk.table("remark_labels")))
-    labelled = labelled.selectExpr("*", f"label IS NOT NULL AND (created_at < {literal(cutoff)}) IS TRUE AS is_training")
+    is_training = f"label IS NOT NULL AND (created_at < {literal(cutoff)}) IS TRUE"
+    labelled = labelled.selectExpr("*", f"{is_training} AS is_training")
     model = remarks.ThemeModel.train(labelled.where("is_training"))
     model.save(model_path or new_folder(spark, "model"))
     return model.classify(labelled).select("conversation_id", "label", "is_training", "theme")

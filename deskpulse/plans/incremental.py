@@ -5,7 +5,7 @@ derived table takes the commit number of the table it follows, and so knows whic
 to see. Whenever a run stops, the next one picks up what was left.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
@@ -17,6 +17,7 @@ from deskpulse.models.staging import CONVERSATIONS, EVENTS, Export
 from deskpulse.operators.spines import days_between
 from deskpulse.plans.concurrency import run_together
 from deskpulse.sources.keyed_table import KeyedTable, Scope
+from deskpulse.sources.tables import union_all
 
 # A stored row after meeting the best version that arrived. On a tie it stays, so replays change nothing.
 _MERGED = """struct(
@@ -41,12 +42,14 @@ class StagedTable:
         """Upsert one load, looking only at it and at the stored rows of its ids; return the commit."""
         export = self.export
         key, last_commit = export.key, self.table.last_commit
-        arrived = f"struct({', '.join(export.precedence)}) AS version, {load:d}L AS first_load, {load:d}L AS current_load"
-        arrivals = export.identified(raw).selectExpr(f"id AS {key}", f"struct({arrived}) AS image")
+        version = f"struct({', '.join(export.precedence)})"
+        image = f"struct({version} AS version, {load:d}L AS first_load, {load:d}L AS current_load)"
+        arrivals = export.identified(raw).selectExpr(f"id AS {key}", f"{image} AS image")
         candidates = arrivals.selectExpr("*", "CAST(NULL AS BIGINT) AS _commit")
         if last_commit:
             stored = self.table.additions(Scope(arrivals, key))
-            candidates = candidates.union(stored.selectExpr(key, "struct(version, first_load, current_load)", "_commit"))
+            stored = stored.selectExpr(key, "struct(version, first_load, current_load) AS image", "_commit")
+            candidates = candidates.unionByName(stored)
         pairs = candidates.groupBy(key).agg(
             *exprs("max(image) FILTER (WHERE _commit IS NULL) AS arrived", "max_by(image, _commit) AS before")
         )
@@ -80,15 +83,20 @@ class ConversationTable:
         model: Builds the model from staged conversations and staged events.
     """
 
-    def __init__(self, spark: SparkSession, root: str, name: str, model: Callable[[DataFrame, DataFrame], DataFrame]):
+    def __init__(self, spark: SparkSession, root: str, name: str, model: Callable[..., DataFrame]):
         self.spark = spark
         self.model = model
         self.conversations = StagedTable(spark, root, CONVERSATIONS)
         self.parts = StagedTable(spark, root, EVENTS)
         self.table = KeyedTable(spark, f"{root}/{name}", ["conversation_id"])
 
-    def apply(self, raw_conversations: DataFrame, raw_events: DataFrame) -> int:
-        """Take in new, late and corrected raw rows, and return the commit that holds their effect."""
+    def apply(
+        self, raw_conversations: DataFrame, raw_events: DataFrame, revisit: Sequence[DataFrame] = (), **model_arguments
+    ) -> int:
+        """Take in new, late and corrected raw rows, and return the commit that holds their effect.
+
+        Conversations whose ids are in a ``revisit`` table are recomputed even if they got no new row.
+        """
         staged = (self.conversations, self.parts)
         commit = max(source.table.last_commit for source in staged) + 1
         merges = {
@@ -99,10 +107,10 @@ class ConversationTable:
 
         # An event that moved is retracted under its old conversation, so both are refreshed.
         seen = self.table.last_commit
-        conversation_ids, event_ids = (source.table.changes(seen).select("conversation_id") for source in staged)
-        touched = Scope(conversation_ids.union(event_ids).dropna(), "conversation_id")
+        causes = [*(source.table.changes(seen) for source in staged), *revisit]
+        touched = Scope(union_all(rows.select("conversation_id") for rows in causes).dropna(), "conversation_id")
         inputs = (source.read(touched if seen else None) for source in staged)
-        self.table.replace(touched, self.model(*inputs), commit)
+        self.table.replace(touched, self.model(*inputs, **model_arguments), commit)
         return commit
 
 

@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep stored tables current from the raw feeds.
 
-Corrections arrive weeks late and must still count, so no job sets a watermark. Results do not depend
-on arrival order, batching or restarts.
+Corrections arrive weeks late and must still count, so no job sets a watermark. Measures do not depend
+on arrival order, batching or restarts; alerts record what was known when they were raised.
 """

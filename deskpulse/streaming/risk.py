@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 from deskpulse.functions.sql import exprs, literal
 from deskpulse.functions.times import seconds_between
 from deskpulse.learning.ratings import RiskModel, risk_inputs
-from deskpulse.models.intermediate import IS_CUSTOMER_MESSAGE
-from deskpulse.models.marts import INBOUND_SUPPORT, IS_POSITIVE, fct_conversations
+from deskpulse.models.intermediate import IS_CUSTOMER_MESSAGE, RESPONSE_BUCKETS
+from deskpulse.models.marts import IS_POSITIVE, fct_conversations
 from deskpulse.models.requesters import REQUESTER
+from deskpulse.operators.ranking import top_per_group
 from deskpulse.plans.incremental import ConversationTable
 from deskpulse.sources.keyed_table import KeyedTable, Scope
+from deskpulse.sources.scratch import materialize
+from deskpulse.sources.tables import literal_table
 from deskpulse.streaming.feeds import Feeds, LiveJob, split_feeds
 
 _PROGRESS = {
@@ -22,7 +25,8 @@ _PROGRESS = {
     "last_event_at": "max(created_at)",
     "last_asked_at": f"max(created_at) FILTER (WHERE {IS_CUSTOMER_MESSAGE})",
 }
-_IS_RUNNING = "NOT has_csat AND (closed_at IS NULL OR last_asked_at > closed_at)"
+_IS_RUNNING = "((closed_at IS NULL OR last_asked_at > closed_at) IS TRUE)"
+_WAIT_STEPS = ", ".join(map(literal, [0, *RESPONSE_BUCKETS.values()]))
 
 
 @dataclass(frozen=True)
@@ -50,10 +54,12 @@ def most_praised_agents(conversations: DataFrame, roster: DataFrame, k: int = 5)
 
 
 class RiskAlerts(LiveJob):
-    """Rescores running support conversations as their rows arrive, and reports each risky one once.
+    """Rescores support conversations as their rows arrive, and reports each risky one once.
 
-    Alerts go to the ``outbox`` table, addressed to a senior agent who is not the current assignee. A
-    conversation that has no reply yet is scored by how long it has waited up to its latest event.
+    Risk rises in steps while a customer waits for a first reply, so unanswered conversations are
+    rescored in every batch against the loader's clock. An alert is dated to the step at which the risk
+    first reached the limit, and goes to the ``outbox`` table for a senior who is not the assignee.
+    If the job lags so far that the conversation has closed by then, ``was_in_time`` is false.
     """
 
     def __init__(
@@ -64,52 +70,59 @@ class RiskAlerts(LiveJob):
         self.roster = roster
         self.users = users
         self.policy = policy
-        self.running = ConversationTable(spark, root, "running_conversations", self._scored)
+        self.scores = ConversationTable(spark, root, "risk_scores", self._scored)
         self.outbox = KeyedTable(spark, f"{root}/outbox", ["conversation_id"])
 
-    def _scored(self, conversations: DataFrame, parts: DataFrame) -> DataFrame:
-        waited = f"coalesce(frt_seconds, {seconds_between('conversation_created_at', 'last_event_at')})"
-        running = (
+    def _scored(self, conversations: DataFrame, parts: DataFrame, now: datetime | None) -> DataFrame:
+        wait_end = f"IF({_IS_RUNNING}, greatest(last_event_at, {literal(now)}), closed_at)"
+        watched = (
             fct_conversations(conversations, parts, self.roster, extra=_PROGRESS)
-            .where(f"{INBOUND_SUPPORT} AND {_IS_RUNNING} AND conversation_created_date >= {literal(self.policy.since)}")
-            .withColumn("frt_seconds", F.expr(waited))
+            .where(f"conversation_created_date >= {literal(self.policy.since)}")
+            .selectExpr(
+                "*",
+                f"{_IS_RUNNING} AS is_running",
+                f"{_IS_RUNNING} AND frt_seconds IS NULL AS is_waiting",
+                f"least(frt_seconds, {seconds_between('conversation_created_at', wait_end)}) AS waited",
+            )
+        )
+        status = ("is_running", "is_waiting", "last_support_assignee_id")
+        steps = (
+            risk_inputs(watched, self.users, "conversation_created_at", "waited", *status)
+            .selectExpr("* EXCEPT (frt_seconds)", f"explode(array({_WAIT_STEPS})) AS frt_seconds")
+            .where("frt_seconds <= waited")
         )
-        context = ("last_event_at", "last_support_assignee_id")
-        return self.model.score(risk_inputs(running, self.users, *context)).select("conversation_id", "risk", *context)
+        step = "struct(conversation_created_at + frt_seconds * INTERVAL 1 SECOND AS alerted_at, risk AS risk_at_alert)"
+        verdicts = exprs(
+            "max_by(risk, frt_seconds) AS risk",
+            f"min({step}) FILTER (WHERE risk >= {literal(self.policy.min_risk)}) AS alert",
+        )
+        return self.model.score(steps).groupBy("conversation_id", *status).agg(*verdicts)
 
     def source(self, feeds: Feeds) -> DataFrame:
         return feeds.both()
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        commit = self.running.apply(*split_feeds(batch))
+        now = batch.selectExpr("max(coalesce(conversation._sdc_batched_at, event._sdc_batched_at))").first()[0]
+        waiting = Scope(literal_table(self.spark, [[True]], {"is_waiting": "boolean"}), "is_waiting")
+        revisit = [materialize(self.scores.table.read(waiting))] if self.scores.table.last_commit else []
+        commit = self.scores.apply(*split_feeds(batch), revisit, now=now)
+
         seniors = f"CAST(array({', '.join(map(literal, self.policy.seniors))}) AS ARRAY<STRING>)"
+        risky = self.scores.table.changes(after=self.outbox.last_commit).where("_sign > 0 AND alert IS NOT NULL")
         alerts = (
-            self.running.table.changes(after=self.outbox.last_commit)
-            .where(f"_sign > 0 AND risk >= {literal(self.policy.min_risk)}")
-            .groupBy("conversation_id")
-            .agg(*exprs("min(struct(last_event_at, risk, last_support_assignee_id AS assignee)) AS first"))
-            .selectExpr("*", f"array_except({seniors}, array(first.assignee)) AS others")
+            top_per_group(risky, ["conversation_id"], ["alert", "is_running"], 1)
+            .selectExpr("*", f"array_except({seniors}, array(last_support_assignee_id)) AS others")
             .selectExpr(
                 "conversation_id",
-                "first.last_event_at AS alerted_at",
-                "first.risk AS risk_at_alert",
+                "alert.*",
                 "get(others, pmod(hash(conversation_id), greatest(size(others), 1))) AS senior_admin_id",
+                "is_running AS was_in_time",
             )
         )
-        self.outbox.insert_new(alerts, commit, Scope(alerts, "conversation_id"))
+        self.outbox.insert_new(alerts, commit, Scope(risky, "conversation_id"))
 
     def result(self) -> DataFrame:
-        """Conversations that are running or were reported; ``risk`` is the current one, else the reported."""
-        return (
-            self.running.table.read()
-            .join(self.outbox.read(), "conversation_id", "full")
-            .selectExpr(
-                "conversation_id",
-                "coalesce(risk, risk_at_alert) AS risk",
-                "risk IS NOT NULL OR risk_at_alert IS NULL AS is_running",
-                "risk_at_alert IS NOT NULL AS is_alert",
-                "alerted_at",
-                "risk_at_alert",
-                "senior_admin_id",
-            )
-        )
+        """Every watched conversation with its latest ``risk`` and, if one was raised, its alert."""
+        scores = self.scores.table.read().select("conversation_id", "risk", "is_running")
+        with_alerts = scores.join(self.outbox.read(), "conversation_id", "left")
+        return with_alerts.selectExpr("*", "alerted_at IS NOT NULL AS is_alert")

@@ -123,7 +123,7 @@ def messy_tables(seed: int, n_conversations: int = 150) -> dict[str, list[dict]]
             "contact_id": n,
             "user_id": dice.choice([*_USERS[2:], *(f"x{n}" for _ in range(20))]),
             "account_id": dice.randrange(27),
-            "email": dice.choice([" A{}@x.example", "a{}@x.example", "É{}@x", "é{}@x", "no"]).format(dice.randrange(15)),
+            "email": dice.choice([" A{}@x", "a{}@x", "É{}@x", "é{}@x", "unknown"]).format(dice.randrange(15)),
             "phone": dice.choice(["+00 0000-{:02}", "000000{:02}", "00000{:02}", ""]).format(dice.randrange(25)),
             "updated_at": dice.choice(_ANCHORS[:2]),
         }

@@ -15,6 +15,7 @@ from deskpulse.quality import queries as quality
 from deskpulse.reports import queries as reports
 from tests.comparison import assert_matches_sql, sql_rows
 
+EXPLORE = (tables, filters, joins, aggregates, ordering, cells, values)
 # These refuse garbled current versions, which the messy helpdesk has.
 STRICT = (models.stg_conversations, models.stg_parts, cells.timestamp_strict)
 
@@ -28,10 +29,7 @@ def defined_queries(*modules):
     ]
 
 
-@pytest.mark.parametrize(
-    "query",
-    defined_queries(models, reports, quality, analysis, jobs, tables, filters, joins, aggregates, ordering, cells, values),
-)
+@pytest.mark.parametrize("query", defined_queries(models, reports, quality, analysis, jobs, *EXPLORE))
 def test_messy_helpdesk(spark, messy, query, capsys):
     result = query(spark, messy)
     assert_matches_sql(result, messy, definition(query.__name__))

@@ -32,7 +32,8 @@ def test_exports_load_without_loss(spark, tmp_path, line_end):
         for n, text in enumerate(awkward_texts(500))
     ]
     rows += [{}, {}, rows[0]]
-    loaded = read_export(spark, write_export(tmp_path / "export.csv", RAW_CONVERSATIONS, rows, line_end), RAW_CONVERSATIONS)
+    path = write_export(tmp_path / "export.csv", RAW_CONVERSATIONS, rows, line_end)
+    loaded = read_export(spark, path, RAW_CONVERSATIONS)
     assert loaded.dtypes == list(COLUMNS.items())
     assert_same_rows(loaded.collect(), [[row.get(column) for column in COLUMNS] for row in rows])
 

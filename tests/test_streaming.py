@@ -137,25 +137,29 @@ def test_a_day_is_alerted_once_and_revised_afterwards(spark, tmp_path, loader, d
     assert sent == {4: 1, 5: 1, 11: 1}
 
 
-def test_a_risky_conversation_is_reported_once_while_it_runs(spark, tmp_path, loader, desk_of):
-    history = [(30, ["outage"], None, True), (30, ["howto"], None, False)] * 50
+def test_risky_conversations_are_reported_once(spark, tmp_path, loader, desk_of):
+    history = [(30, ["outage"], None, True), (30, ["howto"], None, False), (86_400, ["howto"], None, True)] * 200
+    history += [(9_000, ["howto"], None, False)] * 200
     columns = "frt_seconds long, tag_names array<string>, segment string, is_csat_negative boolean"
     model = RiskModel.train(spark.createDataFrame(history, columns))
     desk = desk_of()
     job = RiskAlerts(spark, tmp_path / "job", model, desk.roster, desk.users, AlertPolicy([ADA, NAMESAKE]))
 
-    topics = {1: "outage", 2: "howto", 3: "outage"}
+    topics = {1: "outage", 2: "howto", 3: "outage", 4: "howto"}
+    assignments = [event(n, n, at(1), "Assignment", to=ADA) for n in topics]
     loader.deliver(
         [conversation(n, tags=tagged(topic)) for n, topic in topics.items()],
-        [*(event(n, n, at(1), "Assignment", to=ADA) for n in topics), event(4, 3, at(2), "Close")],
+        [*assignments, event(5, 2, at(9)), event(6, 3, at(9), "Close")],
     )
-    loader.deliver(events=[event(5, 1, at(20))])
-    result = job.catch_up(loader.deliver(events=[event(6, 1, at(90), "Close")])).orderBy("conversation_id")
-    assert cells(result, "conversation_id", "is_running", "alerted_at", "senior_admin_id") == [
-        (1, False, at(1), NAMESAKE),
-        (2, True, None, None),
+    feeds = loader.deliver(events=[event(7, 1, at(90), "Close", _sdc_batched_at=at(days=2))])
+    result = job.catch_up(feeds).orderBy("conversation_id")
+    assert cells(result, "is_running", "alerted_at", "senior_admin_id", "was_in_time") == [
+        (False, at(0), NAMESAKE, True),
+        (True, None, None, None),
+        (False, at(0), NAMESAKE, False),
+        (True, at(days=1), NAMESAKE, True),
     ]
-    assert job.outbox.changes(after=0).count() == 1
+    assert job.outbox.changes(after=0).count() == 3
 
 
 def test_seniors_are_the_most_praised_active_agents(desk_of):
