@@ -22,8 +22,8 @@ _MODEL_ATTRIBUTES = {
 class Helpdesk:
     """Lazy models over ``<data_dir>/<table>.parquet``, for questions asked without a stored build.
 
-    Each model is a plan that Spark prunes to what the question needs. Garbled cells read as null; it
-    is the stored builds that refuse them.
+    Each model is a plan that Spark prunes to what the question needs. Garbled cells read as null
+    here; only strict staging, as in the full build, refuses them.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):

@@ -44,7 +44,11 @@ def _fit(patterns: DataFrame, n_rows: int, penalty: float, tolerance: float) ->
         tol=tolerance,
         maxIter=1000,
     )
-    return Pipeline(stages=[indicators, regression]).fit(patterns)
+    fitted = Pipeline(stages=[indicators, regression]).fit(patterns)
+    # The training summary would travel to every scoring task, and with it the session, which Spark 4.1
+    # cannot serialize once any query has used an Observation.
+    fitted.stages[-1]._java_obj.setSummary(patterns.sparkSession._jvm.scala.Option.empty())
+    return fitted
 
 
 def risk_inputs(requester_fact: DataFrame, users: DataFrame, *context: str) -> DataFrame:

@@ -15,6 +15,7 @@ from deskpulse.operators.terms import with_terms
 from deskpulse.sources.scratch import materialize
 
 REMARK_LANGUAGES = ("english", "french", "spanish")
+_MIN_BATCH_REMARKS = 2_000
 
 # Words and pairs of neighbouring words. The padding gives even a remark without words one token.
 _TOKENS = "terms || zip_with(array('^') || terms, terms || array('$'), (word, next) -> word || ' ' || next)"
@@ -94,7 +95,9 @@ def discover_subjects(conversations: DataFrame, n_subjects: int = 12, n_words: i
             "CAST(NULL AS ARRAY<STRING>) AS typical_words",
         )
     vectors = vectorizer.transform(remarks)
-    model = LDA(k=n_subjects, maxIter=20, subsamplingRate=1.0, learningOffset=1.0, seed=seed).fit(vectors)
+    # Online LDA learns in mini-batches; twenty of a tenth each make two passes over a large corpus.
+    batch_share = min(max(_MIN_BATCH_REMARKS / remarks.count(), 0.1), 1.0)
+    model = LDA(k=n_subjects, maxIter=20, subsamplingRate=batch_share, learningOffset=1.0, seed=seed).fit(vectors)
     word_lists = ", ".join(
         f"array({', '.join(literal(vocabulary[index]) for index in subject.termIndices)})"
         for subject in sorted(model.describeTopics(n_words).collect())

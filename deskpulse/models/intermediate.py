@@ -5,11 +5,11 @@ conversation costs one row per task, and the conversation fact computes them all
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from deskpulse.functions import times
 from deskpulse.functions.measures import at_first_event, at_last_event
 from deskpulse.functions.sql import aliased, bucketed, exprs
+from deskpulse.operators.lookup import flag_members
 
 IS_ADMIN_MESSAGE = "is_message AND is_admin"
 IS_CUSTOMER_MESSAGE = "is_message AND is_customer"
@@ -82,12 +82,9 @@ def first_response(conversations: DataFrame, parts: DataFrame) -> DataFrame:
 
 
 def flag_support_assignments(parts: DataFrame, roster: DataFrame) -> DataFrame:
-    """Add ``to_support``: the event assigns its conversation to a roster member, active or not.
-
-    An existence test rather than a join, so a roster that repeats an id cannot multiply events.
-    """
-    on_roster = roster.where(F.col("admin_id") == F.col("assigned_to_id").outer()).exists()
-    return parts.withColumn("to_support", F.expr("is_assignment IS TRUE") & on_roster)
+    """Add ``to_support``: the event assigns its conversation to a roster member, active or not."""
+    targets = parts.selectExpr("*", "IF(is_assignment, assigned_to_id, NULL) AS target_id")
+    return flag_members(targets, "target_id", roster.select("admin_id"), "to_support", ["part_id"])
 
 
 def assignment_history(parts: DataFrame, roster: DataFrame) -> DataFrame:

@@ -172,6 +172,8 @@ EVENTS = Export(
     },
 )
 
+EXPORTS = (CONVERSATIONS, EVENTS)
+
 
 def stg_conversations(raw_conversations: DataFrame, strict: bool = True) -> DataFrame:
     """One row per conversation, with assignee, rating and tags unpacked."""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from deskpulse.functions.sql import exprs, literal
 from deskpulse.operators.lookup import lookup
-from deskpulse.sources.scratch import materialize, materialize_measured
+from deskpulse.sources.scratch import materialize
 from deskpulse.sources.tables import literal_table, union_all
 
 _WALK_STEPS_PER_PASS = 8
@@ -56,11 +56,8 @@ def _climb(links: DataFrame, is_root: str) -> DataFrame:
             "above.at_root",
             "above.at_root OR above.lowest < lowest AS progressed",
         )
-        state, progress = materialize_measured(
-            union_all([advanced, state.where("at_root").drop("progressed")]),
-            unfinished="any(progressed) AND NOT every(at_root)",
-        )
-        if not progress["unfinished"]:
+        state = materialize(union_all([advanced, state.where("at_root").drop("progressed")]))
+        if not state.selectExpr("any(progressed) AND NOT every(at_root)").first()[0]:
             return state
 
 
@@ -82,9 +79,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         gathered = _with_smallest_neighbour(materialize(shortened), of="high").selectExpr(
             "IF(low = smallest, high, low) AS high", "smallest AS low", "moved OR low <> smallest AS moved"
         )
-        distinct = gathered.groupBy("high", "low").agg(*exprs("any(moved) AS moved"))
-        edges, progress = materialize_measured(distinct, unfinished="any(moved)")
-        if not progress["unfinished"]:
+        edges = materialize(gathered.groupBy("high", "low").agg(*exprs("any(moved) AS moved")))
+        if edges.where("moved").isEmpty():
             return edges.selectExpr("high AS node", "low AS component")
 
 
@@ -118,13 +114,10 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
             arrivals = walked.join(moves, F.expr("node <=> source")).groupBy(*exprs("target AS node"))
             walked = arrivals.agg(*exprs("sum(share * chance) AS share"))
         both = union_all([walked, shares.selectExpr("node", "share AS before")]).groupBy("node")
-        shares, mass = materialize_measured(
-            both.agg(*exprs("sum(share) AS share", "sum(before) AS before")),
-            moved="sum(abs(share - before))",
-            on_nodes="sum(IF(node IS NULL, 0, share))",
-        )
-        if 2 * mass["moved"] / mass["on_nodes"] * shrink / (1 - shrink) <= tolerance:
-            return nodes.join(shares.selectExpr("node", f"share / {literal(mass['on_nodes'])} AS score"), "node")
+        shares = materialize(both.agg(*exprs("sum(share) AS share", "sum(before) AS before")))
+        moved, on_nodes = shares.selectExpr("sum(abs(share - before))", "sum(IF(node IS NULL, 0, share))").first()
+        if 2 * moved / on_nodes * shrink / (1 - shrink) <= tolerance:
+            return nodes.join(shares.selectExpr("node", f"share / {literal(on_nodes)} AS score"), "node")
 
 
 def _moves(edges: DataFrame, nodes: DataFrame, n_nodes: int, damping: float) -> DataFrame:

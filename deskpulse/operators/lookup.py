@@ -1,12 +1,15 @@
-"""A many-to-one join that no hot key can stall."""
+"""Many-to-one joins that no hot key can stall."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deskpulse.functions.sql import is_one_of
 from deskpulse.operators.skew import fits_broadcast, store_and_find_hot_keys
 
+_MAX_INLINED_MEMBERS = 5_000
+
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, identity: Sequence[str]) -> DataFrame:
     """Left join ``rows`` to a ``table`` that has at most one row per ``key``.
@@ -37,3 +40,15 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, identity: Sequence[str])
         "* EXCEPT (_salts)", "explode(sequence(0, coalesce(_salts, 1) - 1)) AS _salt"
     )
     return salted.join(repeated, [key, "_salt"], "left").drop("_salt")
+
+
+def flag_members(rows: DataFrame, key: str, members: DataFrame, flag: str, identity: Sequence[str]) -> DataFrame:
+    """Add the non-null ``flag``: whether ``key`` occurs in the one-column table ``members``.
+
+    A short list becomes a constant set, which needs no join at all. A longer one is looked up.
+    """
+    listed = members.take(_MAX_INLINED_MEMBERS + 1)
+    if len(listed) <= _MAX_INLINED_MEMBERS:
+        return rows.selectExpr("*", f"{is_one_of(key, (member for (member,) in listed))} IS TRUE AS {flag}")
+    marked = members.toDF(key).distinct().selectExpr(key, f"true AS {flag}")
+    return lookup(rows, marked, key, identity).fillna(False, subset=flag)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from deskpulse.functions.sql import exprs
-from deskpulse.sources.scratch import materialize_measured
+from deskpulse.sources.scratch import materialize
 from deskpulse.sources.tables import pinned
 
 # A key is hot once it draws a quarter of the probes that one shuffle partition should get.
@@ -26,12 +26,13 @@ def store_and_find_hot_keys(rows: DataFrame, key: str, position: str = "0") -> t
         key: The column that may be skewed.
         position: An expression that orders the rows of a key, if pieces must be consecutive.
     """
-    stored, size = materialize_measured(rows, n_rows="count(*)")
+    stored = materialize(rows)
+    n_rows = stored.count()
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_probes = min(_PROBES_PER_PARTITION * partitions, size["n_rows"] // _MIN_ROWS_PER_PROBE, _MAX_PROBES // 2)
+    n_probes = min(_PROBES_PER_PARTITION * partitions, n_rows // _MIN_ROWS_PER_PROBE, _MAX_PROBES // 2)
     if n_probes < _PROBES_OF_HOT_KEY:
         return stored, None
-    probes = stored.sample(n_probes / size["n_rows"], seed=0).limit(_MAX_PROBES)
+    probes = stored.sample(n_probes / n_rows, seed=0).limit(_MAX_PROBES)
     cuts = probes.groupBy(key).agg(*exprs(f"sort_array(collect_list({position})) AS cuts"))
     hot = pinned(cuts.where(f"size(cuts) >= {_PROBES_OF_HOT_KEY}"))
     return stored, None if hot.isEmpty() else hot

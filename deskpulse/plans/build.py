@@ -2,14 +2,15 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from deskpulse.functions.sql import literal
 from deskpulse.models import intermediate, marts
 from deskpulse.models.marts import Roster
-from deskpulse.models.staging import CONVERSATIONS, EVENTS
-from deskpulse.plans.concurrency import write_together
+from deskpulse.models.staging import CONVERSATIONS, EVENTS, EXPORTS, Export
+from deskpulse.plans.concurrency import run_together, write_together
 from deskpulse.plans.ingest import open_exports
 from deskpulse.quality.checks import run_checks, standard_checks
 from deskpulse.reports import dashboard
@@ -75,9 +76,14 @@ def build_warehouse(
     exports = open_exports(spark, conversations_csv, events_csv)
     warehouse = Warehouse(spark, output)
     _withdraw_reports(warehouse)
-    raw = write_together(warehouse, exports)
-    models = build_models(warehouse, raw, roster, settings)
-    return check_and_report(warehouse, {**raw, **models}, settings)
+
+    def load_and_stage(export: Export) -> dict[str, DataFrame]:
+        raw = warehouse.write(export.table, exports[export.table])
+        return {export.table: raw, export.model: warehouse.write(export.model, export.stage(raw))}
+
+    loaded = run_together(spark, {export.table: partial(load_and_stage, export) for export in EXPORTS})
+    tables = {**loaded[CONVERSATIONS.table], **loaded[EVENTS.table]}
+    return check_and_report(warehouse, build_on_staging(warehouse, tables, roster, settings), settings)
 
 
 def _withdraw_reports(warehouse: Warehouse) -> None:
@@ -88,18 +94,10 @@ def _withdraw_reports(warehouse: Warehouse) -> None:
             warehouse.write(name, literal_table(warehouse.spark, [], columns), "reports")
 
 
-def build_models(
-    warehouse: Warehouse, raw: Mapping[str, DataFrame], roster: Roster, settings: Settings, strict: bool = True
-) -> dict[str, DataFrame]:
-    """Store the nine models of the two raw tables, and return them by name."""
-    staging = {export.model: export.stage(raw[export.table], strict) for export in (CONVERSATIONS, EVENTS)}
-    return build_on_staging(warehouse, write_together(warehouse, staging), roster, settings)
-
-
 def build_on_staging(
     warehouse: Warehouse, staged: Mapping[str, DataFrame], roster: Roster, settings: Settings
 ) -> dict[str, DataFrame]:
-    """Store the intermediate models and marts of two stored staging tables, and return all nine."""
+    """Store the intermediate models and marts of the stored staging tables; return those and these."""
     spark = warehouse.spark
     conversations, parts = staged[CONVERSATIONS.model], staged[EVENTS.model]
     agents = marts.dim_agents(spark, roster)

@@ -37,8 +37,9 @@ def build_with_quarantine(
     versions, bad_versions = _sift(warehouse, CONVERSATIONS, raw_conversations, reasons)
     conversations = warehouse.write(CONVERSATIONS.model, CONVERSATIONS.stage(versions))
 
-    models = build_on_staging(warehouse, {CONVERSATIONS.model: conversations, EVENTS.model: parts}, roster, settings)
-    build = check_and_report(warehouse, {CONVERSATIONS.table: versions, EVENTS.table: events, **models}, settings)
+    kept = {EVENTS.table: events, EVENTS.model: parts}
+    kept |= {CONVERSATIONS.table: versions, CONVERSATIONS.model: conversations}
+    build = check_and_report(warehouse, build_on_staging(warehouse, kept, roster, settings), settings)
     if build.exit_status == 0:
         releases.publish(warehouse)
     return replace(build, quarantined={CONVERSATIONS.table: bad_versions, EVENTS.table: bad_events})

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 
 from deskpulse.functions.sql import literal
 from deskpulse.models.marts import Roster
-from deskpulse.plans.build import build_models
+from deskpulse.models.staging import EXPORTS
+from deskpulse.plans.build import build_on_staging
 from deskpulse.plans.concurrency import write_together
 from deskpulse.quality.checks import failed_checks, run_checks, standard_checks
 from deskpulse.reports import dashboard, insights, satisfaction
@@ -44,7 +45,8 @@ def run_workbook(
     An analyst wants to see even flawed data, so garbled cells read as null and failed checks are
     logged and stored but stop nothing. ``tag`` is the topic whose share is measured.
     """
-    models = build_models(warehouse, raw, roster, settings, strict=False)
+    staging = {export.model: export.stage(raw[export.table], strict=False) for export in EXPORTS}
+    models = build_on_staging(warehouse, write_together(warehouse, staging), roster, settings)
     fact, agents = models["fct_conversations"], models["dim_agents"]
     results = {
         "quality_suite": run_checks(models, standard_checks(settings)),

@@ -146,6 +146,8 @@ class KeyedTable:
 
     def _live_folders(self) -> list[_Folder]:
         folders = self._folders()
+        if not folders:
+            raise FileNotFoundError(f"nothing has been committed to {self.path}")
         snapshots = [index for index, folder in enumerate(folders) if folder.kind == _SNAPSHOT]
         return folders[max(snapshots, default=0) :]
 

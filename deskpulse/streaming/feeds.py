@@ -20,8 +20,9 @@ class Feeds:
     files_per_batch: int = 1000
 
     def _read(self, table: str) -> DataFrame:
-        reader = self.spark.readStream.schema(ddl(TABLES[table]))
-        return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(f"{self.root}/{table}")
+        # By default Spark skips a file whose timestamp lags the newest one by more than a week.
+        reader = self.spark.readStream.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge="36500d")
+        return reader.schema(ddl(TABLES[table])).parquet(f"{self.root}/{table}")
 
     def conversations(self) -> DataFrame:
         """The stream of raw conversation versions."""

@@ -8,9 +8,6 @@ from deskpulse.session import get_session
 from tests.messy import messy_tables
 from tests.rows import write_tables
 
-# Test jobs are too short for the optimizing compiler to pay off.
-QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -22,7 +19,7 @@ def spark(tmp_path_factory):
             # Far from UTC and with daylight saving, so that any reliance on the session's zone shows.
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": QUICK_START_JVM,
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.log.level": "OFF",
         }
     )

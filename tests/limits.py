@@ -1,16 +1,26 @@
 """Making small test tables count as big ones."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
 
 @contextmanager
-def broadcast_limit(spark: SparkSession, n_bytes: int) -> Iterator[None]:
-    """Within the block, tables above ``n_bytes`` are too big to broadcast; -1 means all tables."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", n_bytes)
+def _setting(spark: SparkSession, name: str, value: int) -> Iterator[None]:
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set(name, before)
+
+
+def broadcast_limit(spark: SparkSession, n_bytes: int) -> AbstractContextManager:
+    """Within the block, tables above ``n_bytes`` are too big to broadcast; -1 means all tables."""
+    return _setting(spark, "spark.sql.autoBroadcastJoinThreshold", n_bytes)
+
+
+def split_size(spark: SparkSession, n_bytes: int) -> AbstractContextManager:
+    """Within the block, files are split every ``n_bytes``."""
+    return _setting(spark, "spark.sql.files.maxPartitionBytes", n_bytes)

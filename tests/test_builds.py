@@ -5,13 +5,14 @@ from datetime import date
 import pytest
 
 from deskpulse.cli import main
+from deskpulse.helpdesk import Helpdesk
 from deskpulse.plans.build import build_warehouse
 from deskpulse.plans.quarantine import build_with_quarantine
 from deskpulse.settings import Settings
 from deskpulse.sources.releases import Releases
 from deskpulse.sources.schemas import RAW_CONVERSATIONS, RAW_EVENTS
 from deskpulse.sources.warehouse import Warehouse
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, sql_rows
 from tests.rows import ADA, ROSTER, at, cells, conversation, event, rated, tagged, write_export, write_parquet
 
 SETTINGS = Settings(as_of=date(2021, 10, 10), min_conversations=1)
@@ -116,6 +117,31 @@ def test_quarantine_sets_whole_ids_aside_and_publishes_only_sound_builds(spark,
     assert sorted(cells(releases.current().read("fct_conversations"), "conversation_id")) == [1, 2]
 
 
+def test_no_bad_value_fails_a_quarantined_build(spark, tmp_path, messy):
+    def lost(*columns: str) -> str:
+        return " OR ".join(f"(raw.{name} IS NOT NULL AND staged.{name} IS NULL)" for name in columns)
+
+    bad_events = f"""
+        SELECT id FROM current_event_versions raw JOIN stg_parts staged ON part_id = id
+        WHERE {lost("created_at", "updated_at", "conversation_created_at")} OR NOT json_valid(author)"""
+    kept_events = f"FROM main.{RAW_EVENTS} WHERE id NOT IN {[id for (id,) in sql_rows(messy, bad_events)]}"
+    bad_conversations = f"""
+        SELECT id FROM current_conversation_versions raw
+        JOIN stg_conversations staged ON staged.conversation_id = id
+        JOIN fct_conversations fact ON fact.conversation_id = id
+        WHERE {lost("created_at", "updated_at")} OR NOT json_valid(assignee) OR NOT json_valid(conversation_rating)
+            OR (trim(tags) <> 'null' AND staged.tag_names IS NULL)
+            OR fact.csat_rating NOT BETWEEN 1 AND 5 OR closed_at < conversation_created_at"""
+    kept_conversations = f"FROM {RAW_CONVERSATIONS} WHERE id NOT IN ({bad_conversations})"
+
+    desk = Helpdesk(spark, messy)
+    build = build_with_quarantine(Releases(spark, tmp_path), desk.raw_tables, desk.roster, SETTINGS)
+    assert_same_rows(build.tables[RAW_EVENTS].collect(), sql_rows(messy, kept_events))
+    assert_same_rows(
+        build.tables[RAW_CONVERSATIONS].collect(), sql_rows(messy, kept_conversations, **{RAW_EVENTS: kept_events})
+    )
+
+
 def test_command_line(spark, tmp_path, exports, capsys):
     write_parquet(tmp_path / "roster.parquet", "support_agents", ROSTER)
     conversations, events = exports()

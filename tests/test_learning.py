@@ -5,6 +5,8 @@ from datetime import date, timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from deskpulse.learning import forecast, queries
 from deskpulse.learning.ratings import RiskModel
@@ -48,6 +50,13 @@ def test_risk_from_one_sided_history(spark, outcome, risk):
     assert cells(RiskModel.train(history).score(history), "risk") == [risk]
 
 
+def test_risk_can_be_scored_in_a_session_that_observes_metrics(spark):
+    session = spark.newSession()
+    session.range(1).observe(Observation(), F.count("*")).collect()
+    history = session.createDataFrame([(5, None, None, True), (5, None, None, False)], RISK_COLUMNS)
+    assert cells(RiskModel.train(history).score(history), "risk") == pytest.approx([0.5, 0.5])
+
+
 @pytest.mark.parametrize("helpdesk", ["messy", "large"])
 def test_odds_equal_a_newton_solution(spark, request, helpdesk):
     data_dir = request.getfixturevalue(helpdesk)

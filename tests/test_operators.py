@@ -7,8 +7,9 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from deskpulse.operators import skew
 from deskpulse.operators.graphs import connected_components, find_roots, page_rank
-from deskpulse.operators.lookup import lookup
+from deskpulse.operators.lookup import flag_members, lookup
 from deskpulse.operators.medians import totals_with_median
 from deskpulse.operators.ranking import latest_version
 from deskpulse.operators.timelines import Timelines, following, previous, running_count, running_total
@@ -53,6 +54,16 @@ def test_hot_keys_are_cut_even_within_one_instant(skewed):
     assert slices.selectExpr("max(count)").first()[0] < N_ROWS / 6
 
 
+def test_thousands_of_cuts_keep_the_plan_small(skewed, monkeypatch, capsys):
+    monkeypatch.setattr(skew, "_PROBES_PER_PARTITION", 1_000)
+    monkeypatch.setattr(skew, "_MIN_ROWS_PER_PROBE", 1)
+    numbered = Timelines.of(skewed, "key", ["instant", "id"]).scan(number=running_count()).rows
+    numbered.explain()
+    assert len(capsys.readouterr().out) < 20_000
+    plain = "row_number() OVER (PARTITION BY key ORDER BY instant, id)"
+    assert numbered.selectExpr(f"number = {plain} AS agrees").selectExpr("every(agrees)").first()[0]
+
+
 def test_salted_lookup_equals_a_plain_join(spark, skewed, capsys):
     rows = skewed.selectExpr("nullif(key, 1) AS key", "id")
     table = spark.range(500).selectExpr("id AS key", "id * 2 AS value")
@@ -63,6 +74,14 @@ def test_salted_lookup_equals_a_plain_join(spark, skewed, capsys):
     assert_same_rows(joined.collect(), rows.join(table, "key", "left").collect())
 
 
+@pytest.mark.parametrize("n_members", [0, 3, 6_000])
+def test_membership_in_short_and_long_lists_with_repeats(spark, n_members):
+    members = spark.range(n_members).selectExpr("nullif(id div 2, 1) AS member")
+    rows = spark.createDataFrame([(1, 0), (2, 1), (3, None)], "id long, key long")
+    flagged = flag_members(rows, "key", members, "is_member", ["id"]).select("id", "is_member")
+    assert_same_rows(flagged.collect(), [(1, n_members > 0), (2, False), (3, False)])
+
+
 def test_versions_are_thinned_before_the_shuffle(skewed, capsys):
     latest_version(skewed, ["key"], ["instant", "id"]).explain()
     assert "Partial" in capsys.readouterr().out.split("Exchange")[1]
