@@ -1,9 +1,11 @@
 """A folder of helpdesk tables, and the models that follow from them."""
 
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from deskpulse.functions.sql import literal
 from deskpulse.models import intermediate, marts, requesters, staging
 from deskpulse.sources.schemas import RAW_CONVERSATIONS, RAW_EVENTS
 from deskpulse.sources.scratch import materialize
@@ -24,16 +26,26 @@ class Helpdesk:
 
     Each model is a plan that Spark prunes to what the question needs. Garbled cells read as null
     here; only strict staging, as in the full build, refuses them.
+
+    With ``loaded_before``, the helpdesk is seen as it was known at the start of that day. Raw rows
+    without a load time count as known all along.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, loaded_before: date | None = None):
         self.spark = spark
         self.data_dir = data_dir
+        self.loaded_before = loaded_before
 
     def table(self, name: str) -> DataFrame:
         """An input table by name."""
         return read_table(self.spark, self.data_dir, name)
 
+    def _loaded(self, name: str) -> DataFrame:
+        raw = self.table(name)
+        if self.loaded_before is None:
+            return raw
+        return raw.where(f"_sdc_batched_at < {literal(self.loaded_before)} OR _sdc_batched_at IS NULL")
+
     def model(self, name: str) -> DataFrame:
         """A model by its name in the warehouse."""
         return getattr(self, _MODEL_ATTRIBUTES[name])
@@ -41,12 +53,12 @@ class Helpdesk:
     @cached_property
     def raw_conversations(self) -> DataFrame:
         """Every delivered version of every conversation."""
-        return self.table(RAW_CONVERSATIONS)
+        return self._loaded(RAW_CONVERSATIONS)
 
     @cached_property
     def raw_events(self) -> DataFrame:
         """Every delivered version of every event."""
-        return self.table(RAW_EVENTS)
+        return self._loaded(RAW_EVENTS)
 
     @property
     def raw_tables(self) -> dict[str, DataFrame]:

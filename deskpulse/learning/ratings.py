@@ -1,8 +1,8 @@
 """Logistic models of a negative rating: one to predict it, and one to explain it."""
 
-from dataclasses import dataclass
 from math import exp
 from statistics import fmean
+from typing import Self
 
 import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 
 from deskpulse.functions.measures import distinct_tags
 from deskpulse.functions.sql import exprs
+from deskpulse.learning.saved import SavedModel
 from deskpulse.models.intermediate import RESPONSE_BUCKETS
 from deskpulse.models.marts import INBOUND_SUPPORT
 from deskpulse.models.requesters import with_accounts
@@ -58,31 +59,19 @@ def risk_inputs(requester_fact: DataFrame, users: DataFrame, *context: str) -> D
     return with_accounts(inbound, users).select(*columns, "segment")
 
 
-@dataclass(frozen=True)
-class RiskModel:
+class RiskModel(SavedModel):
     """The probability of a negative rating, from ``frt_seconds``, ``tag_names`` and ``segment``."""
 
-    pipeline: PipelineModel
-
     @classmethod
-    def train(cls, history: DataFrame, penalty: float = 4.0) -> "RiskModel":
+    def train(cls, history: DataFrame, penalty: float = 4.0) -> Self:
         """Learn from the rated rows among ``risk_inputs``."""
         patterns = _patterns(history, _RISK_TRAITS)
         n_rows = patterns.selectExpr("sum(weight)").first()[0]
-        return cls(_fit(patterns, n_rows, penalty, tolerance=1e-7) if n_rows else PipelineModel([]))
-
-    @classmethod
-    def load(cls, path: str) -> "RiskModel":
-        """Read a saved model."""
-        return cls(PipelineModel.load(str(path)))
-
-    def save(self, path: str) -> None:
-        """Write the model to a path that does not exist yet."""
-        self.pipeline.save(str(path))
+        return cls(_fit(patterns, n_rows, penalty, tolerance=1e-7)) if n_rows else cls.untrained()
 
     def score(self, conversations: DataFrame) -> DataFrame:
         """Add ``risk``. Unseen tags and segments have no effect; a model that saw no rating gives null."""
-        if not self.pipeline.stages:
+        if not self.is_trained:
             return conversations.selectExpr("*", "CAST(NULL AS DOUBLE) AS risk")
         scored = self.pipeline.transform(conversations.selectExpr("*", f"array_compact({_RISK_TRAITS}) AS traits"))
         return scored.select(*conversations.columns, vector_to_array("probability")[1].alias("risk"))

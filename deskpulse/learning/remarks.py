@@ -1,8 +1,8 @@
 """Sorting rating remarks: into known themes by learning from labels, or into subjects found without."""
 
-from dataclasses import dataclass
+from typing import Self
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizer, IndexToString, StopWordsRemover, StringIndexer
@@ -10,6 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
 from deskpulse.functions.sql import literal
+from deskpulse.learning.saved import SavedModel
 from deskpulse.operators.ranking import top_per_group
 from deskpulse.operators.terms import with_terms
 from deskpulse.sources.scratch import materialize
@@ -36,18 +37,15 @@ def _with_tokens(remarks: DataFrame) -> DataFrame:
     return with_terms(remarks, "csat_remark").selectExpr("* EXCEPT (terms)", f"{_TOKENS} AS tokens")
 
 
-@dataclass(frozen=True)
-class ThemeModel:
+class ThemeModel(SavedModel):
     """Naive Bayes over a remark's words and word pairs. Training only counts, so it needs no iteration."""
 
-    pipeline: PipelineModel
-
     @classmethod
-    def train(cls, examples: DataFrame) -> "ThemeModel":
+    def train(cls, examples: DataFrame) -> Self:
         """Learn from rows with a ``csat_remark`` and a non-null ``label``."""
         examples = materialize(_with_tokens(examples).select("tokens", "label"))
         if examples.isEmpty():
-            return cls(PipelineModel([]))
+            return cls.untrained()
         numbering = StringIndexer(inputCol="label", outputCol="theme_no", stringOrderType="alphabetAsc").fit(examples)
         stages = [
             CountVectorizer(inputCol="tokens", outputCol="features", binary=True),
@@ -56,18 +54,9 @@ class ThemeModel:
         ]
         return cls(Pipeline(stages=stages).fit(numbering.transform(examples)))
 
-    @classmethod
-    def load(cls, path: str) -> "ThemeModel":
-        """Read a saved model."""
-        return cls(PipelineModel.load(str(path)))
-
-    def save(self, path: str) -> None:
-        """Write the model to a path that does not exist yet."""
-        self.pipeline.save(str(path))
-
     def classify(self, remarks: DataFrame) -> DataFrame:
         """Add the likeliest ``theme`` of each ``csat_remark``; null if the model saw no example."""
-        if not self.pipeline.stages:
+        if not self.is_trained:
             return remarks.selectExpr("*", "CAST(NULL AS STRING) AS theme")
         return self.pipeline.transform(_with_tokens(remarks)).select(*remarks.columns, "theme")
 

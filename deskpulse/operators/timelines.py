@@ -7,11 +7,12 @@ also summarized in one row, and a scan over those few rows tells it what came be
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskpulse.functions.sql import exprs
+from deskpulse.functions.sql import aliased, exprs
 from deskpulse.operators.skew import store_and_find_hot_keys
 from deskpulse.sources.tables import pinned
 
@@ -79,21 +80,21 @@ class Timelines:
     is_sliced: bool
 
     @classmethod
-    def of(cls, rows: DataFrame, key: str, order: Sequence[str]) -> "Timelines":
+    def of(cls, rows: DataFrame, key: str, order: Sequence[str]) -> Self:
         """Store ``rows`` and cut their hot keys. Keys must not be null, nor ``order`` tie within one."""
         rows, hot = store_and_find_hot_keys(rows, key, _position(order))
         if hot is None:
             return cls(rows, key, order, is_sliced=False)
         return cls(_with_slices(rows, hot, key, order), key, order, is_sliced=True)
 
-    def scan(self, **scans: Scan) -> "Timelines":
+    def scan(self, **scans: Scan) -> Self:
         """Add one column per named scan."""
         if self.is_sliced:
             return replace(self, rows=self._scan_slices(scans))
         columns = [f"{self._within(scan, self.key)} AS {name}" for name, scan in scans.items()]
         return replace(self, rows=self.rows.selectExpr("*", *columns))
 
-    def where(self, condition: str) -> "Timelines":
+    def where(self, condition: str) -> Self:
         """Keep some rows. Later scans see only those, and need no new shuffle."""
         return replace(self, rows=self.rows.where(condition))
 
@@ -104,22 +105,22 @@ class Timelines:
     def _scan_slices(self, scans: Mapping[str, Scan]) -> DataFrame:
         position = _position(self.order)
         slice_order = f"PARTITION BY {self.key} ORDER BY _slice"
-        summaries, inherited, results = [], [], []
+        summaries, inherited, results = {}, {}, {}
         for name, scan in scans.items():
-            summaries.append(f"{scan.summary.format(value=f'({scan.value})', position=position)} AS {name}")
-            inherited.append(f"{scan.across.format(value=name, window=slice_order)} AS {name}")
+            summaries[name] = scan.summary.format(value=f"({scan.value})", position=position)
+            inherited[name] = scan.across.format(value=name, window=slice_order)
             within = self._within(scan, f"{self.key}, _slice")
-            results.append(f"{scan.combined.format(within=within, inherited=f'_inherited.{name}')} AS {name}")
+            results[name] = scan.combined.format(within=within, inherited=f"_inherited.{name}")
 
         # One row per slice of a hot key, so bounded by the number of probes.
         inheritance = (
             self.rows.where("_is_hot")
             .groupBy(self.key, "_slice")
-            .agg(*exprs(*summaries))
-            .selectExpr(self.key, "_slice", f"struct({', '.join(inherited)}) AS _inherited")
+            .agg(*exprs(*aliased(summaries)))
+            .selectExpr(self.key, "_slice", f"struct({', '.join(aliased(inherited))}) AS _inherited")
         )
         joined = self.rows.join(F.broadcast(pinned(inheritance)), [self.key, "_slice"], "left")
-        return joined.selectExpr("* EXCEPT (_inherited)", *results)
+        return joined.selectExpr("* EXCEPT (_inherited)", *aliased(results))
 
 
 def _position(order: Sequence[str]) -> str:

@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 from pyspark.errors import SparkRuntimeException
 
+from deskpulse.helpdesk import Helpdesk
 from deskpulse.models import intermediate, marts, staging
 from tests.comparison import assert_same_rows
 from tests.messy import messy_tables
@@ -26,6 +27,12 @@ def test_versions_rank_by_update_then_sequence_then_content(desk_of):
     assert cells(desk.conversations.orderBy("conversation_id"), "state") == ["newer", "a ten", "filled"]
 
 
+def test_a_helpdesk_can_be_seen_as_it_was_once_known(spark, desk_of):
+    versions = [conversation(1, state="open"), conversation(1, state="closed", _sdc_sequence=2, _sdc_batched_at=MONDAY)]
+    earlier = Helpdesk(spark, desk_of(raw_conversations=versions).data_dir, loaded_before=MONDAY.date())
+    assert cells(earlier.conversations, "state") == ["open"]
+
+
 def test_events_without_an_id_keep_one_row(desk_of):
     desk = desk_of(raw_conversation_events=[event(None, 1, at(1)), event(None, 2, at(2))])
     assert cells(desk.parts, "part_id", "conversation_id") == [(None, 2)]
