@@ -5,7 +5,7 @@ from statistics import fmean
 from typing import Self
 
 import pyarrow as pa
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
@@ -19,7 +19,8 @@ from deskpulse.models.marts import INBOUND_SUPPORT
 from deskpulse.models.requesters import with_accounts
 from deskpulse.sources.scratch import materialize
 
-_EVERY_TRAIT = 2**31 - 1
+# Every task holds one weight per trait, so their number is checked rather than cut short.
+_MAX_TRAITS = 2**22
 
 _TAG_TRAITS = f"transform({distinct_tags()}, tag -> 'tag:' || tag)"
 # A wait has a trait for every limit it passed, so the sparse slow buckets build on the faster ones.
@@ -36,7 +37,10 @@ def _patterns(conversations: DataFrame, traits: str) -> DataFrame:
 
 def _fit(patterns: DataFrame, n_rows: int, penalty: float, tolerance: float) -> PipelineModel:
     """Minimize the summed log loss plus ``penalty`` times half the squared weights of 0-or-1 traits."""
-    indicators = CountVectorizer(inputCol="traits", outputCol="features", binary=True, vocabSize=_EVERY_TRAIT)
+    vectorizer = CountVectorizer(inputCol="traits", outputCol="features", binary=True, vocabSize=_MAX_TRAITS + 1)
+    indicators = vectorizer.fit(patterns)
+    if len(indicators.vocabulary) > _MAX_TRAITS:
+        raise ValueError(f"cannot fit a model of more than {_MAX_TRAITS} distinct tags and segments")
     regression = LogisticRegression(
         family="binomial",
         weightCol="weight",
@@ -44,12 +48,11 @@ def _fit(patterns: DataFrame, n_rows: int, penalty: float, tolerance: float) ->
         regParam=penalty / n_rows,
         tol=tolerance,
         maxIter=1000,
-    )
-    fitted = Pipeline(stages=[indicators, regression]).fit(patterns)
+    ).fit(indicators.transform(patterns))
     # The training summary would travel to every scoring task, and with it the session, which Spark 4.1
     # cannot serialize once any query has used an Observation.
-    fitted.stages[-1]._java_obj.setSummary(patterns.sparkSession._jvm.scala.Option.empty())
-    return fitted
+    regression._java_obj.setSummary(patterns.sparkSession._jvm.scala.Option.empty())
+    return PipelineModel([indicators, regression])
 
 
 def risk_inputs(requester_fact: DataFrame, users: DataFrame, *context: str) -> DataFrame:

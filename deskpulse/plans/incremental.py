@@ -64,9 +64,9 @@ class StagedTable:
         self.table.commit(export.parse(changes, "first_load", "current_load", "version", "_sign"), commit)
         return commit
 
-    def read(self, scope: Scope | None = None) -> DataFrame:
-        """The staging model as a full build over all merged loads would give it."""
-        return self.table.read(scope).drop("version", "first_load", "current_load")
+    def read(self, scope: Scope | None = None, where: str = "true") -> DataFrame:
+        """The staging model as a full build over all merged loads would give it, or part of it."""
+        return self.table.read(scope, where).drop("version", "first_load", "current_load")
 
     def read_with_loads(self) -> DataFrame:
         """The staging model plus ``first_load`` and ``current_load``."""
@@ -81,11 +81,16 @@ class ConversationTable:
         root: The folder for the model and the two staging tables behind it.
         name: The model's name.
         model: Builds the model from staged conversations and staged events.
+        events: Which staged events the model depends on. The others, such as an endless exchange
+            between two robots, neither cause a recomputation nor are read for one.
     """
 
-    def __init__(self, spark: SparkSession, root: str, name: str, model: Callable[..., DataFrame]):
+    def __init__(
+        self, spark: SparkSession, root: str, name: str, model: Callable[..., DataFrame], events: str = "true"
+    ):
         self.spark = spark
         self.model = model
+        self.events = events
         self.conversations = StagedTable(spark, root, CONVERSATIONS)
         self.parts = StagedTable(spark, root, EVENTS)
         self.table = KeyedTable(spark, f"{root}/{name}", ["conversation_id"])
@@ -97,8 +102,7 @@ class ConversationTable:
 
         Conversations whose ids are in a ``revisit`` table are recomputed even if they got no new row.
         """
-        staged = (self.conversations, self.parts)
-        commit = max(source.table.last_commit for source in staged) + 1
+        commit = max(self.conversations.table.last_commit, self.parts.table.last_commit) + 1
         merges = {
             "conversations": partial(self.conversations.merge, raw_conversations, commit, commit),
             "parts": partial(self.parts.merge, raw_events, commit, commit),
@@ -107,10 +111,11 @@ class ConversationTable:
 
         # An event that moved is retracted under its old conversation, so both are refreshed.
         seen = self.table.last_commit
-        causes = [*(source.table.changes(seen) for source in staged), *revisit]
+        causes = [self.conversations.table.changes(seen), self.parts.table.changes(seen).where(self.events), *revisit]
         touched = Scope(union_all(rows.select("conversation_id") for rows in causes).dropna(), "conversation_id")
-        inputs = (source.read(touched if seen else None) for source in staged)
-        self.table.replace(touched, self.model(*inputs, **model_arguments), commit)
+        needed = touched if seen else None
+        rows = self.model(self.conversations.read(needed), self.parts.read(needed, self.events), **model_arguments)
+        self.table.replace(touched, rows, commit)
         return commit
 
 

@@ -161,7 +161,8 @@ def frt_distribution(fact: DataFrame) -> DataFrame:
 
 def top_tags(fact: DataFrame, k: int = 15) -> DataFrame:
     """The ``k`` most used tags of support conversations. Repeats count; nameless tags form one row."""
-    uses = fact.where(SUPPORT).selectExpr("explode(tag_names) AS tag_name")
+    # Exploding a bare column makes Spark add a size filter, which would parse unstored tags twice more.
+    uses = fact.where(SUPPORT).selectExpr("explode(coalesce(tag_names, array())) AS tag_name")
     counts = uses.groupBy("tag_name").agg(*exprs("count(*) AS nb_conversations"))
     return counts.orderBy(F.desc("nb_conversations"), F.asc_nulls_last("tag_name")).limit(k)
 

@@ -8,7 +8,7 @@ and dependent tables follow the signed changes.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import cached_property
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -72,23 +72,27 @@ class KeyedTable:
         """The number of the newest commit; 0 for a table that has none."""
         return max((folder.number for folder in self._folders()), default=0)
 
-    def read(self, scope: Scope | None = None) -> DataFrame:
-        """The current rows, or only those in ``scope``.
+    def read(self, scope: Scope | None = None, where: str = "true") -> DataFrame:
+        """The current rows, or only those that are in ``scope`` and meet ``where``.
 
-        Narrowing first is safe on any column, since a retraction repeats the row that it cancels.
-        While the later commits are small, the bulk of the table is filtered rather than shuffled.
+        Both apply before older rows are weeded out. That is safe on any column, since a retraction
+        repeats the row that it cancels. While the later commits are small, the bulk of the table is
+        filtered rather than shuffled.
         """
+
+        def newest(folders: Sequence[_Folder]) -> DataFrame:
+            return latest_version(self._scan(folders, scope).where(where), self.keys, ["_commit", "_sign"])
+
         oldest, *later = self._live_folders()
-        current = self._scan([oldest], scope)
+        current = self._scan([oldest], scope).where(where)
         if later:
             key = f"struct({', '.join(self.keys)})"
             changed = self._scan(later).selectExpr(f"{key} AS _changed")
-            newest = partial(latest_version, keys=self.keys, precedence=["_commit", "_sign"])
-            if fits_broadcast(changed) and not fits_broadcast(current):
+            if not fits_broadcast(current) and fits_broadcast(changed):
                 untouched = current.join(F.broadcast(changed), F.expr(f"{key} = _changed"), "left_anti")
-                current = untouched.union(newest(self._scan(later, scope)))
+                current = untouched.union(newest(later))
             else:
-                current = newest(self._scan([oldest, *later], scope))
+                current = newest([oldest, *later])
         return current.where("_sign > 0").drop("_sign", "_commit")
 
     def additions(self, scope: Scope) -> DataFrame:
@@ -101,7 +105,10 @@ class KeyedTable:
         return self._scan(later).drop("_commit")
 
     def commit(self, changes: DataFrame, number: int | None = None) -> None:
-        """Store signed rows as commit ``number``, which must be higher than all before it."""
+        """Store signed rows as commit ``number``, which must be higher than all before it.
+
+        A row may replace another without retracting it, provided that reads narrow by keys alone.
+        """
         last = self.last_commit
         number = last + 1 if number is None else number
         if number <= last:

@@ -13,6 +13,8 @@ from deskpulse.streaming.feeds import Feeds, LiveJob
 
 SESSION_GAP_SECONDS = 30 * 60
 
+_IS_ANSWER = f"is_close OR ({IS_ADMIN_MESSAGE})"
+
 
 class LiveParts(LiveJob):
     """The staged events: each batch is upserted, and only higher-ranked versions replace stored ones."""
@@ -34,11 +36,7 @@ class LiveParts(LiveJob):
 def waiting_conversations(parts: DataFrame) -> DataFrame:
     """Conversations with customer messages later than every human reply and every close."""
     events = parts.where("conversation_id IS NOT NULL AND created_at IS NOT NULL")
-    answers = (
-        events.where(f"is_close OR ({IS_ADMIN_MESSAGE})")
-        .groupBy("conversation_id")
-        .agg(*exprs("max(created_at) AS answered_at"))
-    )
+    answers = events.where(_IS_ANSWER).groupBy("conversation_id").agg(*exprs("max(created_at) AS answered_at"))
     questions = events.where(IS_CUSTOMER_MESSAGE).select("conversation_id", "part_id", "created_at")
     return (
         lookup(questions, answers, "conversation_id", ["part_id"])
@@ -66,8 +64,10 @@ class WaitingQueue(LiveJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         commit = self.parts.merge(batch, load=batch_id)
         seen = self.queue.last_commit
-        touched = Scope(self.parts.table.changes(after=seen), "conversation_id")
-        self.queue.replace(touched, waiting_conversations(self.parts.read(touched if seen else None)), commit)
+        matters = f"({IS_CUSTOMER_MESSAGE}) OR {_IS_ANSWER}"
+        touched = Scope(self.parts.table.changes(after=seen).where(matters), "conversation_id")
+        events = self.parts.read(touched if seen else None, matters)
+        self.queue.replace(touched, waiting_conversations(events), commit)
 
     def result(self) -> DataFrame:
         return self.queue.read()

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from deskpulse.functions.measures import percent
 from deskpulse.functions.sql import literal
 from deskpulse.functions.times import week_start
-from deskpulse.models.intermediate import first_response
+from deskpulse.models.intermediate import IS_ADMIN_MESSAGE, first_response
 from deskpulse.models.marts import INBOUND_SUPPORT, fct_conversations
 from deskpulse.plans.incremental import ConversationTable
 from deskpulse.sources.keyed_table import KeyedTable
@@ -17,7 +17,7 @@ class LiveFirstResponse(LiveJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.responses = ConversationTable(spark, root, "first_response", first_response)
+        self.responses = ConversationTable(spark, root, "first_response", first_response, events=IS_ADMIN_MESSAGE)
 
     def source(self, feeds: Feeds) -> DataFrame:
         return feeds.both()
@@ -40,7 +40,9 @@ class ResponseTargetAlerts(LiveJob):
         super().__init__(spark, root)
         self.roster = roster
         self.target_percent = target_percent
-        self.counted = ConversationTable(spark, root, "counted_conversations", self._counted)
+        self.counted = ConversationTable(
+            spark, root, "counted_conversations", self._counted, events=f"is_assignment OR ({IS_ADMIN_MESSAGE})"
+        )
         self.days = KeyedTable(spark, f"{root}/daily_totals", ["date_day"])
         self.outbox = KeyedTable(spark, f"{root}/outbox", ["date_day"])
 

@@ -17,7 +17,6 @@ from deskpulse.operators.ranking import top_per_group
 from deskpulse.plans.incremental import ConversationTable
 from deskpulse.sources.keyed_table import KeyedTable, Scope
 from deskpulse.sources.scratch import materialize
-from deskpulse.sources.tables import literal_table
 from deskpulse.streaming.feeds import Feeds, LiveJob, split_feeds
 
 _PROGRESS = {
@@ -103,8 +102,7 @@ class RiskAlerts(LiveJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         now = batch.selectExpr("max(coalesce(conversation._sdc_batched_at, event._sdc_batched_at))").first()[0]
-        waiting = Scope(literal_table(self.spark, [[True]], {"is_waiting": "boolean"}), "is_waiting")
-        revisit = [materialize(self.scores.table.read(waiting))] if self.scores.table.last_commit else []
+        revisit = [materialize(self.scores.table.read(where="is_waiting"))] if self.scores.table.last_commit else []
         commit = self.scores.apply(*split_feeds(batch), revisit, now=now)
 
         seniors = f"CAST(array({', '.join(map(literal, self.policy.seniors))}) AS ARRAY<STRING>)"

@@ -47,7 +47,7 @@ def test_small_changes_to_a_big_table_do_not_shuffle_it(spark, table, pairs, cap
 def test_narrowing_by_a_changed_column_revives_no_old_row(table, pairs):
     table.insert_new(pairs((1, 10)))
     table.replace(Scope(pairs((1, 0)), "key"), pairs((1, 11)))
-    assert cells(table.read(Scope(pairs((0, 10)), "n"))) == []
+    assert cells(table.read(Scope(pairs((0, 10)), "n"))) == cells(table.read(where="n < 11")) == []
 
 
 def test_totals_accumulate_across_snapshots(table, pairs):
