@@ -6,10 +6,11 @@ from deskpulse.functions.sql import exprs
 from deskpulse.sources.scratch import materialize
 from deskpulse.sources.tables import pinned
 
-# A key is hot once it draws a quarter of the probes that one shuffle partition should get.
+# One probe stands for a sixteenth of a shuffle partition, within these limits on its rows.
 _PROBES_PER_PARTITION = 16
-_PROBES_OF_HOT_KEY = 4
 _MIN_ROWS_PER_PROBE = 2_000
+_MAX_ROWS_PER_PROBE = 1_000_000
+_PROBES_OF_HOT_KEY = 4
 _MAX_PROBES = 65_536
 
 
@@ -29,7 +30,8 @@ def store_and_find_hot_keys(rows: DataFrame, key: str, position: str = "0") -> t
     stored = materialize(rows)
     n_rows = stored.count()
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_probes = min(_PROBES_PER_PARTITION * partitions, n_rows // _MIN_ROWS_PER_PROBE, _MAX_PROBES // 2)
+    wanted = max(_PROBES_PER_PARTITION * partitions, n_rows // _MAX_ROWS_PER_PROBE)
+    n_probes = min(wanted, n_rows // _MIN_ROWS_PER_PROBE, _MAX_PROBES // 2)
     if n_probes < _PROBES_OF_HOT_KEY:
         return stored, None
     probes = stored.sample(n_probes / n_rows, seed=0).limit(_MAX_PROBES)
