@@ -24,6 +24,7 @@ from deskpulse.functions.sql import exprs
 from deskpulse.llm import warc_records
 from deskpulse.llm.cluster import ship_library, workspace
 from deskpulse.llm.warc_records import Capture
+from deskpulse.llm.words import portions
 from deskpulse.operators.lookup import lookup
 from deskpulse.sources import files
 from deskpulse.sources.scratch import materialize
@@ -82,7 +83,7 @@ def write_archives(
     folder = _claim(spark, folder)
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     pages = pages.selectExpr(
-        "CAST(page_id AS bigint) AS page_id", "make_valid_utf8(url) AS url", "CAST(coalesce(html, '') AS binary) AS payload"
+        "bigint(page_id) AS page_id", "make_valid_utf8(url) AS url", "binary(coalesce(html, '')) AS payload"
     )
     pages = pages.where("page_id IS NOT NULL").selectExpr("*", "unhex(sha1(payload)) AS digest")
     with workspace(spark) as keep:
@@ -173,7 +174,8 @@ class _Writer:
     level: int
 
     def write_partition(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for first in range(0, len(batch), 256) for row in batch[first:][:256].to_pylist())
+        parts = (batch[rows] for batch in batches for rows in portions(batch["payload"], _BATCH_BYTES))
+        rows = chain.from_iterable(part.to_pylist() for part in parts)
         pages = (next(copies) for _, copies in groupby(rows, itemgetter("page_id", "digest")))
         for number, first_page in enumerate(pages):
             name = f"part-{TaskContext.get().partitionId():05d}-{number:03d}.warc.zst"

@@ -1,8 +1,6 @@
 """The bytes of a ``.warc.zst`` file: WARC 1.1 records, each a Zstandard frame, after a dictionary frame."""
 
 import base64
-import hashlib
-import io
 import re
 import struct
 import uuid
@@ -19,6 +17,7 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 
 _FRAME_HEADER = struct.Struct("<II")
 _END_OF_HEADERS = b"\r\n\r\n"
+_READ_BYTES = 16 << 10
 _NOT_IN_URI = re.compile(r"[\x00-\x20\x7f]")
 
 
@@ -99,16 +98,32 @@ def read_records(file: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
     if dictionary.startswith(zstandard.FRAME_HEADER):
         dictionary = zstandard.decompress(dictionary)
     decompressor = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(dictionary))
-    stream = io.BufferedReader(decompressor.stream_reader(file, read_across_frames=True), 1 << 20)
-    while version := stream.readline():
-        headers = {}
-        while line := stream.readline().rstrip(b"\r\n"):
-            name, _, value = line.decode("utf-8").partition(":")
-            headers[name.lower()] = value.strip(" \t")
-        block = stream.read(int(headers.get("content-length", 0)))
-        if not version.startswith(b"WARC/") or stream.read(len(_END_OF_HEADERS)) != _END_OF_HEADERS:
-            raise ValueError(f"record {headers.get('warc-record-id')} is malformed or cut off")
-        yield headers, block.partition(_END_OF_HEADERS)[2]
+    frames = _frames(file, decompressor)
+    for record in frames:
+        head, _, block = record.partition(_END_OF_HEADERS)
+        version, *lines = head.decode("utf-8").split("\r\n")
+        headers = {name.lower(): value.strip(" \t") for name, _, value in (line.partition(":") for line in lines)}
+        length = int(headers.get("content-length", 0))
+        while len(block) < length + len(_END_OF_HEADERS) and (more := next(frames, None)):
+            block += more
+        if not version.startswith("WARC/") or block[length:] != _END_OF_HEADERS:
+            raise ValueError(f"record {headers.get('warc-record-id')} is malformed")
+        yield headers, block[:length].partition(_END_OF_HEADERS)[2]
+
+
+def _frames(file: BinaryIO, decompressor: zstandard.ZstdDecompressor) -> Iterator[bytes]:
+    """The content of each frame that has any. A stream reader would pass over a cut-off last frame in silence."""
+    pending = b""
+    while pending := pending or file.read(_READ_BYTES):
+        frame = decompressor.decompressobj()
+        parts = [frame.decompress(pending)]
+        while not frame.eof:
+            if not (pending := file.read(_READ_BYTES)):
+                raise ValueError("the archive is cut off")
+            parts.append(frame.decompress(pending))
+        pending = frame.unused_data
+        if any(parts):
+            yield b"".join(parts)
 
 
 def _record_id(name: str) -> str:
