@@ -35,7 +35,9 @@ def predict(links: list[np.ndarray], features: SparseRows) -> np.ndarray:
     return probabilities
 
 
-def fit(features: SparseRows, labels: np.ndarray, folds: np.ndarray, penalty: float) -> tuple[list[np.ndarray], np.ndarray]:
+def fit(
+    features: SparseRows, labels: np.ndarray, folds: np.ndarray, penalty: float
+) -> tuple[list[np.ndarray], np.ndarray]:
     """Fit one link per column of ``labels``, which hold 0, 1 or NaN for unknown.
 
     A link is too sure of the rows that it was fitted on, and its successors would learn to trust it
@@ -63,11 +65,13 @@ def _logits(weights: np.ndarray, features: SparseRows, earlier: np.ndarray) -> n
     return features.times(weights) + earlier @ weights[features.n_columns : -1] + weights[-1]
 
 
-def _fit_link(features: SparseRows, earlier: np.ndarray, targets: np.ndarray, used: np.ndarray, penalty: float) -> np.ndarray:
-    """Ridge-penalised logistic regression. Without both outcomes, it predicts their smoothed share."""
+def _fit_link(
+    features: SparseRows, earlier: np.ndarray, targets: np.ndarray, used: np.ndarray, penalty: float
+) -> np.ndarray:
+    """Ridge-penalised logistic regression. Without both outcomes it is constant, and near 0 without positives."""
     n_positive, n_negative = targets[used].sum(), (1 - targets[used]).sum()
     start = np.zeros(features.n_columns + earlier.shape[1] + 1)
-    start[-1] = np.log((n_positive + 0.5) / (n_negative + 1))
+    start[-1] = np.log((n_positive + 0.001) / (n_negative + 1))
     if not n_positive or not n_negative:
         return start
 

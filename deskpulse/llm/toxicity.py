@@ -27,11 +27,13 @@ CATEGORY_CUES = {
     "threat": ("destroy", "hurt", "kill", "murder", "punch", "shoot", "stab", "strangle"),
 }
 CATEGORIES = (*CATEGORY_CUES, "toxic")
+# Below one half, because letting a toxic document through costs more than losing a clean one.
+THRESHOLD = 0.3
 
 _STEM_BYTES = (4, 5)
 _PORTION_BYTES = 4 << 20
 # Chance gives a feature this much evidence, twice its log-likelihood ratio, once in about a thousand.
-_MIN_EVIDENCE = 10.8
+_CONVINCING_EVIDENCE = 10.8
 _TYPICAL_WORDS = 200
 _FAMILY_SHINGLE_WORDS = 5
 
@@ -44,7 +46,7 @@ class ToxicityModel:
     features: np.ndarray
     links: list[np.ndarray]
 
-    def score(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
+    def score(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """Per row: ``doc_id``, ``p_<category>`` for each link, and ``is_toxic`` if the last reaches ``threshold``.
 
         Each row is scored whole and on its own, also if its id is null or repeated. A null or wordless text
@@ -55,7 +57,7 @@ class ToxicityModel:
         named = [probability.alias(f"p_{name}") for name, probability in zip(self.categories, chain)]
         return scored.select("doc_id", *named, (chain[-1] >= threshold).alias("is_toxic"))
 
-    def keep_clean(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
+    def keep_clean(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """The rows that ``score`` does not call toxic, with all their columns and without a shuffle."""
         return docs.where(self._probabilities(docs)[len(self.links) - 1] < threshold)
 
@@ -105,13 +107,19 @@ def fit_toxicity(
     if categories[-1] in cues:
         raise ValueError("the last category must come from the labels")
     ship_library(docs.sparkSession)
-    cue_hashes = {number: _words(pa.array([" ".join(cues[name]).encode()])).hashes for number, name in enumerate(categories) if name in cues}
+    cued = [(number, cues[name]) for number, name in enumerate(categories) if name in cues]
+    cue_hashes = {number: _words(pa.array(words, pa.binary())).hashes for number, words in cued}
     given = ["NULL" if name in cues else f"`{name}`" for name in categories]
     with workspace(docs.sparkSession):
         sample = materialize(_examples(docs, _sampled_labels(labels, given, max_training_rows), cue_hashes))
-        features = _select_features(sample, len(categories), max_features)
+        features, evidence = _select_features(sample, len(categories), max_features)
         matrix, targets, families = _gather(sample, features, len(categories))
-    links, _ = classifier_chain.fit(matrix, targets, families % n_folds, penalty)
+    # Scaling a feature down raises its penalty, so weak ones only explain what the convincing ones cannot.
+    trust = evidence / (evidence + _CONVINCING_EVIDENCE)
+    scaled = matrix._replace(values=matrix.values * trust[matrix.columns])
+    links, _ = classifier_chain.fit(scaled, targets, families % n_folds, penalty)
+    for weights in links:
+        weights[: len(features)] *= trust
     return ToxicityModel(tuple(categories), features, links)
 
 
@@ -179,8 +187,8 @@ def _examples(docs: DataFrame, labels: DataFrame, cue_hashes: Mapping[int, np.nd
     return chosen.select("family", "example.labels", "example.text")
 
 
-def _select_features(sample: DataFrame, n_links: int, limit: int) -> np.ndarray:
-    """The sorted hashes of the features that are most clearly commoner within some category than outside."""
+def _select_features(sample: DataFrame, n_links: int, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted hashes of the features that most clearly point to some category, and the evidence for each."""
     counts = ["n", *(f"n_{number}" for number in range(n_links))]
 
     def count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,7 +198,8 @@ def _select_features(sample: DataFrame, n_links: int, limit: int) -> np.ndarray:
             cells = np.sort(numbered.indices.to_numpy().astype(np.int64) << 32 | texts)
             cells = cells[changes(cells)]
             firsts, n_docs = runs(changes(cells >> 32))
-            positives = [np.add.reduceat((column == 1)[cells & 0xFFFFFFFF], firsts, dtype=np.int64) for column in labels.T]
+            texts = cells & 0xFFFFFFFF
+            positives = [np.add.reduceat((column == 1)[texts], firsts, dtype=np.int64) for column in labels.T]
             yield pa.record_batch([numbered.dictionary, n_docs, *positives], ["feature", *counts])
 
     n_all, *n_positive = sample.selectExpr("count(*)", *(f"count_if(labels[{i}] = 1)" for i in range(n_links))).first()
@@ -198,15 +207,16 @@ def _select_features(sample: DataFrame, n_links: int, limit: int) -> np.ndarray:
     partial = sample.mapInArrow(count_documents, ", ".join(f"{name} long" for name in ["feature", *counts]))
     totals = partial.groupBy("feature").agg(*exprs(*(f"sum({name}) AS {name}" for name in counts)))
     weighed = totals.selectExpr("feature", f"array_max(array({', '.join(['0D', *evidence])})) AS evidence")
-    best = weighed.where(f"evidence >= {_MIN_EVIDENCE}").orderBy(F.desc("evidence"), "feature").limit(limit)
-    return np.sort(materialize(best).toArrow()["feature"].to_numpy().view(np.uint64))
+    best = materialize(weighed.where("evidence > 0").orderBy(F.desc("evidence"), "feature").limit(limit)).toArrow()
+    features = best["feature"].to_numpy().view(np.uint64)
+    return np.sort(features), best["evidence"].to_numpy()[np.argsort(features)]
 
 
 def _evidence(positives: str, n_all: int, n_positive: int) -> str:
     """SQL for the G statistic of a feature's ``n`` documents against the category's share, or 0 if below it."""
     share = n_positive / n_all
     observed = {positives: f"{share!r}D", f"(n - {positives})": f"{1 - share!r}D"}
-    terms = " + ".join(f"IF({count} > 0, {count} * ln({count} / (n * {chance})), 0)" for count, chance in observed.items())
+    terms = " + ".join(f"IF({seen} > 0, {seen} * ln({seen} / (n * {chance})), 0)" for seen, chance in observed.items())
     return f"IF({positives} > n * {share!r}D, 2 * ({terms}), 0)"
 
 
@@ -217,7 +227,8 @@ def _gather(sample: DataFrame, features: np.ndarray, n_links: int) -> tuple[Spar
         for rows, words, _ in _worded(batches):
             matrix = _matrix(words, features)
             offsets = np.searchsorted(matrix.rows, np.arange(len(rows) + 1))
-            cells = {"columns": to_cells(matrix.columns.astype(np.int32), offsets), "values": to_cells(matrix.values.astype(np.float32), offsets)}
+            entries = {"columns": matrix.columns.astype(np.int32), "values": matrix.values.astype(np.float32)}
+            cells = {name: to_cells(values, offsets) for name, values in entries.items()}
             yield pa.record_batch({"family": rows["family"], "labels": rows["labels"], **cells})
 
     vectors = sample.mapInArrow(vectorize, "family long, labels array<double>, columns binary, values binary")
