@@ -51,6 +51,7 @@ def _windows(benchmark: DataFrame, window: int) -> DataFrame:
     """Every distinct window as a phrase, with the items that have it."""
     items = benchmark.selectExpr("item_id", f"{folded_words('text')} AS item_words").where("size(item_words) > 0")
     firsts = f"sequence(1, greatest(1, size(item_words) - {window:d} + 1))"
-    windows = items.selectExpr("item_id", f"explode(transform({firsts}, i -> slice(item_words, i, {window:d}))) AS words")
+    cut = f"transform({firsts}, first -> slice(item_words, first, {window:d}))"
+    windows = items.selectExpr("item_id", f"explode({cut}) AS words")
     distinct = windows.groupBy("words").agg(*exprs("collect_set(item_id) AS item_ids"))
     return distinct.selectExpr("monotonically_increasing_id() AS phrase_id", "words", "item_ids")

@@ -61,8 +61,8 @@ def near_duplicates(
         outcomes = materialize(_outcomes(sets, materialize(_join_circles(circles, similarity, block_sets))))
 
         linked = lookup(hopeful.drop("shared"), outcomes, "set_key", ["doc_id"]).drop("set_key")
-        alone = documents.where("set_key IS NULL")
-        return keep(alone.selectExpr("doc_id", "n_shingles", "doc_id AS component_id", "0L AS n_links").unionByName(linked))
+        unlinked = ("doc_id", "n_shingles", "doc_id AS component_id", "0L AS n_links")
+        return keep(documents.where("set_key IS NULL").selectExpr(*unlinked).unionByName(linked))
 
 
 def _ordered_sets(shards: DocumentShards, shingle_words: int, threshold: Fraction) -> DataFrame:
@@ -166,7 +166,7 @@ def _join_circles(circles: DataFrame, threshold: Fraction, block_sets: int) -> D
     paired = sized.selectExpr(
         "*", "pmod(xxhash64(set_id), n_blocks) AS block", "explode(sequence(0, n_blocks - 1)) AS other"
     )
-    tiles = paired.selectExpr("* EXCEPT (n_blocks, other)", "least(block, other) AS low", "greatest(block, other) AS high")
+    tiles = paired.selectExpr("*", "least(block, other) AS low", "greatest(block, other) AS high")
 
     def join_tile(tile: pa.Table) -> pa.Table:
         return _join_tile(tile.sort_by([("block", "ascending"), ("size", "ascending")]), threshold)

@@ -58,7 +58,8 @@ def scan_licenses(
         *exprs("sort_array(collect_list(struct(first_word, last_word, label, is_phrase, score))) AS matches")
     )
     every_row = hits.where("position = 0").select("row_key", "doc_id", "n_words").distinct()
-    return every_row.join(matches, "row_key", "left").selectExpr("doc_id", "n_words", "coalesce(matches, array()) AS matches")
+    scanned = every_row.join(matches, "row_key", "left")
+    return scanned.selectExpr("doc_id", "n_words", "coalesce(matches, array()) AS matches")
 
 
 def _grams(text: str) -> list[str]:
@@ -89,8 +90,8 @@ def _hits(rows: DataFrame, grams: DataFrame) -> DataFrame:
     """The grams that a template has too, and the first position of every row so that none goes missing."""
     shifted = ", ".join(f"slice(words, {number + 1}, size(words))" for number in range(_GRAM_WORDS))
     words = ", ".join(f"window.`{number}`" for number in range(_GRAM_WORDS))
-    windows = rows.selectExpr("doc_id", "row_key", "bigint(size(words)) AS n_words", f"arrays_zip({shifted}) AS windows")
-    windows = windows.selectExpr("* EXCEPT (windows)", "posexplode_outer(windows) AS (position, window)")
+    zipped = rows.selectExpr("doc_id", "row_key", "bigint(size(words)) AS n_words", f"arrays_zip({shifted}) AS windows")
+    windows = zipped.selectExpr("* EXCEPT (windows)", "posexplode_outer(windows) AS (position, window)")
     joined = windows.fillna(0, "position").join(grams, F.expr(f"xxhash64({words}) = gram_hash"), "left")
     return joined.where("template IS NOT NULL OR position = 0").selectExpr(
         "* EXCEPT (window, gram, gram_hash)", f"concat_ws(' ', {words}) = gram AS is_verbatim"
@@ -104,7 +105,8 @@ def _merge_diagonals(hits: DataFrame, max_drift: int) -> DataFrame:
         *exprs("collect_list(struct(position, template_position, is_key, is_verbatim)) AS votes")
     )
     in_order = "OVER (PARTITION BY row_key, template ORDER BY diagonal)"
-    near = diagonals.selectExpr("*", f"diagonal - lag(diagonal) {in_order} <= IF(is_phrase, 0, {max_drift:d}) AS is_near")
+    gap = f"diagonal - lag(diagonal) {in_order}"
+    near = diagonals.selectExpr("*", f"{gap} <= IF(is_phrase, 0, {max_drift:d}) AS is_near")
     numbered = near.selectExpr("*", f"count_if(is_near IS NOT TRUE) {in_order} AS span")
     return numbered.groupBy(*template, "span").agg(*exprs("sort_array(flatten(collect_list(votes))) AS votes"))
 
@@ -118,7 +120,8 @@ def _verify(spans: DataFrame, min_score: float) -> DataFrame:
     gain = f"least({_GRAM_WORDS}, vote.position - walk.now.last_gram, vote.template_position - walk.now.reached)"
     attempt = "named_struct('keys', {}, 'covered', {}, 'first_gram', {}, 'last_gram', {}, 'reached', {})".format
     at_vote = ("vote.position", "vote.template_position")
-    extended = attempt("walk.now.keys + int(vote.is_key)", f"walk.now.covered + {gain}", "walk.now.first_gram", *at_vote)
+    so_far = ("walk.now.keys + int(vote.is_key)", f"walk.now.covered + {gain}", "walk.now.first_gram")
+    extended = attempt(*so_far, *at_vote)
     step = f"IF({advances}, {extended}, {attempt('int(vote.is_key)', _GRAM_WORDS, 'vote.position', *at_vote)})"
     nothing = attempt(0, 0, 0, 0, "template_words")
     best = f"""aggregate(

@@ -17,15 +17,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from deskpulse.functions.sql import exprs
 from deskpulse.llm.tokens import ENCODABLE_TEXT, ID_TYPE, encoded, share_tokenizer
 
-_COUNTS = ("doc_id", "start", "length", "doc_tokens")
-_PLACE = ("sequence_id", "offset")
-_FIELDS = [*((name, pa.int64()) for name in _COUNTS), ("ids", pa.binary()), *((name, pa.int64()) for name in _PLACE)]
-_SCHEMA = "doc_id long, start long, length long, doc_tokens long, ids binary, sequence_id long, offset long"
-
 
 class Piece(NamedTuple):
     """``length`` consecutive ids from ``start`` in a document of ``doc_tokens`` ids."""
@@ -37,6 +33,11 @@ class Piece(NamedTuple):
     ids: bytes
 
 
+_PLACED_PIECES = pa.schema(
+    (name, pa.binary() if name == "ids" else pa.int64()) for name in (*Piece._fields, "sequence_id", "offset")
+)
+
+
 def pack(
     docs: DataFrame, tokenizer_path: str | None = None, capacity: int = 2048, end_id: int = 1, max_padding: float = 0.02
 ) -> DataFrame:
@@ -75,7 +76,7 @@ def pack(
         yield _placed(packer.finish(), sequence_ids)
 
     rows = docs.selectExpr("CAST(doc_id AS bigint) AS doc_id", ENCODABLE_TEXT).where("doc_id IS NOT NULL")
-    return rows.sortWithinPartitions("doc_id", "text").mapInArrow(pack_partition, _SCHEMA)
+    return rows.sortWithinPartitions("doc_id", "text").mapInArrow(pack_partition, from_arrow_schema(_PLACED_PIECES))
 
 
 def sequences(pieces: DataFrame, capacity: int = 2048, pad_id: int = 0) -> DataFrame:
@@ -89,9 +90,8 @@ def sequences(pieces: DataFrame, capacity: int = 2048, pad_id: int = 0) -> DataF
     joined = "aggregate(pieces.ids, X'', (ids, more) -> concat(ids, more))"
     n_bytes = f"{ID_TYPE.itemsize} * IF(bit_count(n_tokens) = 1, n_tokens, {capacity:d})"
     padding = np.array([pad_id], ID_TYPE).tobytes().hex()
-    return gathered.selectExpr(
-        "sequence_id", "n_tokens", "pieces.offset AS piece_offsets", f"rpad({joined}, int({n_bytes}), X'{padding}') AS ids"
-    )
+    padded = f"rpad({joined}, int({n_bytes}), X'{padding}')"
+    return gathered.selectExpr("sequence_id", "n_tokens", "pieces.offset AS piece_offsets", f"{padded} AS ids")
 
 
 class HarmonicPacker:
@@ -140,4 +140,4 @@ def _placed(filled: Iterable[list[Piece]], sequence_ids: Iterator[int]) -> pa.Re
         for piece in pieces:
             rows.append((*piece, sequence_id, offset))
             offset += piece.length
-    return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_FIELDS)))
+    return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_PLACED_PIECES)))

@@ -100,15 +100,17 @@ class PhraseIndex:
         """
         frequencies = self.postings.groupBy("term").agg(*exprs("count(*) AS frequency"))
         slots = _slots(phrases).join(frequencies, "term", "left")
-        ranked = slots.groupBy("phrase_id").agg(*exprs("sort_array(collect_list(struct(frequency, offset, term))) AS slots"))
-        wanted = ranked.where("slots[0].frequency IS NOT NULL").selectExpr("*", f"explode(sequence(1, {n_lists:d})) AS rarity")
+        rarest_first = exprs("sort_array(collect_list(struct(frequency, offset, term))) AS slots")
+        possible = slots.groupBy("phrase_id").agg(*rarest_first).where("slots[0].frequency IS NOT NULL")
+        wanted = possible.selectExpr("*", f"explode(sequence(1, {n_lists:d})) AS rarity")
         chosen = wanted.selectExpr("phrase_id", "rarity", "element_at(slots, least(rarity, size(slots))) AS slot")
         return chosen.select("phrase_id", "rarity", "slot.term", "slot.offset")
 
     def _intersect(self, places: DataFrame, phrases: Phrases, slots: DataFrame, slop: int) -> DataFrame:
         """The places at which the list of one more word has a posting too."""
         postings = phrases.attach(self.postings, slots.select("term").distinct(), "term", "left_semi")
-        reached = postings.selectExpr("doc_id", "term", f"explode(sequence(position - {slop:d}, position + {slop:d})) AS expected")
+        nearby = f"sequence(position - {slop:d}, position + {slop:d})"
+        reached = postings.selectExpr("doc_id", "term", f"explode({nearby}) AS expected")
         expecting = phrases.attach(places, slots, "phrase_id").selectExpr("*", "position + offset AS expected")
         return expecting.join(reached, ["doc_id", "expected", "term"], "left_semi").select(places.columns)
 

@@ -57,7 +57,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def harmonic_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens."""
     pieces = pack(read_corpus_table(spark, data_dir, "documents"))
-    return pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset")
+    return pieces.selectExpr(
+        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def token_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

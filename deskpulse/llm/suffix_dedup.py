@@ -133,7 +133,8 @@ class _ShardText:
 
         starts, lengths = runs(begins[:n_strings])
         within_document = self.bounds[self.documents_at(starts) + 1] - self._width + 1 - starts
-        return _Stretches(starts, np.minimum(lengths, within_document), np.concatenate(anchors)).take(within_document > 0)
+        anchored = _Stretches(starts, np.minimum(lengths, within_document), np.concatenate(anchors))
+        return anchored.take(within_document > 0)
 
     def singly(self, stretches: _Stretches) -> _Stretches:
         """The strings of some runs one by one, keyed by a hash of all their bytes."""
@@ -276,5 +277,6 @@ def _cut_spans(shard: int, docs: Documents, spans: pa.Table) -> pa.Table:
     for index in np.flatnonzero(np.diff(bounds)):
         own = slice(bounds[index], bounds[index + 1])
         kept[index] = b"".join(kept[index][a:b] for a, b in zip([0, *ends[own]], [*starts[own], None]))
-    merged = pa.ListArray.from_arrays(bounds.astype(np.int32), pa.StructArray.from_arrays([starts, ends], ["start", "end"]))
+    pairs = pa.StructArray.from_arrays([starts, ends], ["start", "end"])
+    merged = pa.ListArray.from_arrays(bounds.astype(np.int32), pairs)
     return pa.table({"doc_id": docs.ids, "n_bytes": n_bytes, "spans": merged, "kept": pa.array(kept, pa.binary())})

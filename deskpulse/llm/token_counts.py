@@ -77,7 +77,9 @@ def truncated_totals(histogram: DataFrame, limits: Sequence[int]) -> DataFrame:
         )
     )
     lost = "their_tokens - context_limit * docs_cut"
-    return longer.selectExpr("context_limit", "docs_cut", f"total_tokens - ({lost}) AS kept_tokens", f"{lost} AS lost_tokens")
+    return longer.selectExpr(
+        "context_limit", "docs_cut", f"total_tokens - ({lost}) AS kept_tokens", f"{lost} AS lost_tokens"
+    )
 
 
 def length_quantiles(histogram: DataFrame, shares: Sequence[float]) -> DataFrame:

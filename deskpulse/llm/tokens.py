@@ -37,7 +37,9 @@ def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
     return spark.sparkContext.broadcast(file.read_text(encoding="utf-8"))
 
 
-def encoded(batches: Iterable[pa.RecordBatch], definition: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+def encoded(
+    batches: Iterable[pa.RecordBatch], definition: str
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Portions of rows, each with the ids of its ``text`` column end to end and every text's offset in them."""
     encoder = _encoder(definition)
     for batch in batches:

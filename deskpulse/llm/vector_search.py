@@ -73,7 +73,8 @@ def top_k(
         while first < n_shards:
             last = min(n_shards, max(1, first * _WAVE_GROWTH)) - 1
             floors = best.where(f"rank = {k:d}").selectExpr("query_id", "score AS floor_score", "vec_id AS floor_id")
-            asking = queries.join(floors, "query_id", "left").selectExpr("*", f"explode(sequence({first}, {last})) AS shard")
+            with_floors = queries.join(floors, "query_id", "left")
+            asking = with_floors.selectExpr("*", f"explode(sequence({first}, {last})) AS shard")
             in_wave = vectors.where(f"shard BETWEEN {first} AND {last}")
             asked = in_wave.selectExpr("*", f"explode(sequence(0, {n_blocks - 1})) AS block")
             tiles = asking.groupBy("shard", "block").cogroup(asked.groupBy("shard", "block"))

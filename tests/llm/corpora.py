@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 # Names that the operators use for columns of their own.
 CLASHING = ("shard", "words", "word", "position", "n_words", "term", "score", "rank", "labels", "set_key", "ids", "x")
 
-ODD_TEXTS = [None, "", " \t\r\n", "one", "ONE", "Ünï ΣΑΣ İ K 日本語 😀", "a\x00b c\x0bd\x0ce\x1cf", "a " * 300, "z" * 900]
+ODD_TEXTS = [None, "", " \t\r\n", "one", "ONE", "a " * 300, "z" * 900]
+ODD_TEXTS += ["Ünï ΣΑΣ İ K 日本語 😀", "a\x00b c\x0bd\x0ce\x1cf"]
 
 
 def prose(rng: random.Random, n_words: int, vocabulary: int = 5000) -> str:
