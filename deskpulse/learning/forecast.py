@@ -1,7 +1,6 @@
 """Weekly volume forecasts for any number of series, as plain aggregates."""
 
 from datetime import date
-from statistics import median
 
 from pyspark.sql import DataFrame
 
@@ -14,14 +13,15 @@ from deskpulse.sources.scratch import materialize
 _LEVEL_DECAY = 0.75
 # Growth fades by this factor for every week ahead.
 _TREND_DAMPING = 0.85
-_MIN_WEEKS_PER_HALF = 4
-_IS_REMEMBERED = "week_no >= -26"
+# A slope needs a longer memory than a level, or one holiday would set it.
+_TREND_DECAY = 0.95
+_MIN_WEEKS_FOR_TREND = 8
 
 
 def volume_forecast(fact: DataFrame, origin: date, n_weeks: int = 13) -> DataFrame:
     """Expected support conversations per week from the Monday ``origin``, overall and per tag.
 
-    A series' level is the exponentially weighted mean of its earlier weeks. All series share the
+    A series' level is the exponentially weighted mean of all its earlier weeks. All series share the
     damped growth of the total, because a single tag's own slope mostly follows its last incident.
     Weeks from ``origin`` on only fill ``actual``.
     """
@@ -35,12 +35,11 @@ def volume_forecast(fact: DataFrame, origin: date, n_weeks: int = 13) -> DataFra
         .agg(*exprs("count(*) AS volume"))
     )
     past = weekly.where("week_no < 0")
-    totals = _recent_totals(past)
-    growth = _weekly_growth(totals)
+    n_past_weeks, growth = _overall_trend(past)
 
     # Weeks without a row are zeros: they add nothing to the sum, but their weight counts.
-    total_weight = sum(_LEVEL_DECAY**age for age in range(1, len(totals) + 1))
-    weight = f"IF({_IS_REMEMBERED}, pow({literal(_LEVEL_DECAY)}, -week_no), 0) / {literal(total_weight)}"
+    total_weight = sum(_LEVEL_DECAY**age for age in range(1, max(n_past_weeks, 1) + 1))
+    weight = f"pow({literal(_LEVEL_DECAY)}, -week_no) / {literal(total_weight)}"
     levels = past.groupBy("series").agg(*exprs(f"sum(volume * {weight}) AS level"))
     factors = (
         max(0.0, 1 + growth * sum(_TREND_DAMPING**ahead for ahead in range(1, week_no + 2)))
@@ -58,16 +57,16 @@ def volume_forecast(fact: DataFrame, origin: date, n_weeks: int = 13) -> DataFra
     )
 
 
-def _recent_totals(past: DataFrame) -> list[int]:
-    """The overall volume of each remembered week, oldest first, from the first that has any."""
-    totals = dict(past.where(f"series = 'all' AND {_IS_REMEMBERED}").select("week_no", "volume").collect())
-    return [totals.get(week_no, 0) for week_no in range(min(totals, default=-1), 0)]
+def _overall_trend(past: DataFrame) -> tuple[int, float]:
+    """The number of weeks since the first, and the total's relative growth per week over all of them.
 
-
-def _weekly_growth(totals: list[int]) -> float:
-    """Relative growth per week between the medians of two halves, which a holiday or outage cannot move."""
-    half = len(totals) // 2
-    if half < _MIN_WEEKS_PER_HALF:
-        return 0.0
-    earlier, later = median(totals[-2 * half : -half]), median(totals[-half:])
-    return (later - earlier) / half / later if earlier and later else 0.0
+    The growth is a least-squares slope in which old weeks count less, divided by the mean weighted alike.
+    """
+    totals = past.where("series = 'all'")
+    weeks = totals.selectExpr("explode(sequence(min(week_no), -1)) AS week_no")
+    weighted = weeks.join(totals, "week_no", "left").selectExpr(
+        "week_no AS x", "zeroifnull(volume) AS y", f"pow({literal(_TREND_DECAY)}, -week_no) AS w"
+    )
+    x, y, xx, xy = (f"(sum(w * {term}) / sum(w))" for term in ("x", "y", "x * x", "x * y"))
+    growth = f"try_divide({xy} - {x} * {y}, ({xx} - {x} * {x}) * {y})"
+    return weighted.selectExpr("count(*)", f"IF(count(*) < {_MIN_WEEKS_FOR_TREND}, 0D, coalesce({growth}, 0D))").first()

@@ -5,23 +5,20 @@ from statistics import fmean
 from typing import Self
 
 import pyarrow as pa
-from pyspark.ml import PipelineModel
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import CountVectorizer, HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
 from deskpulse.functions.measures import distinct_tags
 from deskpulse.functions.sql import exprs
-from deskpulse.learning.saved import SavedModel
+from deskpulse.learning.saved import SavedModel, without_summary
 from deskpulse.models.intermediate import RESPONSE_BUCKETS
 from deskpulse.models.marts import INBOUND_SUPPORT
 from deskpulse.models.requesters import with_accounts
 from deskpulse.sources.scratch import materialize
 
-# Every task holds one weight per trait, so their number is checked rather than cut short.
-_MAX_TRAITS = 2**22
-
 _TAG_TRAITS = f"transform({distinct_tags()}, tag -> 'tag:' || tag)"
 # A wait has a trait for every limit it passed, so the sparse slow buckets build on the faster ones.
 _WAIT_TRAITS = ", ".join(f"IF(frt_seconds < {limit}, NULL, 'waited:{limit}')" for limit in RESPONSE_BUCKETS.values())
@@ -35,12 +32,8 @@ def _patterns(conversations: DataFrame, traits: str) -> DataFrame:
     return materialize(conversations.groupBy(*keys).agg(*exprs("count(*) AS weight")).where("label IS NOT NULL"))
 
 
-def _fit(patterns: DataFrame, n_rows: int, penalty: float, tolerance: float) -> PipelineModel:
+def _fit(patterns: DataFrame, indicators: Transformer, n_rows: int, penalty: float, tolerance: float) -> PipelineModel:
     """Minimize the summed log loss plus ``penalty`` times half the squared weights of 0-or-1 traits."""
-    vectorizer = CountVectorizer(inputCol="traits", outputCol="features", binary=True, vocabSize=_MAX_TRAITS + 1)
-    indicators = vectorizer.fit(patterns)
-    if len(indicators.vocabulary) > _MAX_TRAITS:
-        raise ValueError(f"cannot fit a model of more than {_MAX_TRAITS} distinct tags and segments")
     regression = LogisticRegression(
         family="binomial",
         weightCol="weight",
@@ -49,10 +42,7 @@ def _fit(patterns: DataFrame, n_rows: int, penalty: float, tolerance: float) ->
         tol=tolerance,
         maxIter=1000,
     ).fit(indicators.transform(patterns))
-    # The training summary would travel to every scoring task, and with it the session, which Spark 4.1
-    # cannot serialize once any query has used an Observation.
-    regression._java_obj.setSummary(patterns.sparkSession._jvm.scala.Option.empty())
-    return PipelineModel([indicators, regression])
+    return PipelineModel([indicators, without_summary(regression)])
 
 
 def risk_inputs(requester_fact: DataFrame, users: DataFrame, *context: str) -> DataFrame:
@@ -66,24 +56,26 @@ class RiskModel(SavedModel):
     """The probability of a negative rating, from ``frt_seconds``, ``tag_names`` and ``segment``."""
 
     @classmethod
-    def train(cls, history: DataFrame, penalty: float = 4.0) -> Self:
-        """Learn from the rated rows among ``risk_inputs``."""
+    def train(cls, history: DataFrame, penalty: float = 4.0, n_weights: int = 2**15) -> Self:
+        """Learn from the rated rows among ``risk_inputs``. Any number of traits are hashed into ``n_weights``."""
         patterns = _patterns(history, _RISK_TRAITS)
         n_rows = patterns.selectExpr("sum(weight)").first()[0]
-        return cls(_fit(patterns, n_rows, penalty, tolerance=1e-7)) if n_rows else cls.untrained()
+        hashing = HashingTF(inputCol="traits", outputCol="features", binary=True, numFeatures=n_weights)
+        return cls(_fit(patterns, hashing, n_rows, penalty, tolerance=1e-7)) if n_rows else cls.untrained()
 
     def score(self, conversations: DataFrame) -> DataFrame:
-        """Add ``risk``. Unseen tags and segments have no effect; a model that saw no rating gives null."""
+        """Add ``risk``. Tags and segments may be unseen; a model that saw no rating gives null."""
         if not self.is_trained:
             return conversations.selectExpr("*", "CAST(NULL AS DOUBLE) AS risk")
         scored = self.pipeline.transform(conversations.selectExpr("*", f"array_compact({_RISK_TRAITS}) AS traits"))
         return scored.select(*conversations.columns, vector_to_array("probability")[1].alias("risk"))
 
 
-def negative_rating_odds(fact: DataFrame) -> DataFrame:
+def negative_rating_odds(fact: DataFrame, max_features: int = 2**22) -> DataFrame:
     """How each response bucket, tag and priority multiplies the odds of a negative rating, all else equal.
 
-    The ``intercept`` row holds the base odds. All odds are null unless both outcomes occur.
+    The ``intercept`` row holds the base odds. All odds are null unless both outcomes occur. Each feature
+    needs a weight of its own in every task, so more than ``max_features`` are refused rather than cut short.
     """
     patterns = _patterns(fact.where(INBOUND_SUPPORT), _ODDS_TRAITS)
     counts = ("sum(weight) AS n_rows", "sum(weight * label) AS n_negative")
@@ -96,7 +88,10 @@ def negative_rating_odds(fact: DataFrame) -> DataFrame:
     if not n_negative or n_negative == n_rows:
         return features.selectExpr("*", "CAST(NULL AS DOUBLE) AS odds_ratio")
 
-    indicators, regression = _fit(patterns, n_rows, penalty=1.0, tolerance=1e-12).stages
+    if features.count() > max_features:
+        raise ValueError(f"cannot fit the odds of more than {max_features} features")
+    vectorizer = CountVectorizer(inputCol="traits", outputCol="features", binary=True, vocabSize=max_features)
+    indicators, regression = _fit(patterns, vectorizer.fit(patterns), n_rows, penalty=1.0, tolerance=1e-12).stages
     weights = _centre_buckets(
         {"intercept": regression.intercept, **dict(zip(indicators.vocabulary, regression.coefficients.toArray()))}
     )

@@ -1,25 +1,31 @@
-"""Sorting rating remarks: into known themes by learning from labels, or into subjects found without."""
+"""Sorting rating remarks: into known themes by learning from labels, or into subjects found without.
 
+Neither model has a vocabulary in memory, so no word is dropped however many different ones there are.
+"""
+
+from dataclasses import dataclass
+from math import log
 from typing import Self
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer, IndexToString, StopWordsRemover, StringIndexer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import IDF, HashingTF, StopWordsRemover
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from deskpulse.functions.sql import literal
-from deskpulse.learning.saved import SavedModel
+from deskpulse.functions.sql import exprs, literal
+from deskpulse.learning.saved import without_summary
+from deskpulse.operators.lookup import lookup
 from deskpulse.operators.ranking import top_per_group
 from deskpulse.operators.terms import with_terms
 from deskpulse.sources.scratch import materialize
 
 REMARK_LANGUAGES = ("english", "french", "spanish")
-_MIN_BATCH_REMARKS = 2_000
 
 # Words and pairs of neighbouring words. The padding gives even a remark without words one token.
 _TOKENS = "terms || zip_with(array('^') || terms, terms || array('$'), (word, next) -> word || ' ' || next)"
+_SMOOTHING = 0.5
+# Log probabilities are added as whole multiples of this, so that the order of the terms cannot matter.
+_LOG_UNIT = 1e-9
 
 
 def _with_remarks(conversations: DataFrame) -> DataFrame:
@@ -33,69 +39,103 @@ def labelled_remarks(conversations: DataFrame, labels: DataFrame) -> DataFrame:
     return _with_remarks(conversations).join(current, "conversation_id", "left")
 
 
-def _with_tokens(remarks: DataFrame) -> DataFrame:
-    return with_terms(remarks, "csat_remark").selectExpr("* EXCEPT (terms)", f"{_TOKENS} AS tokens")
+def _tokens(remarks: DataFrame, column: str) -> DataFrame:
+    """Each distinct ``token`` of each remark, beside one of its columns."""
+    return with_terms(remarks, "csat_remark").selectExpr(column, f"explode(array_distinct({_TOKENS})) AS token")
+
 
+@dataclass(frozen=True)
+class ThemeModel:
+    """Naive Bayes over a remark's words and word pairs. Training counts them, and classifying joins to the counts.
 
-class ThemeModel(SavedModel):
-    """Naive Bayes over a remark's words and word pairs. Training only counts, so it needs no iteration."""
+    Attributes:
+        themes: Per ``label``, its ``n_remarks`` and ``n_tokens``.
+        counts: Per ``token``, a map from label to the number of ``remarks`` that have it.
+    """
+
+    themes: DataFrame
+    counts: DataFrame
 
     @classmethod
     def train(cls, examples: DataFrame) -> Self:
         """Learn from rows with a ``csat_remark`` and a non-null ``label``."""
-        examples = materialize(_with_tokens(examples).select("tokens", "label"))
-        if examples.isEmpty():
-            return cls.untrained()
-        numbering = StringIndexer(inputCol="label", outputCol="theme_no", stringOrderType="alphabetAsc").fit(examples)
-        stages = [
-            CountVectorizer(inputCol="tokens", outputCol="features", binary=True),
-            NaiveBayes(labelCol="theme_no", smoothing=0.5),
-            IndexToString(inputCol="prediction", outputCol="theme", labels=numbering.labels),
-        ]
-        return cls(Pipeline(stages=stages).fit(numbering.transform(examples)))
+        pairs = materialize(_tokens(examples, "label").groupBy("token", "label").count())
+        sizes = examples.groupBy("label").agg(*exprs("count(*) AS n_remarks"))
+        themes = sizes.join(pairs.groupBy("label").agg(*exprs("sum(count) AS n_tokens")), "label")
+        by_label = "map_from_entries(collect_list(struct(label, count))) AS remarks"
+        return cls(materialize(themes), materialize(pairs.groupBy("token").agg(*exprs(by_label))))
+
+    @classmethod
+    def load(cls, path: str) -> Self:
+        """Read a saved model."""
+        reader = SparkSession.active().read
+        return cls(reader.parquet(f"{path}/themes"), reader.parquet(f"{path}/counts"))
+
+    def save(self, path: str) -> None:
+        """Write the model to a path that does not exist yet."""
+        self.counts.write.parquet(f"{path}/counts")
+        self.themes.write.parquet(f"{path}/themes")
 
     def classify(self, remarks: DataFrame) -> DataFrame:
         """Add the likeliest ``theme`` of each ``csat_remark``; null if the model saw no example."""
-        if not self.is_trained:
+        themes, n_known = self.themes.collect(), self.counts.count()
+        if not themes:
             return remarks.selectExpr("*", "CAST(NULL AS STRING) AS theme")
-        return self.pipeline.transform(_with_tokens(remarks)).select(*remarks.columns, "theme")
 
+        def candidate(label: str, n_remarks: int, n_tokens: int) -> str:
+            seen = f"zeroifnull(remarks[{literal(label)}]) + {literal(_SMOOTHING)}"
+            evidence = f"bigint(ln(({seen}) / {literal(n_tokens + _SMOOTHING * n_known)}) / {literal(_LOG_UNIT)})"
+            score = f"{round(log(n_remarks) / _LOG_UNIT)} + sum(IF(remarks IS NULL, 0, {evidence}))"
+            return f"struct({score} AS score, {literal(label)} AS label)"
+
+        keyed = remarks.selectExpr("*", "unhex(md5(coalesce(csat_remark, ''))) AS _remark")
+        texts = keyed.select("_remark", "csat_remark").dropDuplicates(["_remark"])
+        weighed = lookup(_tokens(texts, "_remark"), self.counts, "token", ["_remark"])
+        best = f"array_max(array({', '.join(candidate(*theme) for theme in themes)})).label AS theme"
+        verdicts = materialize(weighed.groupBy("_remark").agg(*exprs(best)))
+        return lookup(keyed, verdicts, "_remark", remarks.columns).select(*remarks.columns, "theme")
+
+
+def discover_subjects(
+    conversations: DataFrame, n_subjects: int = 12, n_words: int = 8, n_features: int = 2**16, seed: int = 0
+) -> DataFrame:
+    """Find recurring subjects by clustering all remarks on the directions of their TF-IDF vectors.
 
-def discover_subjects(conversations: DataFrame, n_subjects: int = 12, n_words: int = 8, seed: int = 0) -> DataFrame:
-    """Find recurring subjects in the remarks by latent Dirichlet allocation.
+    Words are hashed into ``n_features``, and the typical ones are recovered afterwards by counting. A word
+    counts once per remark, so that one endless remark cannot claim a subject of its own.
 
-    Returns one row per non-empty remark: its main ``subject``, the ``subject_share`` of the remark
-    that belongs to it, and the subject's ``typical_words``. All three are null for a remark that has
-    no telling word in common with any other.
+    Returns one row per non-empty remark: its main ``subject`` and that subject's ``typical_words``. Both
+    are null for a remark that has no telling word in common with any other.
     """
     stop_words = [word for language in REMARK_LANGUAGES for word in StopWordsRemover.loadDefaultStopWords(language)]
     remover = StopWordsRemover(inputCol="terms", outputCol="words", stopWords=stop_words, caseSensitive=True)
     remarks = remover.transform(with_terms(_with_remarks(conversations), "csat_remark"))
-    remarks = materialize(remarks.select("conversation_id", "words"))
-
-    # A word counts once per remark, so that one endless remark cannot claim a subject of its own.
-    vectorizer = CountVectorizer(inputCol="words", outputCol="features", binary=True, minDF=2).fit(remarks)
-    vocabulary = vectorizer.vocabulary
-    if not vocabulary:
-        return remarks.selectExpr(
-            "conversation_id",
-            "CAST(NULL AS INT) AS subject",
-            "CAST(NULL AS DOUBLE) AS subject_share",
-            "CAST(NULL AS ARRAY<STRING>) AS typical_words",
-        )
-    vectors = vectorizer.transform(remarks)
-    # Online LDA learns in mini-batches; twenty of a tenth each make two passes over a large corpus.
-    batch_share = min(max(_MIN_BATCH_REMARKS / remarks.count(), 0.1), 1.0)
-    model = LDA(k=n_subjects, maxIter=20, subsamplingRate=batch_share, learningOffset=1.0, seed=seed).fit(vectors)
-    word_lists = ", ".join(
-        f"array({', '.join(literal(vocabulary[index]) for index in subject.termIndices)})"
-        for subject in sorted(model.describeTopics(n_words).collect())
-    )
-    candidates = "transform(shares, (share, no) -> IF(share > 0, struct(share AS subject_share, no AS subject), NULL))"
-    return (
-        model.transform(vectors)
-        .select("conversation_id", vector_to_array("topicDistribution").alias("shares"))
-        .selectExpr("conversation_id", f"array_max({candidates}) AS main")
-        .selectExpr("conversation_id", "main.subject", "main.subject_share")
-        .selectExpr("*", f"get(array({word_lists}), subject) AS typical_words")
-    )
+    remarks = materialize(remarks.selectExpr("conversation_id", "array_distinct(words) AS words"))
+
+    mentions = remarks.selectExpr("conversation_id", "explode(words) AS word")
+    recurring = materialize(mentions.groupBy("word").agg(*exprs("count(*) AS in_all")).where("in_all > 1"))
+    shared = lookup(mentions, recurring, "word", ["conversation_id"]).where("in_all IS NOT NULL")
+    telling = materialize(shared.groupBy("conversation_id").agg(*exprs("collect_list(word) AS words")))
+    if telling.isEmpty():
+        return remarks.selectExpr("conversation_id", "int(NULL) AS subject", "NULL::ARRAY<STRING> AS typical_words")
+
+    hashing = HashingTF(inputCol="words", outputCol="present", numFeatures=n_features, binary=True)
+    # One more remark without words keeps the weight of a word that all others have above zero.
+    with_blank = telling.select("words").union(telling.sparkSession.sql("SELECT array()"))
+    idf = IDF(inputCol="present", outputCol="features").fit(hashing.transform(with_blank))
+    vectors = idf.transform(hashing.transform(telling)).sortWithinPartitions("conversation_id")
+    model = without_summary(KMeans(k=n_subjects, distanceMeasure="cosine", solver="row", seed=seed).fit(vectors))
+    placed = materialize(model.transform(vectors).selectExpr("conversation_id", "words", "prediction AS subject"))
+
+    typical = materialize(_typical_words(placed, recurring, n_words))
+    subjects = remarks.select("conversation_id").join(placed.drop("words"), "conversation_id", "left")
+    described = lookup(subjects, typical, "subject", ["conversation_id"])
+    return described.select("conversation_id", "subject", "typical_words")
+
+
+def _typical_words(placed: DataFrame, recurring: DataFrame, n_words: int) -> DataFrame:
+    """Per subject, the words that are both common within it and rare outside."""
+    counts = placed.selectExpr("subject", "explode(words) AS word").groupBy("subject", "word").count()
+    most_typical = ["count / in_all * count DESC", "word"]
+    ranked = top_per_group(counts.join(recurring, "word"), ["subject"], most_typical, n_words)
+    return ranked.groupBy("subject").agg(*exprs("sort_array(collect_list(struct(rank, word))).word AS typical_words"))

@@ -4,6 +4,18 @@ from dataclasses import dataclass
 from typing import Self
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.wrapper import JavaModel
+from pyspark.sql import SparkSession
+
+
+def without_summary[M: JavaModel](model: M) -> M:
+    """Detach a fitted model from its training summary.
+
+    The summary would travel to every scoring task, and with it the session, which Spark 4.1 cannot
+    serialize once any query has used an Observation.
+    """
+    model._java_obj.setSummary(SparkSession.active()._jvm.scala.Option.empty())
+    return model
 
 
 @dataclass(frozen=True)

@@ -1,5 +1,6 @@
 """The statistical models, judged on held-out rows or against a direct solution."""
 
+import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 
@@ -85,10 +86,21 @@ def test_themes_are_accurate_on_later_remarks_and_ignore_case(spark, large, tmp_
 
     # These remarks are made up for the test.
     remarks = spark.createDataFrame([("still a blank page",), ("STILL a Blank PAGE",), ("?",)], "csat_remark string")
-    lower, upper, wordless = cells(ThemeModel.load(tmp_path / "model").classify(remarks), "theme")
+    classified = ThemeModel.load(tmp_path / "model").classify(remarks)
+    wordless, upper, lower = cells(classified.orderBy("csat_remark"), "theme")
     assert lower == upper == "bug" and wordless is not None
 
 
+def test_a_token_rarer_than_all_others_still_decides_a_theme(spark):
+    # Made up for the test: 300,000 tokens that each theme has twice, and one that only one theme has, once.
+    filler = "array_join(transform(sequence(1, 1000), n -> concat('w', id div 4, 'x', n)), ' ')"
+    common = spark.range(600).selectExpr(f"{filler} AS csat_remark", "IF(id % 2 = 0, 'bug', 'other') AS label")
+    model = ThemeModel.train(common.union(spark.sql("VALUES ('crash', 'bug'), ('thanks', 'other')")))
+    assert model.counts.count() > 300_000
+    remarks = spark.sql("SELECT explode(array('a crash', 'many thanks')) AS csat_remark")
+    assert dict(model.classify(remarks).collect()) == {"a crash": "bug", "many thanks": "other"}
+
+
 def test_the_latest_label_counts(spark, messy):
     sql = """
         SELECT conversation_id,
@@ -108,7 +120,28 @@ def test_subjects_separate_unrelated_remarks(desk_of):
     found = sorted(discover_subjects(desk_of(raw_conversations=rows).conversations, n_subjects=2, n_words=3).collect())
     assert {frozenset(row.typical_words) for row in found[0:40:2]} == {frozenset(["invoice", "total", "wrong"])}
     assert {frozenset(row.typical_words) for row in found[1:40:2]} == {frozenset(["password", "reset", "fails"])}
-    assert tuple(found[40]) == (40, None, None, None)
+    assert tuple(found[40]) == (40, None, None)
+
+
+def test_two_remarks_among_many_thousands_get_their_subject(spark):
+    # These remarks are made up for the test.
+    remark = "IF(id IN (7, 20777), 'rare lost parcel', IF(id % 2 = 0, 'wrong invoice', 'password reset'))"
+    rows = spark.range(25_000).selectExpr("id AS conversation_id", "NULL AS created_at", f"{remark} AS csat_remark")
+    found = discover_subjects(rows, n_subjects=3, n_features=256).groupBy("typical_words").count()
+    expected = [(["lost", "parcel", "rare"], 2), (["invoice", "wrong"], 12_500), (["password", "reset"], 12_498)]
+    assert_same_rows(found.collect(), expected)
+
+
+def test_subjects_line_up_with_hand_labels(spark, large):
+    def purity(subjects: list, themes: list[str]) -> float:
+        counts = Counter(zip(subjects, themes))
+        return sum(max(counts[subject, theme] for theme in set(themes)) for subject in set(subjects)) / len(themes)
+
+    labels = dict(sql_rows(large, "SELECT conversation_id, theme FROM remark_labels WHERE theme IS NOT NULL"))
+    rows = [row for row in queries.remark_topic_discovery(spark, large).collect() if row.conversation_id in labels]
+    subjects, themes = [row.subject for row in rows], [labels[row.conversation_id] for row in rows]
+    assert set(range(12)) <= set(subjects)
+    assert purity(subjects, themes) > purity(random.Random(0).sample(subjects, len(subjects)), themes) + 0.25
 
 
 def test_profiles_are_tighter_than_slicing_by_effort(spark, large):
@@ -155,6 +188,14 @@ def test_a_steady_series_is_forecast_flat_whatever_comes_later(spark):
     assert cells(forecast.volume_forecast(fact, origin), "forecast") == pytest.approx([3.0] * 13)
 
 
+def test_weeks_more_than_half_a_year_ago_enter_the_forecast(spark):
+    origin = date(2022, 2, 28)
+    weeks = [origin - timedelta(weeks=n) for n in range(1, 105) for _ in range(3 if n <= 26 else 30)]
+    columns = "conversation_created_week date, is_handled_by_support boolean, tag_names array<string>"
+    fact = spark.createDataFrame([(week, True, None) for week in weeks], columns)
+    assert 0 < min(cells(forecast.volume_forecast(fact, origin), "forecast")) < 2.7
+
+
 @pytest.mark.parametrize(
     "query",
     [
