@@ -5,17 +5,14 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deskpulse.functions.sql import exprs, literal
-from deskpulse.operators.timelines import Timelines, previous, running_total
+from deskpulse.functions.sql import literal
 from deskpulse.sources import files
+from deskpulse.sources.csv_records import BYTE_ORDER_MARK, MAX_RECORD_BYTES, data_records
 from deskpulse.sources.schemas import TABLES, header_name
 
-WHOLE_FILE_BYTES = 256 * 1024**2
-
 # Quotes are escaped by doubling, so backslashes are ordinary characters.
 _DIALECT = {"escape": '"', "charToEscapeQuoteEscaping": '"', "mode": "FAILFAST"}
-_QUOTES = """(octet_length(value) - octet_length(replace(value, '"')))"""
-_BYTE_ORDER_MARK = "\ufeff"
+_RESERVED = r"'\uFFFF'"
 
 
 def require_exports(spark: SparkSession, paths: Iterable[str]) -> None:
@@ -24,20 +21,21 @@ def require_exports(spark: SparkSession, paths: Iterable[str]) -> None:
         raise FileNotFoundError(f"missing export: {', '.join(missing)}")
 
 
-def read_export(spark: SparkSession, path: str, table: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+def read_export(spark: SparkSession, path: str, table: str, max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
     """Read an export as the raw table ``table``, matching columns by header name.
 
     Empty cells become null and all other text stays as it is. Extra columns are ignored. A missing
-    column, files with different headers, or a cell that does not fit its declared type is an error.
+    column, files with different headers, an unpaired quote, or a cell that does not fit its declared
+    type is an error. Files of all sizes are split and parsed in the same way.
 
     Args:
         spark: The session.
         path: A CSV file, a folder of them or a glob.
         table: The raw table that the export holds.
-        whole_file_bytes: Files up to this size are read by one task each; larger ones are split.
+        max_record_bytes: A record of several lines that outgrows this is taken for an unclosed quote.
     """
     require_exports(spark, [path])
-    cells = _read_cells(spark, str(path), whole_file_bytes)
+    cells = _read_cells(spark, str(path), max_record_bytes)
     found = {name.upper(): name for name in cells.columns}
 
     def typed(column: str, data_type: str) -> str:
@@ -56,46 +54,21 @@ def read_export(spark: SparkSession, path: str, table: str, whole_file_bytes: in
     return cells.selectExpr(*(f"{typed(column, kind)} AS {column}" for column, kind in TABLES[table].items()))
 
 
-def _read_cells(spark: SparkSession, path: str, whole_file_bytes: int) -> DataFrame:
-    """Every cell as text under its header.
-
-    Spark can either allow line breaks in cells or split a file, but not both. Big files are therefore
-    searched for a line that ends inside quotes, and only if there is one are records rejoined by hand.
-    """
+def _read_cells(spark: SparkSession, path: str, max_record_bytes: int) -> DataFrame:
+    """Every cell as text under its header."""
     lines = spark.read.text(path, lineSep="\n")
     first_line = lines.first()
     if first_line is None:
         raise ValueError(f"export {path} is empty")
-    header = first_line.value.removeprefix(_BYTE_ORDER_MARK).removesuffix("\r")
+    header = first_line.value.removeprefix(BYTE_ORDER_MARK).removesuffix("\r")
     schema = ", ".join(f"`{name.replace('`', '``')}` STRING" for name in next(csv.reader([header])))
+    options = ", ".join(literal(text) for option in _DIALECT.items() for text in option)
 
-    all_small = spark.read.format("binaryFile").load(path).where(f"length > {whole_file_bytes:d}").isEmpty()
-    if all_small or lines.where(f"{_QUOTES} % 2 = 1").isEmpty():
-        # Left to detect the line ending, Spark would also rewrite the line breaks inside cells.
-        line_end = "\r\n" if first_line.value.endswith("\r") else "\n"
-        reader = spark.read.options(**_DIALECT, header=True, enforceSchema=False, lineSep=line_end)
-        return reader.csv(path, schema, multiLine=all_small)
+    def parsed(record: str) -> str:
+        return f"from_csv({record}, {literal(schema)}, map({options}))"
 
-    options = ", ".join(literal(text) for option in _DIALECT.items() for text in option)
-    parsed = _data_records(lines, header).selectExpr(f"from_csv(record, {literal(schema)}, map({options})) AS cells")
-    return parsed.select("cells.*")
-
-
-def _data_records(lines: DataFrame, header: str) -> DataFrame:
-    """Join lines into records. One ends where the number of quotes so far in its file is even."""
-    placed = lines.selectExpr(
-        "_metadata.file_path AS file",
-        "_metadata.file_block_start AS block",
-        "monotonically_increasing_id() AS line_no",
-        "value",
-    )
-    scanned = (
-        Timelines.of(placed, "file", ["block", "line_no"])
-        .scan(quotes=running_total(_QUOTES))
-        .scan(starts_after=previous("IF(quotes % 2 = 0, struct(block, line_no), NULL)"))
-    )
-    joined = r"array_join(sort_array(collect_list(struct(block, line_no, value))).value, '\n')"
-    records = scanned.rows.groupBy("file", "starts_after").agg(*exprs(rf"trim(TRAILING '\r' FROM {joined}) AS record"))
-    has_header = f"trim(LEADING {literal(_BYTE_ORDER_MARK)} FROM record) = {literal(header)}"
-    skip_header = f"IF({has_header}, false, raise_error('another header in ' || file))"
-    return records.where(f"IF(starts_after IS NULL, {skip_header}, record <> '')")
+    # Spark's parser takes this one character for a line end, so the record's own digest stands in for it.
+    masked = parsed(f"replace(record, {_RESERVED}, md5(record))")
+    restored = f"from_json(replace(to_json({masked}), md5(record), {_RESERVED}), {literal(schema)})"
+    cells = f"IF(contains(record, {_RESERVED}), {restored}, {parsed('record')})"
+    return data_records(lines, header, max_record_bytes).selectExpr(f"{cells} AS cells").select("cells.*")

@@ -10,7 +10,7 @@ import pytest
 
 from deskpulse.helpdesk import Helpdesk
 from deskpulse.plans.ingest import Inbox, column_profile
-from deskpulse.sources.csv_exports import WHOLE_FILE_BYTES, read_export
+from deskpulse.sources.csv_exports import read_export
 from deskpulse.sources.dropped_files import read_records
 from deskpulse.sources.schemas import RAW_CONVERSATIONS, TABLES, header_name
 from tests.comparison import assert_same_rows
@@ -27,28 +27,42 @@ def awkward_texts(count: int) -> list[str]:
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-@pytest.mark.parametrize(("whole_file_bytes", "line_breaks"), [(WHOLE_FILE_BYTES, True), (0, True), (0, False)])
-def test_exports_load_without_loss(spark, tmp_path, line_end, whole_file_bytes, line_breaks):
+@pytest.mark.parametrize(("split_bytes", "line_breaks"), [(2**27, True), (50_000, True), (50_000, False)])
+def test_exports_load_without_loss(spark, tmp_path, line_end, split_bytes, line_breaks):
     rows = [
         conversation(n, state=text, tags=text, is_open=n % 2 == 0, _sdc_batched_at=datetime(2022, 3, 13, 2, 30, 0, n))
-        for n, text in enumerate(awkward_texts(9_000))
+        for n, text in enumerate([*awkward_texts(9_000), "many\n" * 40_000, "a\uffffb", '"\uffff'])
         if line_breaks or "\n" not in text
     ]
     rows += [{}, {}, rows[0]]
     path = write_export(tmp_path / "export.csv", RAW_CONVERSATIONS, rows, line_end)
-    with split_size(spark, 50_000):
-        loaded = read_export(spark, path, RAW_CONVERSATIONS, whole_file_bytes)
+    with split_size(spark, split_bytes):
+        loaded = read_export(spark, path, RAW_CONVERSATIONS)
         assert loaded.dtypes == list(COLUMNS.items())
         assert_same_rows(loaded.collect(), [[row.get(column) for column in COLUMNS] for row in rows])
 
 
-@pytest.mark.parametrize("whole_file_bytes", [WHOLE_FILE_BYTES, 0])
 @pytest.mark.parametrize(("old", "new"), [("ASSIGNEE,PRIORITY", "PRIORITY,ASSIGNEE"), ('"a\nb"', '"a\nb",extra')])
-def test_a_shifted_header_or_record_fails_the_load(spark, tmp_path, whole_file_bytes, old, new):
+def test_a_shifted_header_or_record_fails_the_load(spark, tmp_path, old, new):
     write_export(tmp_path / "1.csv", RAW_CONVERSATIONS, [{"state": "a\nb"}])
     (tmp_path / "2.csv").write_text((tmp_path / "1.csv").read_text().replace(old, new))
     with pytest.raises(Exception, match="header|MALFORMED"):
-        read_export(spark, tmp_path, RAW_CONVERSATIONS, whole_file_bytes).collect()
+        read_export(spark, tmp_path, RAW_CONVERSATIONS).collect()
+
+
+@pytest.mark.parametrize("split_bytes", [2**27, 2_000])
+@pytest.mark.parametrize(
+    ("first", "second", "max_record_bytes"),
+    [('27" screen', "", 2**20), ('"never closed', "", 2**20), ('27" screen', '32" one', 2**20), ('"a', 'b"', 3_000)],
+)
+def test_an_unpaired_quote_fails_alike_however_a_file_is_split(
+    spark, tmp_path, split_bytes, first, second, max_record_bytes
+):
+    path = tmp_path / "export.csv"
+    write_export(path, RAW_CONVERSATIONS, [{"id": n, "state": f"<{n}>"} for n in range(600)])
+    path.write_text(path.read_text().replace("<100>", first).replace("<500>", second))
+    with split_size(spark, split_bytes), pytest.raises(Exception, match="stray or never closed in .*export.csv"):
+        read_export(spark, path, RAW_CONVERSATIONS, max_record_bytes).collect()
 
 
 def test_headers_match_in_any_case_and_extra_columns_are_ignored(spark, tmp_path):
