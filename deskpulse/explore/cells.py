@@ -10,7 +10,7 @@ from deskpulse.models.staging import stg_conversations
 
 def _raw_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     answered = Helpdesk(spark, data_dir).raw_conversations.where("conversation_rating IS NOT NULL")
-    return answered.selectExpr("id", f"{payloads.rating('conversation_rating')} AS feedback")
+    return answered.selectExpr("id", "conversation_rating", f"{payloads.rating('conversation_rating')} AS feedback")
 
 
 def strip_zone_suffix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,10 +51,9 @@ def try_cast_int(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def json_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A top-level and a nested field of each delivered rating, from one parse of the cell."""
-    return _raw_ratings(spark, data_dir).selectExpr(
-        "id", "feedback.remark", f"{payloads.json_field('feedback.teammate', 'id')} AS teammate_id"
-    )
+    """A top-level and a nested field of each delivered rating."""
+    teammate = payloads.rated_teammate("conversation_rating", "feedback")
+    return _raw_ratings(spark, data_dir).selectExpr("id", "feedback.remark", f"{teammate} AS teammate_id")
 
 
 def json_array_pluck(spark: SparkSession, data_dir: str) -> DataFrame:

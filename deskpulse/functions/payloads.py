@@ -21,8 +21,14 @@ def _enveloped(text: str, value_type: str) -> str:
 
     On its own ``from_json`` ignores whatever follows the first value and keeps the fields read
     before a syntax error. Either defect stops the envelope from closing on exactly one item.
+
+    Text with a stray ``]`` could close that envelope itself, so it must also parse without brackets
+    around it. No text escapes both: its first unmatched closer is a syntax error in one of them.
     """
-    envelope = f"""concat('{{"items":[', {text}, '],"closed":true}}')"""
+    bare = f"""concat('{{"item":', {text}, ',"closed":true}}')"""
+    parsed_bare = f"from_json({bare}, 'closed BOOLEAN, error STRING', {_STANDARD_JSON})"
+    stays_inside = f"NOT contains({text}, ']') OR {parsed_bare} = named_struct('closed', true, 'error', string(NULL))"
+    envelope = f"""IF({stays_inside}, concat('{{"items":[', {text}, '],"closed":true}}'), NULL)"""
     schema = f"items ARRAY<{value_type}>, closed BOOLEAN, error STRING"
     return f"array(from_json({envelope}, '{schema}', {_STANDARD_JSON}))"
 
@@ -58,19 +64,20 @@ def person(text: str) -> str:
 
 
 def rating(text: str) -> str:
-    """A rating object with every field as text; ``teammate`` is itself JSON."""
-    return json_value(text, "STRUCT<rating: STRING, remark: STRING, created_at: STRING, teammate: STRING>")
+    """A rating object's ``rating``, ``remark`` and ``created_at``, each as text."""
+    return json_value(text, "STRUCT<rating: STRING, remark: STRING, created_at: STRING>")
 
 
-def json_field(text: str, name: str) -> str:
-    """One top-level field, as text, of JSON already known to be well formed."""
-    return f"from_json({text}, '{name} STRING').{name}"
+def rated_teammate(text: str, parsed: str) -> str:
+    """The id in a rating's ``teammate`` object, given what ``rating`` made of the same text."""
+    return f"IF({parsed} IS NULL, NULL, get_json_object({text}, '$.teammate.id'))"
 
 
 def tag_names(text: str) -> str:
     """The name of each element of a JSON array, in order; nameless elements give null."""
     all_objects = f"{json_value(text, 'ARRAY<STRUCT<name: STRING>>')}.name"
-    mixed = f"transform({json_value(text, 'ARRAY<STRING>')}, tag -> {json_field('tag', 'name')})"
+    by_path = f"get_json_object({text}, concat('$[', position, '].name'))"
+    mixed = f"transform({json_value(text, 'ARRAY<STRING>')}, (tag, position) -> {by_path})"
     return f"coalesce({all_objects}, {mixed})"
 
 

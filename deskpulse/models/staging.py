@@ -134,7 +134,7 @@ CONVERSATIONS = Export(
         "csat_rating": payloads.nearest_int("parsed_conversation_rating.rating"),
         "csat_remark": "parsed_conversation_rating.remark",
         "csat_created_at": offset_time("parsed_conversation_rating.created_at"),
-        "csat_rated_teammate_id": payloads.json_field("parsed_conversation_rating.teammate", "id"),
+        "csat_rated_teammate_id": payloads.rated_teammate("conversation_rating", "parsed_conversation_rating"),
         "tag_names": "parsed_tags",
     },
 )

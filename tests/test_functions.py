@@ -1,5 +1,7 @@
 """Expressions on hand-picked values. The corrupted texts are made up for the tests."""
 
+import json
+import random
 from datetime import date, datetime
 
 import pytest
@@ -91,11 +93,44 @@ def test_only_standard_json_is_well_formed(check):
         '{"a": "\t"}',
         '{"a": "\\q"}',
         "[1]]",
+        '{"id":"7"}],"x":[1',
+        '{"id":"7"}],"closed":true} junk',
+        '1],"items":[2',
+        '[1],"closed":true}',
         "None",
     ]
     check(payloads.is_malformed_json("x"), {**dict.fromkeys(well_formed, False), **dict.fromkeys(malformed, True)})
 
 
+def test_damaged_json_is_judged_as_a_strict_parser_would(check):
+    def parsed(text: str):
+        try:
+            return json.loads(text)
+        except ValueError:
+            return ValueError
+
+    dice = random.Random(5)
+    pieces = [*'{}[],:" \\', "1", "null", '"id"', '{"id":"7"}', '],"x":[', '],"closed":true}', ',"closed":true}']
+    texts = set()
+    for _ in range(5_000):
+        text = dice.choice(['{"id": "7", "more": [1, {"a": "]"}]}', '[{"id": "7"}]', '{"id": "7"}', ""])
+        for _ in range(dice.randint(1, 3)):
+            place = dice.choice([len(text), dice.randint(0, len(text))])
+            text = text[:place] + dice.choice(pieces) + text[place + dice.randint(0, 1) :]
+        texts.add(text)
+    values = {text: parsed(text) for text in texts}
+    check(payloads.is_malformed_json("x"), {text: value is ValueError for text, value in values.items()})
+    is_seven = {text: isinstance(value, dict) and value.get("id") == "7" for text, value in values.items()}
+    check(f"({payloads.person('x')}).id <=> '7'", is_seven)
+
+
+def test_a_string_has_no_fields_even_if_it_holds_json(check):
+    teammates = {'{"teammate": {"id": 7}}': "7", json.dumps({"teammate": '{"id": "7"}'}): None}
+    teammates |= dict.fromkeys(['{"teammate": {"id": null}}', '{"teammate": [{"id": 7}]}', '{"teammate": {"id": 7}} x'])
+    check(payloads.rated_teammate("x", payloads.rating("x")), teammates)
+    check(payloads.tag_names("x"), {json.dumps(['{"name": "a"}', {"name": "b"}, {"name": None}]): [None, "b", None]})
+
+
 def test_person_reads_every_spelling_alike(check):
     check(
         f"({payloads.person('x')}).id",
