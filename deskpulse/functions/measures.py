@@ -1,5 +1,37 @@
 """Rates, rounding and aggregates whose obvious Spark spelling gives a different answer."""
 
+from dataclasses import dataclass
+from typing import Self
+
+
+@dataclass(frozen=True)
+class Mergeable:
+    """An aggregate that can also be taken over parts of the rows, stored, and merged later.
+
+    As text it is the plain aggregate over all rows.
+
+    Attributes:
+        partial: The aggregate over some of the rows.
+        merge: The function that combines such partial results.
+        field: What to take from the combined result, if it is a struct.
+    """
+
+    partial: str
+    merge: str
+    field: str = ""
+
+    @classmethod
+    def of(cls, function: str, value: str, among: str = "true", field: str = "") -> Self:
+        """``count``, ``sum``, ``min``, ``max`` or ``bool_or`` of a value over the rows that meet ``among``."""
+        return cls(f"{function}(IF({among}, {value}, NULL))", "sum" if function == "count" else function, field)
+
+    def __str__(self) -> str:
+        return f"{self.partial}{self.field}"
+
+    def merged(self, column: str) -> str:
+        """The aggregate over a column of partial results."""
+        return f"{self.merge}({column}){self.field}"
+
 
 def ratio(numerator: str, denominator: str, digits: int | None = None) -> str:
     """A quotient that is null for a zero divisor, optionally rounded with halves away from zero.
@@ -28,19 +60,19 @@ def mean(value: str, digits: int | None = None) -> str:
     return ratio(f"sum({value})", f"count({value})", digits)
 
 
-def _at_event(pick: str, value: str, among: str) -> str:
+def _at_event(pick: str, value: str, among: str) -> Mergeable:
     usable = f"({among}) AND {value} IS NOT NULL AND created_at IS NOT NULL"
-    return f"{pick}({value}, struct(created_at, part_id)) FILTER (WHERE {usable})"
+    return Mergeable.of(pick, f"struct(created_at, part_id, {value} AS value)", usable, ".value")
 
 
-def at_first_event(value: str, among: str) -> str:
+def at_first_event(value: str, among: str) -> Mergeable:
     """Aggregate over staged events: the earliest non-null value, ties going to the lowest id."""
-    return _at_event("min_by", value, among)
+    return _at_event("min", value, among)
 
 
-def at_last_event(value: str, among: str) -> str:
+def at_last_event(value: str, among: str) -> Mergeable:
     """Aggregate over staged events: the latest non-null value, ties going to the highest id."""
-    return _at_event("max_by", value, among)
+    return _at_event("max", value, among)
 
 
 def correlation(x: str, y: str, digits: int | None = None) -> str:

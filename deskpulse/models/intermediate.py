@@ -7,7 +7,7 @@ conversation costs one row per task, and the conversation fact computes them all
 from pyspark.sql import DataFrame
 
 from deskpulse.functions import times
-from deskpulse.functions.measures import at_first_event, at_last_event
+from deskpulse.functions.measures import Mergeable, at_first_event, at_last_event
 from deskpulse.functions.sql import aliased, bucketed, exprs
 from deskpulse.operators.lookup import flag_members
 
@@ -27,14 +27,14 @@ RESPONSE_BUCKETS = {
 }
 
 FIRST_REPLY = {
-    "first_admin_reply_at": f"min(created_at) FILTER (WHERE {IS_ADMIN_MESSAGE})",
+    "first_admin_reply_at": Mergeable.of("min", "created_at", among=IS_ADMIN_MESSAGE),
     "first_responder_admin_id": at_first_event("author_id", among=IS_ADMIN_MESSAGE),
 }
 
 # Over the output of ``flag_support_assignments``. Staged part ids are unique, so need no DISTINCT.
 ASSIGNMENTS = {
-    "nb_assignments": f"count(part_id) FILTER (WHERE {IS_TARGETED_ASSIGNMENT})",
-    "is_handled_by_support": "bool_or(to_support)",
+    "nb_assignments": Mergeable.of("count", "part_id", among=IS_TARGETED_ASSIGNMENT),
+    "is_handled_by_support": Mergeable.of("bool_or", "to_support"),
     "first_support_assignee_id": at_first_event("assigned_to_id", among="to_support"),
     "last_support_assignee_id": at_last_event("assigned_to_id", among="to_support"),
 }
@@ -77,6 +77,11 @@ def with_response_measures(conversations: DataFrame) -> DataFrame:
 def first_response(conversations: DataFrame, parts: DataFrame) -> DataFrame:
     """For every conversation: when a human first replied, who, and how long that took."""
     replies = parts.where(IS_ADMIN_MESSAGE).groupBy("conversation_id").agg(*exprs(*aliased(FIRST_REPLY)))
+    return first_response_from_summary(conversations, replies)
+
+
+def first_response_from_summary(conversations: DataFrame, replies: DataFrame) -> DataFrame:
+    """``first_response``, given the ``FIRST_REPLY`` measures per conversation."""
     answered = conversations.join(replies, "conversation_id", "left")
     return with_response_measures(answered).selectExpr(*FIRST_RESPONSE_COLUMNS)
 

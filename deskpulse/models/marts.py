@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from deskpulse.functions import times
-from deskpulse.functions.measures import percent, ratio
+from deskpulse.functions.measures import Mergeable, percent, ratio
 from deskpulse.functions.sql import Scalar, aliased, exprs, literal
 from deskpulse.models import intermediate
 from deskpulse.models.intermediate import IS_ADMIN_MESSAGE, IS_CUSTOMER_MESSAGE
@@ -27,15 +27,15 @@ SUPPORT = "is_handled_by_support"
 INBOUND_SUPPORT = "is_handled_by_support AND NOT is_outbound"
 
 # The last close counts, even if the conversation was reopened after it.
-LAST_CLOSE = {"closed_at": "max(created_at) FILTER (WHERE is_close)"}
+LAST_CLOSE = {"closed_at": Mergeable.of("max", "created_at", among="is_close")}
 
-_EVENT_SUMMARY = {
+EVENT_SUMMARY = {
     **intermediate.FIRST_REPLY,
     **intermediate.ASSIGNMENTS,
     **LAST_CLOSE,
-    "nb_admin_messages": f"count_if({IS_ADMIN_MESSAGE})",
-    "nb_customer_messages": f"count_if({IS_CUSTOMER_MESSAGE})",
-    "nb_messages_total": "count_if(is_message)",
+    "nb_admin_messages": Mergeable.of("count", "1", among=IS_ADMIN_MESSAGE),
+    "nb_customer_messages": Mergeable.of("count", "1", among=IS_CUSTOMER_MESSAGE),
+    "nb_messages_total": Mergeable.of("count", "1", among="is_message"),
 }
 
 
@@ -73,7 +73,7 @@ def fct_conversations(
     conversations: DataFrame,
     parts: DataFrame,
     roster: DataFrame,
-    extra: Mapping[str, str] | None = None,
+    extra: Mapping[str, Mergeable | str] | None = None,
 ) -> DataFrame:
     """The main fact: timing, assignment, response, messages, rating and tags of each conversation.
 
@@ -84,8 +84,13 @@ def fct_conversations(
     summary = (
         intermediate.flag_support_assignments(parts, roster)
         .groupBy("conversation_id")
-        .agg(*exprs(*aliased({**_EVENT_SUMMARY, **extra})))
+        .agg(*exprs(*aliased({**EVENT_SUMMARY, **extra})))
     )
+    return fact_from_summary(conversations, summary, *extra)
+
+
+def fact_from_summary(conversations: DataFrame, summary: DataFrame, *extra: str) -> DataFrame:
+    """``fct_conversations``, given the ``EVENT_SUMMARY`` measures per conversation."""
     joined = conversations.join(summary, "conversation_id", "left")
     return intermediate.with_response_measures(joined).selectExpr(
         "conversation_id",

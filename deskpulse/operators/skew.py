@@ -1,6 +1,6 @@
 """Measuring a table before choosing how to shuffle it: its hot keys and its size."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from deskpulse.functions.sql import exprs
 from deskpulse.sources.scratch import materialize
@@ -43,5 +43,9 @@ def store_and_find_hot_keys(rows: DataFrame, key: str, position: str = "0") -> t
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the planner's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
     size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(size)) <= threshold
+    return int(str(size)) <= broadcast_limit(table.sparkSession)
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

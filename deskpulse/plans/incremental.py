@@ -5,18 +5,19 @@ derived table takes the commit number of the table it follows, and so knows whic
 to see. Whenever a run stops, the next one picks up what was left.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from deskpulse.functions.measures import Mergeable
 from deskpulse.functions.sql import exprs
-from deskpulse.models import marts
+from deskpulse.models import intermediate, marts
 from deskpulse.models.staging import CONVERSATIONS, EVENTS, Export
 from deskpulse.operators.spines import days_between
 from deskpulse.plans.concurrency import run_together
-from deskpulse.sources.keyed_table import KeyedTable, Scope
+from deskpulse.sources.keyed_table import IDS_PER_RANGE, KeyedTable, Scope
 from deskpulse.sources.tables import union_all
 
 # A stored row after meeting the best version that arrived. On a tie it stays, so replays change nothing.
@@ -34,9 +35,9 @@ class StagedTable:
     ``first_load`` that held the id and the ``current_load`` that brought that version.
     """
 
-    def __init__(self, spark: SparkSession, root: str, export: Export):
+    def __init__(self, spark: SparkSession, root: str, export: Export, ids_per_range: int = IDS_PER_RANGE):
         self.export = export
-        self.table = KeyedTable(spark, f"{root}/{export.model}", [export.key])
+        self.table = KeyedTable(spark, f"{root}/{export.model}", [export.key], ids_per_range)
 
     def merge(self, raw: DataFrame, load: int, commit: int | None = None) -> int:
         """Upsert one load, looking only at it and at the stored rows of its ids; return the commit."""
@@ -64,64 +65,129 @@ class StagedTable:
         self.table.commit(export.parse(changes, "first_load", "current_load", "version", "_sign"), commit)
         return commit
 
-    def read(self, scope: Scope | None = None, where: str = "true") -> DataFrame:
+    def read(self, scope: Scope | None = None, where: str = "true", whole_ranges: bool = False) -> DataFrame:
         """The staging model as a full build over all merged loads would give it, or part of it."""
-        return self.table.read(scope, where).drop("version", "first_load", "current_load")
+        return self.table.read(scope, where, whole_ranges).drop("version", "first_load", "current_load")
 
     def read_with_loads(self) -> DataFrame:
         """The staging model plus ``first_load`` and ``current_load``."""
         return self.table.read().drop("version")
 
 
+class EventSummaries:
+    """The staged events, and partial aggregates of them per conversation and range of event ids.
+
+    A new or corrected event causes only its own id range to be summarized again. A conversation's measures
+    are then merged from one row per range, so even a runaway conversation's history is never reread.
+
+    Args:
+        spark: The session.
+        root: The folder for both tables.
+        measures: The aggregates over staged events, by name.
+        roster: The team, if the measures need ``to_support``.
+        events: Which events the measures depend on. The others cause no work.
+        ids_per_range: The width of a range, here and for conversation ids.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        measures: Mapping[str, Mergeable],
+        roster: DataFrame | None = None,
+        events: str = "true",
+        ids_per_range: int = IDS_PER_RANGE,
+    ):
+        self.spark = spark
+        self.measures = measures
+        self.roster = roster
+        self.events = f"conversation_id IS NOT NULL AND ({events})"
+        self.ids_per_range = ids_per_range
+        self.parts = StagedTable(spark, root, EVENTS, ids_per_range)
+        self.table = KeyedTable(spark, f"{root}/event_summaries", ["conversation_id", "id_range"], ids_per_range)
+
+    def merge(self, raw_events: DataFrame, commit: int | None = None) -> int:
+        """Take in raw events, bring the summaries up to date, and return the commit."""
+        commit = commit or self.parts.table.last_commit + 1
+        self.parts.merge(raw_events, commit, commit)
+        seen = self.table.last_commit
+        changed = self.changed_events(after=seen)
+        events = self.events_around(changed if seen else None)
+        if self.roster is not None:
+            events = intermediate.flag_support_assignments(events, self.roster)
+        partials = (f"{measure.partial} AS {name}" for name, measure in self.measures.items())
+        # Aggregating before narrowing lets a runaway conversation combine ahead of any shuffle.
+        summaries = events.groupBy(*self.table.keys).agg(*exprs(*partials))
+        touched = Scope(changed, *self.table.keys)
+        self.table.replace(touched, touched.narrow(summaries) if seen else summaries, commit)
+        return commit
+
+    def changed_events(self, after: int) -> DataFrame:
+        """The events that later commits added or retracted. One that moved is there under both conversations."""
+        return self._with_range(self.parts.table.changes(after).where(self.events))
+
+    def events_around(self, rows: DataFrame | None) -> DataFrame:
+        """At least all current events in the ``id_range`` of each ``part_id`` of some rows; all without any."""
+        scope = None if rows is None else Scope(rows, "part_id")
+        return self._with_range(self.parts.read(scope, self.events, whole_ranges=True))
+
+    def read(self, scope: Scope | None = None) -> DataFrame:
+        """The measures of each conversation in ``scope``."""
+        merged = (f"{measure.merged(name)} AS {name}" for name, measure in self.measures.items())
+        return self.table.read(scope).groupBy("conversation_id").agg(*exprs(*merged))
+
+    def _with_range(self, events: DataFrame) -> DataFrame:
+        return events.selectExpr("*", f"{self.parts.table.id_range} AS id_range")
+
+
 class ConversationTable:
     """Any model with one row per conversation, recomputed only for conversations that changed.
 
     Args:
-        spark: The session.
-        root: The folder for the model and the two staging tables behind it.
+        root: The folder for the model and the staged conversations behind it.
         name: The model's name.
-        model: Builds the model from staged conversations and staged events.
-        events: Which staged events the model depends on. The others, such as an endless exchange
-            between two robots, neither cause a recomputation nor are read for one.
+        model: Builds the model from staged conversations and their event measures.
+        summaries: Keeps those measures.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, name: str, model: Callable[..., DataFrame], events: str = "true"
+        self, root: str, name: str, model: Callable[[DataFrame, DataFrame], DataFrame], summaries: EventSummaries
     ):
-        self.spark = spark
+        self.spark = summaries.spark
         self.model = model
-        self.events = events
-        self.conversations = StagedTable(spark, root, CONVERSATIONS)
-        self.parts = StagedTable(spark, root, EVENTS)
-        self.table = KeyedTable(spark, f"{root}/{name}", ["conversation_id"])
-
-    def apply(
-        self, raw_conversations: DataFrame, raw_events: DataFrame, revisit: Sequence[DataFrame] = (), **model_arguments
-    ) -> int:
-        """Take in new, late and corrected raw rows, and return the commit that holds their effect.
-
-        Conversations whose ids are in a ``revisit`` table are recomputed even if they got no new row.
-        """
-        commit = max(self.conversations.table.last_commit, self.parts.table.last_commit) + 1
+        self.summaries = summaries
+        self.conversations = StagedTable(self.spark, root, CONVERSATIONS, summaries.ids_per_range)
+        self.table = KeyedTable(self.spark, f"{root}/{name}", ["conversation_id"], summaries.ids_per_range)
+        self.tables = [self.conversations.table, summaries.parts.table, summaries.table, self.table]
+
+    def apply(self, raw_conversations: DataFrame, raw_events: DataFrame) -> int:
+        """Take in new, late and corrected raw rows, and return the commit that holds their effect."""
+        commit = max(self.conversations.table.last_commit, self.summaries.parts.table.last_commit) + 1
         merges = {
             "conversations": partial(self.conversations.merge, raw_conversations, commit, commit),
-            "parts": partial(self.parts.merge, raw_events, commit, commit),
+            "events": partial(self.summaries.merge, raw_events, commit),
         }
         run_together(self.spark, merges)
 
-        # An event that moved is retracted under its old conversation, so both are refreshed.
         seen = self.table.last_commit
-        causes = [self.conversations.table.changes(seen), self.parts.table.changes(seen).where(self.events), *revisit]
-        touched = Scope(union_all(rows.select("conversation_id") for rows in causes).dropna(), "conversation_id")
+        causes = [self.conversations.table.changes(seen), self.summaries.changed_events(seen)]
+        touched = Scope(union_all(rows.select("conversation_id") for rows in causes), "conversation_id")
         needed = touched if seen else None
-        rows = self.model(self.conversations.read(needed), self.parts.read(needed, self.events), **model_arguments)
-        self.table.replace(touched, rows, commit)
+        self.table.replace(touched, self.model(self.conversations.read(needed), self.summaries.read(needed)), commit)
         return commit
 
+    def compact(self) -> None:
+        """Merge the small files of many increments; to be run now and then, between or beside them."""
+        for table in self.tables:
+            table.compact()
+
 
-def incremental_fact(spark: SparkSession, root: str, roster: DataFrame) -> ConversationTable:
+def incremental_fact(
+    spark: SparkSession, root: str, roster: DataFrame, ids_per_range: int = IDS_PER_RANGE
+) -> ConversationTable:
     """The conversation fact as an incrementally maintained table. A new roster needs a new ``root``."""
-    return ConversationTable(spark, root, "fct_conversations", partial(marts.fct_conversations, roster=roster))
+    summaries = EventSummaries(spark, root, marts.EVENT_SUMMARY, roster, ids_per_range=ids_per_range)
+    return ConversationTable(root, "fct_conversations", marts.fact_from_summary, summaries)
 
 
 def refresh_fact(fact: ConversationTable, raw_conversations: DataFrame, raw_events: DataFrame) -> DataFrame:

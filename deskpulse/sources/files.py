@@ -1,5 +1,7 @@
 """File-system calls that work wherever Spark reads and writes: local disk, HDFS, object stores."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 # Spark leaves this marker last, so a folder that holds it is complete. Clusters can turn that off,
@@ -35,3 +37,23 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if one is there already."""
     file_system, location = locate(spark, path)
     file_system.create(location, False).close()
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless it is there already."""
+    file_system, location = locate(spark, path)
+    file_system.mkdirs(location)
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create or replace a small file."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.create(location, True)) as stream:
+        stream.write(content)
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes())

@@ -1,108 +1,107 @@
 """Atomic upserts on plain Parquet, for clusters without a table format that has ``MERGE``.
 
-Each commit adds a folder with only the rows it adds (``_sign`` 1) and retracts (``_sign`` -1), so the
-cost of writing follows the change, not the table. A folder counts once Spark has marked it complete:
-a stopped commit is invisible and can simply be run again. Readers take the newest row of each key,
-and dependent tables follow the signed changes.
+Each commit adds a folder with only the rows it adds (``_sign`` 1) and retracts (``_sign`` -1). A folder
+counts once Spark has marked it complete: a stopped commit is invisible and can simply be run again.
+Readers take the newest row of each key, and dependent tables follow the signed changes.
+
+Within a commit, rows lie in partition folders by range of their first key, with nulls apart. A change
+reads only the partitions that it touches, so its cost follows its own size and not the table's.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import cached_property
-from typing import NamedTuple
+import json
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
+from itertools import chain
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from deskpulse.functions.sql import exprs, literal
 from deskpulse.operators.ranking import latest_version
-from deskpulse.operators.skew import fits_broadcast
+from deskpulse.operators.skew import broadcast_limit, fits_broadcast
 from deskpulse.sources import files
 
+IDS_PER_RANGE = 2**18
+_DAYS_PER_RANGE = 128
+# Ranges wrap around, so that even ids scattered over all 64 bits make no more folders than this.
+_MAX_PARTITIONS = 4096
+_MAX_PUSHED_RANGES = 32
+_BYTES_PER_VALUE = 32
+
 _CHANGES, _SNAPSHOT = "changes", "snapshot"
 
 
-@dataclass(frozen=True)
 class Scope:
-    """The values of one column that a change touches, taken from rows that are cheap to read."""
-
-    rows: DataFrame
-    column: str
-
-    @cached_property
-    def _values(self) -> DataFrame:
-        values = self.rows.selectExpr(f"{self.column} AS _touched")
-        return F.broadcast(values) if fits_broadcast(values) else values.distinct()
-
-    @cached_property
-    def _in_range(self) -> str:
-        low, high = self.rows.selectExpr(f"min({self.column})", f"max({self.column})").first()
-        return f"{self.column} BETWEEN {literal(low)} AND {literal(high)} OR {self.column} IS NULL"
+    """The values of some columns that a change touches, taken from rows that are cheap to read."""
 
-    def narrow(self, table: DataFrame) -> DataFrame:
-        """The rows of ``table`` in scope. A big table is first cut to their range, so Parquet skips files."""
-        if not fits_broadcast(table):
-            table = table.where(self._in_range)
-        return table.join(self._values, F.expr(f"{self.column} <=> _touched"), "left_semi")
+    def __init__(self, rows: DataFrame, *columns: str):
+        self.columns = columns
+        self._values = rows.selectExpr(*(f"{name} AS _touched_{name}" for name in columns)).distinct()
+        self._spans: dict[str, list[Row]] = {}
 
+    def spans(self, partition: str) -> list[Row]:
+        """Per value of a bounded ``partition`` expression: the first column's ``low`` and ``high``, and ``n``."""
+        if partition not in self._spans:
+            bounds = exprs(f"min({self.columns[0]}) AS low", f"max({self.columns[0]}) AS high", "count(*) AS n")
+            grouped = self._values.toDF(*self.columns).groupBy(*exprs(f"{partition} AS partition"))
+            self._spans[partition] = grouped.agg(*bounds).collect()
+        return self._spans[partition]
 
-class _Folder(NamedTuple):
-    number: int
-    kind: str
-    path: str
+    def narrow(self, table: DataFrame, partition: str = "'all'") -> DataFrame:
+        """The rows of ``table`` in scope. No value may be hot there, as they are shuffled unless few."""
+        n_bytes = _BYTES_PER_VALUE * len(self.columns) * sum(span.n for span in self.spans(partition))
+        values = F.broadcast(self._values) if n_bytes <= broadcast_limit(table.sparkSession) else self._values
+        is_touched = " AND ".join(f"{name} <=> _touched_{name}" for name in self.columns)
+        return table.join(values, F.expr(is_touched), "left_semi")
 
 
 class KeyedTable:
     """A table with one row per key, changed by numbered commits from a single writer.
 
-    Every ``snapshot_every`` commits the current rows are written out, so reading stays cheap. Nothing
-    is deleted; ``obsolete_folders`` tells a retention job what may go.
+    ``ids_per_range`` sizes the partitions if the first key is an id, and must stay the same for the life
+    of the table. Nothing is deleted; ``obsolete_folders`` tells a retention job what may go.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], snapshot_every: int = 64):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], ids_per_range: int = IDS_PER_RANGE):
         self.spark = spark
         self.path = str(path)
         self.keys = list(keys)
-        self.snapshot_every = snapshot_every
+        self._range_bits = (ids_per_range - 1).bit_length()
         self._schema = None
 
     @property
     def last_commit(self) -> int:
         """The number of the newest commit; 0 for a table that has none."""
-        return max((folder.number for folder in self._folders()), default=0)
+        return max(map(_number, self._commits()), default=0)
 
-    def read(self, scope: Scope | None = None, where: str = "true") -> DataFrame:
+    @property
+    def id_range(self) -> str:
+        """SQL for the number of the range that a row's first key, an id, lies in."""
+        return f"shiftright({self.keys[0]}, {self._range_bits})"
+
+    def read(self, scope: Scope | None = None, where: str = "true", whole_ranges: bool = False) -> DataFrame:
         """The current rows, or only those that are in ``scope`` and meet ``where``.
 
         Both apply before older rows are weeded out. That is safe on any column, since a retraction
-        repeats the row that it cancels. While the later commits are small, the bulk of the table is
-        filtered rather than shuffled.
+        repeats the row that it cancels. With ``whole_ranges``, the result holds at least every row in
+        the id ranges that the scope touches.
         """
-
-        def newest(folders: Sequence[_Folder]) -> DataFrame:
-            return latest_version(self._scan(folders, scope).where(where), self.keys, ["_commit", "_sign"])
-
-        oldest, *later = self._live_folders()
-        current = self._scan([oldest], scope).where(where)
-        if later:
-            key = f"struct({', '.join(self.keys)})"
-            changed = self._scan(later).selectExpr(f"{key} AS _changed")
-            if not fits_broadcast(current) and fits_broadcast(changed):
-                untouched = current.join(F.broadcast(changed), F.expr(f"{key} = _changed"), "left_anti")
-                current = untouched.union(newest(later))
-            else:
-                current = newest([oldest, *later])
-        return current.where("_sign > 0").drop("_sign", "_commit")
+        histories = self._histories(self._commits(), scope)
+        where = f"({where}) AND ({self._bounds(scope, whole_ranges)})"
+        return self._current(histories.values(), None if whole_ranges else scope, where)
 
     def additions(self, scope: Scope) -> DataFrame:
         """The current and recently replaced rows in ``scope``, each with the ``_commit`` that added it."""
-        return self._scan(self._live_folders(), scope).where("_sign > 0")
+        folders = chain(*self._histories(self._commits(), scope).values())
+        return self._scan(folders, scope, f"_sign > 0 AND ({self._bounds(scope)})")
 
     def changes(self, after: int) -> DataFrame:
         """The rows added and retracted by all commits later than ``after``, with their ``_sign``."""
-        later = [folder for folder in self._folders() if folder.kind == _CHANGES and folder.number > after]
-        return self._scan(later).drop("_commit")
+        later = [commit for commit in self._commits() if _CHANGES in commit and _number(commit) > after]
+        folders = (files.matching(self.spark, f"{self.path}/{commit}/part=*") for commit in later)
+        return self._scan(chain(*folders)).drop("_commit")
 
     def commit(self, changes: DataFrame, number: int | None = None) -> None:
         """Store signed rows as commit ``number``, which must be higher than all before it.
@@ -113,10 +112,11 @@ class KeyedTable:
         number = last + 1 if number is None else number
         if number <= last:
             raise ValueError(f"{self.path} is already at commit {last}, so it cannot take commit {number}")
+        if not last:
+            self._schema = StructType([*changes.schema]).add("_commit", "long")
+            layout = {"range_bits": self._range_bits, "schema": self._schema.jsonValue()}
+            files.write_bytes(self.spark, f"{self.path}/layout.json", json.dumps(layout).encode())
         self._write(changes, number, _CHANGES)
-        if len(self._live_folders()) > self.snapshot_every:
-            current = self.read().repartitionByRange(*self.keys).sortWithinPartitions(*self.keys)
-            self._write(current.selectExpr("*", "1 AS _sign"), number, _SNAPSHOT)
 
     def replace(self, scope: Scope, rows: DataFrame, number: int | None = None) -> None:
         """Make ``rows`` the table's whole content within ``scope``, writing only what differs."""
@@ -139,34 +139,111 @@ class KeyedTable:
             rows = rows.join(self.read(scope), self.keys, "left_anti").select(*rows.columns)
         self.commit(rows.selectExpr("*", "1 AS _sign"), number)
 
+    def compact(self, max_folders: int = 16) -> None:
+        """Write out the current rows of the partitions that more than ``max_folders`` commits have changed.
+
+        This alters no result, so it may run at any time, also in another process beside the writer.
+        """
+        commits = self._commits()
+        crowded = {name: folders for name, folders in self._histories(commits).items() if len(folders) > max_folders}
+        if crowded:
+            current = self._current(crowded.values()).selectExpr("*", "1 AS _sign")
+            snapshot = self._write(current, max(map(_number, commits)), _SNAPSHOT)
+            # A partition that has no rows left needs a folder too, or its history would still be read.
+            for name in crowded:
+                files.make_folder(self.spark, f"{snapshot}/{name}")
+
     def obsolete_folders(self) -> list[str]:
-        """Folders that the newest snapshot replaces. Dependent tables must have caught up with it."""
-        live = self._live_folders()
-        return [folder.path for folder in self._folders() if folder not in live]
-
-    def _folders(self) -> list[_Folder]:
-        folders = []
-        for name in files.marked_folders(self.spark, self.path, files.SUCCESS):
-            number, kind, _ = name.split("-")
-            folders.append(_Folder(int(number), kind, f"{self.path}/{name}"))
-        return sorted(folders)
-
-    def _live_folders(self) -> list[_Folder]:
-        folders = self._folders()
-        if not folders:
-            raise FileNotFoundError(f"nothing has been committed to {self.path}")
-        snapshots = [index for index, folder in enumerate(folders) if folder.kind == _SNAPSHOT]
-        return folders[max(snapshots, default=0) :]
-
-    def _scan(self, folders: Sequence[_Folder], scope: Scope | None = None) -> DataFrame:
-        if not folders:
-            raise FileNotFoundError(f"{self.path} has no such commit")
-        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        log = reader.parquet(*(folder.path for folder in folders))
-        self._schema = self._schema or log.schema
-        return scope.narrow(log) if scope else log
-
-    def _write(self, rows: DataFrame, number: int, kind: str) -> None:
-        numbered = rows.selectExpr("*", f"{number:d}L AS _commit")
-        numbered.write.options(**files.MARK_SUCCESS).parquet(f"{self.path}/{number:012d}-{kind}-{uuid4().hex}")
-        self._schema = numbered.schema
+        """Partition folders that a snapshot replaces. Dependent tables must have caught up with it."""
+        commits = self._commits()
+        live = set(chain(*self._histories(commits).values()))
+        return [folder for folder in self._partition_folders(commits, "*") if folder not in live]
+
+    def _commits(self) -> list[str]:
+        return files.marked_folders(self.spark, self.path, files.SUCCESS)
+
+    def _partition_folders(self, commits: Iterable[str], pattern: str) -> list[str]:
+        complete = set(commits)
+        found = files.matching(self.spark, f"{self.path}/*/part={pattern}")
+        return [folder for folder in found if folder.split("/")[-2] in complete]
+
+    def _histories(self, commits: Iterable[str], scope: Scope | None = None) -> Mapping[str, list[str]]:
+        """For each partition in scope, its folders from its latest snapshot on, oldest first."""
+        spans = self._spans(scope)
+        pattern = "*" if spans is None else f"{{{','.join(str(span.partition) for span in spans)}}}"
+        histories = defaultdict(list)
+        for folder in self._partition_folders(commits, pattern):
+            commit, partition = folder.split("/")[-2:]
+            if _SNAPSHOT in commit:
+                histories[partition].clear()
+            histories[partition].append(folder)
+        return histories
+
+    def _spans(self, scope: Scope | None) -> list[Row] | None:
+        return scope.spans(self._partition) if scope and scope.columns[0] == self.keys[0] else None
+
+    def _bounds(self, scope: Scope | None, whole_ranges: bool = False) -> str:
+        """A condition that all rows in scope meet, and by which Parquet skips pages within a partition."""
+        spans, key = self._spans(scope), self.keys[0]
+        if spans is None or len(spans) > _MAX_PUSHED_RANGES:
+            return "true"
+        bounds = [(span.low, span.high) for span in spans if span.low is not None]
+        if whole_ranges:
+            within_range = 2**self._range_bits - 1
+            bounds = [(low & ~within_range, high | within_range) for low, high in bounds]
+        return " OR ".join([f"{key} IS NULL", *(f"{key} BETWEEN {literal(a)} AND {literal(b)}" for a, b in bounds)])
+
+    @property
+    def _stored_schema(self) -> StructType:
+        if self._schema is None:
+            if not self.last_commit:
+                raise FileNotFoundError(f"nothing has been committed to {self.path}")
+            layout = json.loads(files.read_bytes(self.spark, f"{self.path}/layout.json"))
+            if layout["range_bits"] != self._range_bits:
+                raise ValueError(f"{self.path} was written with {2 ** layout['range_bits']} ids per range")
+            self._schema = StructType.fromJson(layout["schema"])
+        return self._schema
+
+    @property
+    def _partition(self) -> str:
+        key = self.keys[0]
+        days = f"unix_date(CAST({key} AS DATE)) div {_DAYS_PER_RANGE}"
+        ranges = {"long": self.id_range, "date": days, "timestamp_ntz": days}
+        number = ranges.get(self._stored_schema[key].dataType.typeName(), "0")
+        return f"IF({key} IS NULL, -1, pmod({number}, {_MAX_PARTITIONS}))"
+
+    def _current(self, histories: Iterable[list[str]], scope: Scope | None = None, where: str = "true") -> DataFrame:
+        """The newest row of each key. While the later folders are small, the bulk is filtered, not shuffled."""
+
+        def newest(folders: list[str]) -> DataFrame:
+            return latest_version(self._scan(folders, scope, where), self.keys, ["_commit", "_sign"])
+
+        oldest = [folders[0] for folders in histories]
+        later = [folder for folders in histories for folder in folders[1:]]
+        current = self._scan(oldest, scope, where)
+        if later:
+            key = f"struct({', '.join(self.keys)})"
+            changed = self._scan(later).selectExpr(f"{key} AS _changed")
+            if not fits_broadcast(current) and fits_broadcast(changed):
+                untouched = current.join(F.broadcast(changed), F.expr(f"{key} = _changed"), "left_anti")
+                current = untouched.union(newest(later))
+            else:
+                current = newest([*oldest, *later])
+        return current.where("_sign > 0").drop("_sign", "_commit")
+
+    def _scan(self, folders: Iterable[str], scope: Scope | None = None, where: str = "true") -> DataFrame:
+        log = self.spark.read.schema(self._stored_schema).parquet(*folders).where(where)
+        if scope is None:
+            return log
+        return scope.narrow(log) if self._spans(scope) is None else scope.narrow(log, self._partition)
+
+    def _write(self, rows: DataFrame, number: int, kind: str) -> str:
+        folder = f"{self.path}/{number:012d}-{kind}-{uuid4().hex}"
+        placed = rows.selectExpr("*", f"{number:d}L AS _commit", f"{self._partition} AS part")
+        clustered = placed.hint("rebalance", F.col("part")).sortWithinPartitions("part", self.keys[0])
+        clustered.write.partitionBy("part").options(**files.MARK_SUCCESS).parquet(folder)
+        return folder
+
+
+def _number(commit: str) -> int:
+    return int(commit.partition("-")[0])

@@ -41,6 +41,10 @@ TABLES: dict[str, dict[str, str]] = {
         "team": "string",
         "is_active": "boolean",
     },
+    "agent_seniority": {
+        "admin_id": "string",
+        "is_senior": "boolean",
+    },
     "export_files": {
         "file_id": "bigint",
         "file_name": "string",

@@ -1,19 +1,28 @@
 """Live tables that follow the event feed alone."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from deskpulse.functions.measures import Mergeable
 from deskpulse.functions.sql import exprs
 from deskpulse.functions.times import hour_start, whole_seconds
 from deskpulse.models.intermediate import IS_ADMIN_MESSAGE, IS_CUSTOMER_MESSAGE
 from deskpulse.models.staging import EVENTS
-from deskpulse.operators.lookup import lookup
-from deskpulse.plans.incremental import StagedTable
-from deskpulse.sources.keyed_table import KeyedTable, Scope
+from deskpulse.plans.incremental import EventSummaries, StagedTable
+from deskpulse.sources.keyed_table import IDS_PER_RANGE, KeyedTable, Scope
+from deskpulse.sources.scratch import materialize
 from deskpulse.streaming.feeds import Feeds, LiveJob
 
 SESSION_GAP_SECONDS = 30 * 60
 
 _IS_ANSWER = f"is_close OR ({IS_ADMIN_MESSAGE})"
+_TURNS = {
+    "answered_at": Mergeable.of("max", "created_at", among=_IS_ANSWER),
+    "first_asked_at": Mergeable.of("min", "created_at", among=IS_CUSTOMER_MESSAGE),
+    "last_asked_at": Mergeable.of("max", "created_at", among=IS_CUSTOMER_MESSAGE),
+    "n_asked": Mergeable.of("count", "1", among=IS_CUSTOMER_MESSAGE),
+    "part_id": Mergeable.of("min", "part_id"),
+}
 
 
 class LiveParts(LiveJob):
@@ -22,6 +31,7 @@ class LiveParts(LiveJob):
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self.parts = StagedTable(spark, root, EVENTS)
+        self.tables = [self.parts.table]
 
     def source(self, feeds: Feeds) -> DataFrame:
         return feeds.events()
@@ -33,41 +43,49 @@ class LiveParts(LiveJob):
         return self.parts.read()
 
 
-def waiting_conversations(parts: DataFrame) -> DataFrame:
-    """Conversations with customer messages later than every human reply and every close."""
-    events = parts.where("conversation_id IS NOT NULL AND created_at IS NOT NULL")
-    answers = events.where(_IS_ANSWER).groupBy("conversation_id").agg(*exprs("max(created_at) AS answered_at"))
-    questions = events.where(IS_CUSTOMER_MESSAGE).select("conversation_id", "part_id", "created_at")
-    return (
-        lookup(questions, answers, "conversation_id", ["part_id"])
-        .where("(created_at > answered_at) IS NOT FALSE")
-        .groupBy("conversation_id")
-        .agg(*exprs("min(created_at) AS waiting_since", "max(created_at) AS last_message_at", "count(*) AS nb_pending"))
-    )
-
-
 class WaitingQueue(LiveJob):
-    """The conversations in which the customer is still waiting for a human.
+    """The conversations with customer messages later than every human reply and every close.
 
-    A correction can take back a reply, so the entries of touched conversations are worked out afresh
-    from their stored events; all other entries stay as they are.
+    A correction can take back a reply, so the entries of touched conversations are worked out afresh from
+    their summaries. Events are read again only for an id range that has messages on both sides of the
+    last answer.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, ids_per_range: int = IDS_PER_RANGE):
         super().__init__(spark, root)
-        self.parts = StagedTable(spark, root, EVENTS)
-        self.queue = KeyedTable(spark, f"{root}/waiting_queue", ["conversation_id"])
+        matters = f"created_at IS NOT NULL AND (({IS_CUSTOMER_MESSAGE}) OR {_IS_ANSWER})"
+        self.turns = EventSummaries(spark, root, _TURNS, events=matters, ids_per_range=ids_per_range)
+        self.queue = KeyedTable(spark, f"{root}/waiting_queue", ["conversation_id"], ids_per_range)
+        self.tables = [self.turns.parts.table, self.turns.table, self.queue]
 
     def source(self, feeds: Feeds) -> DataFrame:
         return feeds.events()
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        commit = self.parts.merge(batch, load=batch_id)
-        seen = self.queue.last_commit
-        matters = f"({IS_CUSTOMER_MESSAGE}) OR {_IS_ANSWER}"
-        touched = Scope(self.parts.table.changes(after=seen).where(matters), "conversation_id")
-        events = self.parts.read(touched if seen else None, matters)
-        self.queue.replace(touched, waiting_conversations(events), commit)
+        commit = self.turns.merge(batch)
+        touched = Scope(self.turns.changed_events(after=self.queue.last_commit), "conversation_id")
+        ranges = self.turns.table.read(touched).selectExpr(
+            "* EXCEPT (answered_at)", "max(answered_at) OVER (PARTITION BY conversation_id) AS answered_at"
+        )
+        unanswered = materialize(ranges.where("n_asked > 0 AND (last_asked_at > answered_at) IS NOT FALSE"))
+        wholly = unanswered.where("(first_asked_at > answered_at) IS NOT FALSE")
+        partly = self._asked_after_answer(unanswered.where("first_asked_at <= answered_at"))
+        pending = partly.unionByName(wholly.select(partly.columns))
+        entries = exprs(
+            "min(first_asked_at) AS waiting_since",
+            "max(last_asked_at) AS last_message_at",
+            "sum(n_asked) AS nb_pending",
+        )
+        self.queue.replace(touched, pending.groupBy("conversation_id").agg(*entries), commit)
+
+    def _asked_after_answer(self, ranges: DataFrame) -> DataFrame:
+        """One row per pending message in these ranges. A range's width bounds the rows of any join key."""
+        questions = self.turns.events_around(ranges).where(IS_CUSTOMER_MESSAGE)
+        answers = ranges.selectExpr("conversation_id AS answered_in", "id_range AS answered_range", "answered_at")
+        is_pending = "conversation_id = answered_in AND id_range <=> answered_range AND created_at > answered_at"
+        return questions.join(answers, F.expr(is_pending), "left_semi").selectExpr(
+            "conversation_id", "created_at AS first_asked_at", "created_at AS last_asked_at", "1L AS n_asked"
+        )
 
     def result(self) -> DataFrame:
         return self.queue.read()
@@ -79,6 +97,7 @@ class HourlyVolume(LiveJob):
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self.counts = KeyedTable(spark, f"{root}/hourly_volume", ["window_start", "part_group"])
+        self.tables = [self.counts]
 
     def source(self, feeds: Feeds) -> DataFrame:
         return (
@@ -127,6 +146,7 @@ class AgentSessions(LiveJob):
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self.sessions = KeyedTable(spark, f"{root}/agent_sessions", ["admin_id", "session_start"])
+        self.tables = [self.sessions]
 
     def source(self, feeds: Feeds) -> DataFrame:
         messages = EVENTS.parse(feeds.events()).where(IS_ADMIN_MESSAGE)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from deskpulse.sources import scratch
+from deskpulse.sources.keyed_table import KeyedTable
 from deskpulse.sources.schemas import RAW_CONVERSATIONS, RAW_EVENTS, TABLES, ddl
 from deskpulse.sources.tables import union_all
 
@@ -56,6 +57,7 @@ class LiveJob(ABC):
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root)
+        self.tables: list[KeyedTable] = []
 
     @abstractmethod
     def source(self, feeds: Feeds) -> DataFrame:
@@ -78,8 +80,14 @@ class LiveJob(ABC):
     def catch_up(self, feeds: Feeds) -> DataFrame:
         """Process everything that has arrived so far, stop, and return the result."""
         self.start(feeds, availableNow=True).awaitTermination()
+        self.compact()
         return self.result()
 
+    def compact(self) -> None:
+        """Merge the small files of many batches. For an endless stream, schedule this beside it."""
+        for table in self.tables:
+            table.compact()
+
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         # A batch is read several times. Stored once, it is column-pruned and runs no stateful step twice.
         with scratch.short_lived(self.spark):

@@ -25,6 +25,7 @@ class SlidingSatisfaction(LiveJob):
         self.roster = roster
         self.conversations = StagedTable(spark, root, CONVERSATIONS)
         self.windows = KeyedTable(spark, f"{root}/csat_windows", ["window_start", "admin_id"])
+        self.tables = [self.conversations.table, self.windows]
 
     def source(self, feeds: Feeds) -> DataFrame:
         return feeds.conversations()

@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from deskpulse.functions.measures import percent
 from deskpulse.functions.sql import literal
 from deskpulse.functions.times import week_start
-from deskpulse.models.intermediate import IS_ADMIN_MESSAGE, first_response
-from deskpulse.models.marts import INBOUND_SUPPORT, fct_conversations
-from deskpulse.plans.incremental import ConversationTable
+from deskpulse.models.intermediate import FIRST_REPLY, IS_ADMIN_MESSAGE, first_response_from_summary
+from deskpulse.models.marts import EVENT_SUMMARY, INBOUND_SUPPORT, fact_from_summary
+from deskpulse.plans.incremental import ConversationTable, EventSummaries
 from deskpulse.sources.keyed_table import KeyedTable
 from deskpulse.streaming.feeds import Feeds, LiveJob, split_feeds
 
@@ -17,7 +17,9 @@ class LiveFirstResponse(LiveJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.responses = ConversationTable(spark, root, "first_response", first_response, events=IS_ADMIN_MESSAGE)
+        replies = EventSummaries(spark, root, FIRST_REPLY, events=IS_ADMIN_MESSAGE)
+        self.responses = ConversationTable(root, "first_response", first_response_from_summary, replies)
+        self.tables = self.responses.tables
 
     def source(self, feeds: Feeds) -> DataFrame:
         return feeds.both()
@@ -38,17 +40,17 @@ class ResponseTargetAlerts(LiveJob):
 
     def __init__(self, spark: SparkSession, root: str, roster: DataFrame, target_percent: float = 70):
         super().__init__(spark, root)
-        self.roster = roster
         self.target_percent = target_percent
-        self.counted = ConversationTable(
-            spark, root, "counted_conversations", self._counted, events=f"is_assignment OR ({IS_ADMIN_MESSAGE})"
-        )
+        handling = EventSummaries(spark, root, EVENT_SUMMARY, roster, events=f"is_assignment OR ({IS_ADMIN_MESSAGE})")
+        self.counted = ConversationTable(root, "counted_conversations", self._counted, handling)
         self.days = KeyedTable(spark, f"{root}/daily_totals", ["date_day"])
         self.outbox = KeyedTable(spark, f"{root}/outbox", ["date_day"])
+        self.tables = [*self.counted.tables, self.days, self.outbox]
 
-    def _counted(self, conversations: DataFrame, parts: DataFrame) -> DataFrame:
+    @staticmethod
+    def _counted(conversations: DataFrame, summary: DataFrame) -> DataFrame:
         return (
-            fct_conversations(conversations, parts, self.roster)
+            fact_from_summary(conversations, summary)
             .where(f"{INBOUND_SUPPORT} AND conversation_created_at IS NOT NULL")
             .selectExpr("conversation_id", "conversation_created_date AS date_day", "is_replied_under_5min")
         )

@@ -2,30 +2,39 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskpulse.functions.measures import Mergeable
 from deskpulse.functions.sql import exprs, literal
-from deskpulse.functions.times import seconds_between
-from deskpulse.learning.ratings import RiskModel, risk_inputs
+from deskpulse.functions.times import export_time, seconds_between
+from deskpulse.learning.ratings import RiskModel
+from deskpulse.models import intermediate
 from deskpulse.models.intermediate import IS_CUSTOMER_MESSAGE, RESPONSE_BUCKETS
-from deskpulse.models.marts import IS_POSITIVE, fct_conversations
-from deskpulse.models.requesters import REQUESTER
-from deskpulse.operators.ranking import top_per_group
-from deskpulse.plans.incremental import ConversationTable
+from deskpulse.models.marts import INBOUND_SUPPORT, IS_POSITIVE, LAST_CLOSE
+from deskpulse.models.requesters import REQUESTER, with_accounts
+from deskpulse.plans.incremental import ConversationTable, EventSummaries
 from deskpulse.sources.keyed_table import KeyedTable, Scope
 from deskpulse.sources.scratch import materialize
+from deskpulse.sources.tables import literal_table
 from deskpulse.streaming.feeds import Feeds, LiveJob, split_feeds
 
 _PROGRESS = {
     **REQUESTER,
-    "last_event_at": "max(created_at)",
-    "last_asked_at": f"max(created_at) FILTER (WHERE {IS_CUSTOMER_MESSAGE})",
+    **LAST_CLOSE,
+    **intermediate.FIRST_REPLY,
+    **intermediate.ASSIGNMENTS,
+    "last_asked_at": Mergeable.of("max", "created_at", among=IS_CUSTOMER_MESSAGE),
 }
-_IS_RUNNING = "((closed_at IS NULL OR last_asked_at > closed_at) IS TRUE)"
-_WAIT_STEPS = ", ".join(map(literal, [0, *RESPONSE_BUCKETS.values()]))
+# Either feed may be the first to tell of a close. Only a later message from the customer undoes one.
+_IS_RUNNING = """(closed_at IS NULL OR last_asked_at > closed_at)
+    AND (state IS DISTINCT FROM 'closed' OR last_asked_at > updated_at)"""
+_LAST_WAIT_STEP = f"INTERVAL {max(RESPONSE_BUCKETS.values())} SECONDS"
+_ARRIVAL_TIME = f"""coalesce(
+    conversation._sdc_batched_at, event._sdc_batched_at,
+    {export_time("coalesce(conversation.updated_at, event.updated_at)")})"""
 
 
 @dataclass(frozen=True)
@@ -34,17 +43,21 @@ class AlertPolicy:
 
     Attributes:
         seniors: Admin ids among whom alerts are shared out.
-        since: Conversations created before this day are not scored.
         min_risk: The risk from which a conversation is reported.
     """
 
     seniors: Sequence[str]
-    since: date = date.min
     min_risk: float = 0.25
 
 
+def senior_agents(roster: DataFrame, seniority: DataFrame) -> list[str]:
+    """The active roster members whom the staff list calls senior."""
+    seniors = roster.where("is_active").join(seniority.where("is_senior"), "admin_id", "left_semi")
+    return sorted(agent.admin_id for agent in seniors.collect())
+
+
 def most_praised_agents(conversations: DataFrame, roster: DataFrame, k: int = 5) -> list[str]:
-    """The ``k`` active agents with the most positive ratings, for rosters that record no seniority."""
+    """The ``k`` active agents with the most positive ratings, to stand in where nobody is listed as senior."""
     praise = conversations.groupBy(*exprs("csat_rated_teammate_id AS admin_id")).agg(
         *exprs(f"count_if({IS_POSITIVE}) AS praised")
     )
@@ -53,12 +66,12 @@ def most_praised_agents(conversations: DataFrame, roster: DataFrame, k: int = 5)
 
 
 class RiskAlerts(LiveJob):
-    """Rescores support conversations as their rows arrive, and reports each risky one once.
+    """Watches every running inbound support conversation, however old, and reports each risky one once.
 
-    Risk rises in steps while a customer waits for a first reply, so unanswered conversations are
-    rescored in every batch against the loader's clock. An alert is dated to the step at which the risk
-    first reached the limit, and goes to the ``outbox`` table for a senior who is not the assignee.
-    If the job lags so far that the conversation has closed by then, ``was_in_time`` is false.
+    A conversation is scored when it changes. Risk also rises in steps while a customer waits for a first
+    reply, so those with a step still ahead are rescored in every batch. An alert goes to the ``outbox``
+    table for a senior who is not the assignee. It is dated by the job's clock, the latest load time seen
+    so far, and is never raised for a conversation that is known to be closed.
     """
 
     def __init__(
@@ -66,61 +79,60 @@ class RiskAlerts(LiveJob):
     ):
         super().__init__(spark, root)
         self.model = model
-        self.roster = roster
         self.users = users
         self.policy = policy
-        self.scores = ConversationTable(spark, root, "risk_scores", self._scored)
+        progress = EventSummaries(spark, root, _PROGRESS, roster)
+        self.watchlist = ConversationTable(root, "watchlist", self._running, progress)
         self.outbox = KeyedTable(spark, f"{root}/outbox", ["conversation_id"])
-
-    def _scored(self, conversations: DataFrame, parts: DataFrame, now: datetime | None) -> DataFrame:
-        wait_end = f"IF({_IS_RUNNING}, greatest(last_event_at, {literal(now)}), closed_at)"
-        watched = (
-            fct_conversations(conversations, parts, self.roster, extra=_PROGRESS)
-            .where(f"conversation_created_date >= {literal(self.policy.since)}")
-            .selectExpr(
-                "*",
-                f"{_IS_RUNNING} AS is_running",
-                f"{_IS_RUNNING} AND frt_seconds IS NULL AS is_waiting",
-                f"least(frt_seconds, {seconds_between('conversation_created_at', wait_end)}) AS waited",
-            )
-        )
-        status = ("is_running", "is_waiting", "last_support_assignee_id")
-        steps = (
-            risk_inputs(watched, self.users, "conversation_created_at", "waited", *status)
-            .selectExpr("* EXCEPT (frt_seconds)", f"explode(array({_WAIT_STEPS})) AS frt_seconds")
-            .where("frt_seconds <= waited")
-        )
-        step = "struct(conversation_created_at + frt_seconds * INTERVAL 1 SECOND AS alerted_at, risk AS risk_at_alert)"
-        verdicts = exprs(
-            "max_by(risk, frt_seconds) AS risk",
-            f"min({step}) FILTER (WHERE risk >= {literal(self.policy.min_risk)}) AS alert",
-        )
-        return self.model.score(steps).groupBy("conversation_id", *status).agg(*verdicts)
+        self.clock = KeyedTable(spark, f"{root}/clock", ["name"])
+        self.tables = [*self.watchlist.tables, self.outbox, self.clock]
 
     def source(self, feeds: Feeds) -> DataFrame:
         return feeds.both()
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        now = batch.selectExpr("max(coalesce(conversation._sdc_batched_at, event._sdc_batched_at))").first()[0]
-        revisit = [materialize(self.scores.table.read(where="is_waiting"))] if self.scores.table.last_commit else []
-        commit = self.scores.apply(*split_feeds(batch), revisit, now=now)
+        before = self._now()
+        now = batch.selectExpr(f"greatest(max({_ARRIVAL_TIME}), {literal(before)})").first()[0]
+        commit = self.watchlist.apply(*split_feeds(batch))
+
+        watched = self.watchlist.table
+        due = watched.read(Scope(watched.changes(after=self.outbox.last_commit), "conversation_id"))
+        if before:
+            has_step_ahead = f"frt_seconds IS NULL AND created_at >= {literal(before)} - {_LAST_WAIT_STEP}"
+            due = due.union(watched.read(where=has_step_ahead)).distinct()
+        risky = self._scored(due, now).where(f"risk >= {literal(self.policy.min_risk)}")
+        alerts = materialize(self._addressed(risky, now))
+        self.outbox.insert_new(alerts, commit, Scope(alerts, "conversation_id"))
+        tick = literal_table(self.spark, [("loader", now)], {"name": "string", "now": "timestamp_ntz"})
+        self.clock.commit(tick.selectExpr("*", "1 AS _sign"), commit)
 
-        seniors = f"CAST(array({', '.join(map(literal, self.policy.seniors))}) AS ARRAY<STRING>)"
-        risky = self.scores.table.changes(after=self.outbox.last_commit).where("_sign > 0 AND alert IS NOT NULL")
-        alerts = (
-            top_per_group(risky, ["conversation_id"], ["alert", "is_running"], 1)
-            .selectExpr("*", f"array_except({seniors}, array(last_support_assignee_id)) AS others")
-            .selectExpr(
-                "conversation_id",
-                "alert.*",
-                "get(others, pmod(hash(conversation_id), greatest(size(others), 1))) AS senior_admin_id",
-                "is_running AS was_in_time",
-            )
+    def result(self) -> DataFrame:
+        """Every running conversation with its present ``risk``, and every one that was alerted."""
+        running = self._scored(self.watchlist.table.read(), self._now())
+        both = running.selectExpr("conversation_id", "risk", "true AS is_running").join(
+            self.outbox.read().selectExpr("*", "true AS is_alert"), "conversation_id", "full"
         )
-        self.outbox.insert_new(alerts, commit, Scope(risky, "conversation_id"))
+        return both.fillna(False, ["is_running", "is_alert"])
 
-    def result(self) -> DataFrame:
-        """Every watched conversation with its latest ``risk`` and, if one was raised, its alert."""
-        scores = self.scores.table.read().select("conversation_id", "risk", "is_running")
-        with_alerts = scores.join(self.outbox.read(), "conversation_id", "left")
-        return with_alerts.selectExpr("*", "alerted_at IS NOT NULL AS is_alert")
+    def _running(self, conversations: DataFrame, summary: DataFrame) -> DataFrame:
+        measured = intermediate.with_response_measures(conversations.join(summary, "conversation_id"))
+        inputs = ("conversation_id", "created_at", "frt_seconds", "tag_names", "last_support_assignee_id")
+        running = measured.where(f"{INBOUND_SUPPORT} AND {_IS_RUNNING}").select("user_id", *inputs)
+        return with_accounts(running, self.users).select(*inputs, "segment")
+
+    def _now(self) -> datetime | None:
+        return self.clock.read().first().now if self.clock.last_commit else None
+
+    def _scored(self, conversations: DataFrame, now: datetime | None) -> DataFrame:
+        """Add ``risk``, taking the wait so far for the response time of the unanswered."""
+        waited = seconds_between("created_at", f"greatest(created_at, {literal(now)})")
+        return self.model.score(conversations.withColumn("frt_seconds", F.expr(f"coalesce(frt_seconds, {waited}, 0)")))
+
+    def _addressed(self, risky: DataFrame, now: datetime | None) -> DataFrame:
+        seniors = f"CAST(array({', '.join(map(literal, self.policy.seniors))}) AS ARRAY<STRING>)"
+        return risky.selectExpr("*", f"array_except({seniors}, array(last_support_assignee_id)) AS others").selectExpr(
+            "conversation_id",
+            f"CAST({literal(now)} AS TIMESTAMP_NTZ) AS alerted_at",
+            "risk AS risk_at_alert",
+            "get(others, pmod(hash(conversation_id), greatest(size(others), 1))) AS senior_admin_id",
+        )

@@ -1,8 +1,11 @@
 """Tables that are maintained load by load end up equal to a full build."""
 
 from datetime import date
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameReader
 
 from deskpulse.analysis.history import weekly_kpi_restatement
 from deskpulse.definitions import definition
@@ -11,6 +14,7 @@ from deskpulse.models.staging import CONVERSATIONS
 from deskpulse.plans.incremental import AgentDailyTable, StagedTable, incremental_fact, refresh_fact
 from deskpulse.sources.schemas import RAW_CONVERSATIONS, RAW_EVENTS
 from tests.comparison import assert_matches_sql, assert_same_rows, sql_rows
+from tests.limits import broadcast_limit
 from tests.rows import ADA, at, cells, conversation, event
 
 
@@ -49,23 +53,48 @@ def test_a_moved_event_updates_both_conversations_and_nothing_else(spark, tmp_pa
     assert refresh_fact(fact, second.raw_conversations, second.raw_events).isEmpty()
 
 
-def test_the_fact_catches_up_after_a_stop_between_tables(spark, tmp_path, messy, monkeypatch):
+@pytest.mark.parametrize(("stopped_table", "n_bytes"), [(-1, 10_000_000), (-2, -1)])
+def test_the_fact_catches_up_after_a_stop_between_tables(spark, tmp_path, messy, monkeypatch, stopped_table, n_bytes):
     def stop(*_):
         raise InterruptedError
 
     desk = Helpdesk(spark, messy)
     increments = [[raw.where(f"pmod(hash(*), 3) = {n}") for raw in desk.raw_tables.values()] for n in range(3)]
-    fact = incremental_fact(spark, tmp_path, desk.roster)
-    fact.apply(*increments[0])
-    monkeypatch.setattr(fact.table, "commit", stop)
-    with pytest.raises(InterruptedError):
-        fact.apply(*increments[1])
-
-    restarted = incremental_fact(spark, tmp_path, desk.roster)
-    restarted.apply(*increments[2])
+    with broadcast_limit(spark, n_bytes):
+        fact = incremental_fact(spark, tmp_path, desk.roster, ids_per_range=512)
+        fact.apply(*increments[0])
+        monkeypatch.setattr(fact.tables[stopped_table], "commit", stop)
+        with pytest.raises(InterruptedError):
+            fact.apply(*increments[1])
+
+        restarted = incremental_fact(spark, tmp_path, desk.roster, ids_per_range=512)
+        restarted.apply(*increments[2])
     assert_matches_sql(restarted.table.read(), messy, definition("fct_conversations"))
 
 
+def test_a_small_increment_reads_no_more_of_a_tenfold_history(spark, tmp_path, desk_of, monkeypatch):
+    def rows_read(n_events: int) -> int:
+        # Conversation 0 is a runaway with a third of the events.
+        events = [event(n, n // 4 if n % 3 else 0, at(n)) for n in range(n_events)]
+        conversations = [conversation(n) for n in range(n_events // 4)]
+        increment = [event(10, 2, at(-5), _sdc_sequence=2, updated_at=events[10]["updated_at"])]
+        increment += [event(n_events, 0, at(n_events), "Close")]
+        history = desk_of(raw_conversations=conversations, raw_conversation_events=events)
+        fact = incremental_fact(spark, tmp_path / str(n_events), history.roster, ids_per_range=128)
+        fact.apply(*history.raw_tables.values())
+
+        opened, read_parquet = [], DataFrameReader.parquet
+        with monkeypatch.context() as patched:
+            patched.setattr(DataFrameReader, "parquet", lambda *call: opened.extend(call[1:]) or read_parquet(*call))
+            fact.apply(*desk_of(raw_conversation_events=increment).raw_tables.values())
+        whole = desk_of(raw_conversations=conversations, raw_conversation_events=events + increment)
+        assert_matches_sql(fact.table.read(), whole.data_dir, definition("fct_conversations"))
+        folders = (Path(folder.removeprefix("file:")) for folder in opened)
+        return sum(pq.read_metadata(file).num_rows for folder in folders for file in folder.glob("*.parquet"))
+
+    assert rows_read(10_240) < 1.25 * rows_read(1_024)
+
+
 def test_a_backfill_touches_only_its_days(spark, tmp_path, desk_of):
     def backfill(desk, first_day: int, last_day: int) -> None:
         daily.backfill(desk.roster, desk.messages, desk.fact, date(2021, 10, first_day), date(2021, 10, last_day))

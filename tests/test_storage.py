@@ -20,7 +20,7 @@ def pairs(spark):
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return KeyedTable(spark, tmp_path / "table", ["key"], snapshot_every=2)
+    return KeyedTable(spark, tmp_path / "table", ["key"], ids_per_range=16_384)
 
 
 def test_replacing_a_scope_writes_only_the_difference(table, pairs):
@@ -53,10 +53,28 @@ def test_narrowing_by_a_changed_column_revives_no_old_row(table, pairs):
 def test_totals_accumulate_across_snapshots(table, pairs):
     for deltas in ([(1, 1), (1, 1), (2, 1)], [(2, -1)], [(3, 5)], [(1, -1)]):
         table.accumulate(pairs(*deltas), count="n")
+        table.compact(max_folders=2)
     assert_same_rows(table.read().collect(), [(1, 1), (3, 5)])
     assert len(table.obsolete_folders()) == 3
 
 
+def test_only_touched_partitions_are_read_and_only_changed_ones_compacted(spark, table, pairs):
+    def partitions(folders):
+        return sorted(folder.partition("part=")[2].partition("/")[0] for folder in folders)
+
+    table.insert_new(pairs((1, 1), (20_000, 1), (40_000, 1), (None, 1), (2**62 + 1, 1)))
+    table.accumulate(pairs((20_000, 1), (40_000, -1)), count="n")
+    nearby = table.read(Scope(pairs((1, 0), (20_001, 0)), "key"))
+    assert (cells(nearby), partitions(nearby.inputFiles())) == ([(1, 1)], ["0", "1", "1"])
+
+    table.compact(max_folders=1)
+    assert partitions(table.obsolete_folders()) == ["1", "1", "2", "2"]
+    assert partitions(table.read().inputFiles()) == ["-1", "0", "1"]
+    assert_same_rows(table.read().collect(), [(1, 1), (20_000, 2), (None, 1), (2**62 + 1, 1)])
+    with pytest.raises(ValueError, match="16384 ids per range"):
+        KeyedTable(spark, table.path, ["key"]).read()
+
+
 def test_a_stopped_commit_leaves_the_table_as_it_was(table, pairs):
     table.insert_new(pairs((1, 1)))
     with pytest.raises(Exception, match="stopped"):

@@ -16,10 +16,24 @@ from deskpulse.streaming.events import AgentSessions, HourlyVolume, LiveParts, W
 from deskpulse.streaming.feeds import Feeds
 from deskpulse.streaming.ratings import SlidingSatisfaction
 from deskpulse.streaming.responses import LiveFirstResponse, ResponseTargetAlerts
-from deskpulse.streaming.risk import AlertPolicy, RiskAlerts, most_praised_agents
+from deskpulse.streaming.risk import AlertPolicy, RiskAlerts, most_praised_agents, senior_agents
 from tests.comparison import assert_matches_sql, assert_same_rows, sql_rows
+from tests.limits import broadcast_limit
 from tests.messy import messy_tables
-from tests.rows import ADA, IDLER, NAMESAKE, at, cells, conversation, event, rated, tagged, write_parquet
+from tests.rows import (
+    ADA,
+    IDLER,
+    LEAVER,
+    NAMESAKE,
+    at,
+    cells,
+    conversation,
+    event,
+    exported,
+    rated,
+    tagged,
+    write_parquet,
+)
 
 CUSTOMER = ("user", "u1")
 
@@ -74,7 +88,8 @@ def test_staged_events(spark, tmp_path, messy, messy_feeds):
 
 
 def test_first_response(spark, tmp_path, messy, messy_feeds):
-    result = crash_and_resume(lambda: LiveFirstResponse(spark, tmp_path / "job"), messy_feeds)
+    with broadcast_limit(spark, -1):
+        result = crash_and_resume(lambda: LiveFirstResponse(spark, tmp_path / "job"), messy_feeds)
     assert_matches_sql(result, messy, standalone("SELECT * EXCLUDE (frt_minutes) FROM first_response"))
 
 
@@ -105,6 +120,20 @@ def test_queue_entries_come_go_and_return(spark, tmp_path, loader):
     assert queue_after(event(4, 2, at(9), _sdc_sequence=2), event(5, 1, at(1), "Close")) == [(1, at(9), at(9), 1)]
 
 
+def test_the_queue_counts_messages_across_id_ranges(spark, tmp_path, messy, messy_feeds):
+    pending = """
+        SELECT conversation_id, min(created_at), max(created_at), count(*)
+        FROM stg_parts asked
+        WHERE is_message AND is_customer AND conversation_id IS NOT NULL AND created_at IS NOT NULL AND NOT EXISTS (
+            FROM stg_parts later
+            WHERE later.conversation_id = asked.conversation_id AND later.created_at >= asked.created_at
+                AND (later.is_close OR later.is_message AND later.is_admin))
+        GROUP BY conversation_id"""
+    with broadcast_limit(spark, -1):
+        result = crash_and_resume(lambda: WaitingQueue(spark, tmp_path / "job", ids_per_range=512), messy_feeds)
+    assert_same_rows(result.collect(), sql_rows(messy, pending))
+
+
 def test_corrected_ratings_leave_no_trace(spark, tmp_path, messy, messy_feeds):
     ratings = """
         SELECT admin_id, csat_created_at::DATE, csat_rating
@@ -137,31 +166,71 @@ def test_a_day_is_alerted_once_and_revised_afterwards(spark, tmp_path, loader, d
     assert sent == {4: 1, 5: 1, 11: 1}
 
 
-def test_risky_conversations_are_reported_once(spark, tmp_path, loader, desk_of):
-    history = [(30, ["outage"], None, True), (30, ["howto"], None, False), (86_400, ["howto"], None, True)] * 200
-    history += [(9_000, ["howto"], None, False)] * 200
+@pytest.fixture
+def new_risk_job(spark, tmp_path, desk_of):
+    """Makes jobs whose model fears outages, and waits of two hours or more."""
+    history = [(30, ["outage"], None, True), (30, ["howto"], None, False), (7_200, ["howto"], None, True)] * 200
+    history += [(3_000, ["howto"], None, False)] * 200
     columns = "frt_seconds long, tag_names array<string>, segment string, is_csat_negative boolean"
-    model = RiskModel.train(spark.createDataFrame(history, columns))
-    desk = desk_of()
-    job = RiskAlerts(spark, tmp_path / "job", model, desk.roster, desk.users, AlertPolicy([ADA, NAMESAKE]))
+    model, desk = RiskModel.train(spark.createDataFrame(history, columns)), desk_of()
+    return lambda: RiskAlerts(spark, tmp_path / "job", model, desk.roster, desk.users, AlertPolicy([ADA, NAMESAKE]))
+
 
-    topics = {1: "outage", 2: "howto", 3: "outage", 4: "howto"}
-    assignments = [event(n, n, at(1), "Assignment", to=ADA) for n in topics]
+def test_only_running_conversations_are_reported_and_only_once(loader, new_risk_job):
+    outage, howto = {"tags": tagged("outage")}, {"tags": tagged("howto")}
+    assignments = [event(n, n, at(1), "Assignment", to=ADA) for n in range(1, 6)]
     loader.deliver(
-        [conversation(n, tags=tagged(topic)) for n, topic in topics.items()],
-        [*assignments, event(5, 2, at(9)), event(6, 3, at(9), "Close")],
+        [
+            conversation(1, at(days=-400), **outage),
+            conversation(2, **howto),
+            conversation(3, **outage),
+            conversation(4, **howto),
+            conversation(5, **outage, state="closed"),
+        ],
+        [*assignments, event(6, 2, at(9)), event(7, 3, at(9), "Close")],
     )
-    feeds = loader.deliver(events=[event(7, 1, at(90), "Close", _sdc_batched_at=at(days=2))])
-    result = job.catch_up(feeds).orderBy("conversation_id")
-    assert cells(result, "is_running", "alerted_at", "senior_admin_id", "was_in_time") == [
-        (False, at(0), NAMESAKE, True),
-        (True, None, None, None),
-        (False, at(0), NAMESAKE, False),
-        (True, at(days=1), NAMESAKE, True),
+    loader.deliver(events=[event(8, 1, at(90), "Close", _sdc_batched_at=at(hours=3))])
+    feeds = loader.deliver([conversation(2, **outage, _sdc_sequence=2, _sdc_batched_at=at(60))])
+    result = crash_and_resume(new_risk_job, feeds).orderBy("conversation_id")
+    assert cells(result, "conversation_id", "is_running", "alerted_at", "senior_admin_id") == [
+        (1, False, at(9), NAMESAKE),
+        (2, True, at(hours=3), NAMESAKE),
+        (4, True, at(hours=3), NAMESAKE),
     ]
-    assert job.outbox.changes(after=0).count() == 3
-
-
-def test_seniors_are_the_most_praised_active_agents(desk_of):
-    desk = desk_of(raw_conversations=[conversation(1, datetime(2021, 1, 1), conversation_rating=rated(5, IDLER))])
+    assert new_risk_job().outbox.changes(after=0).count() == 3
+
+
+def test_hourly_deliveries_warn_of_bad_ratings_well_before_the_close(loader, new_risk_job):
+    versions, events, bad_closes = [], [], {}
+    for n in range(30):
+        opened, topic = at(minutes=2 * n), "outage" if n % 3 == 0 else "howto"
+        replied = opened + timedelta(minutes=220 if n % 3 == 1 else 3)
+        closed = max(replied, opened + timedelta(minutes=100))
+        stars = 5 if n % 3 == 2 else 1
+        rating = {"state": "closed", "updated_at": exported(closed), "conversation_rating": rated(stars)}
+        first = conversation(n, opened, tags=tagged(topic))
+        versions += [(opened, first), (closed, first | rating)]
+        events += [(opened, event(3 * n, n, opened, "Assignment", to=ADA)), (replied, event(3 * n + 1, n, replied))]
+        events += [(closed, event(3 * n + 2, n, closed, "Close"))]
+        if stars == 1:
+            bad_closes[n] = closed
+    for hour in range(5):
+        start, end = at(hours=hour), at(hours=hour + 1)
+        loaded = {"_sdc_batched_at": end}
+        loader.deliver(*([row | loaded for time, row in rows if start <= time < end] for rows in (versions, events)))
+
+    alerts = dict(cells(new_risk_job().catch_up(loader.feeds), "conversation_id", "alerted_at"))
+    assert alerts.keys() == bad_closes.keys()
+    assert min(bad_closes[n] - alerts[n] for n in alerts) >= timedelta(minutes=40)
+
+
+def test_seniors_are_listed_as_such_or_else_the_most_praised(desk_of):
+    desk = desk_of(
+        raw_conversations=[conversation(1, datetime(2021, 1, 1), conversation_rating=rated(5, IDLER))],
+        agent_seniority=[
+            {"admin_id": admin_id, "is_senior": is_senior}
+            for admin_id, is_senior in {ADA: None, NAMESAKE: True, LEAVER: True, "outsider": True}.items()
+        ],
+    )
+    assert senior_agents(desk.roster, desk.table("agent_seniority")) == [NAMESAKE]
     assert most_praised_agents(desk.conversations, desk.roster, k=2) == [IDLER, ADA]
