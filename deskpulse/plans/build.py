@@ -1,6 +1,6 @@
 """The full batch build: raw tables, nine models, eleven checks, a gate and three reports."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -70,12 +70,13 @@ def build_warehouse(
 
     A missing export stops the job before anything is written, and a garbled current version fails
     it. A failed check does not: the tables stay for inspection, there are no reports, and
-    ``exit_status`` is 1. Every table is replaced, so a rerun also repairs a stopped build.
+    ``exit_status`` is 1. All tables of an earlier run are withdrawn before the first new one is written,
+    so readers never get a mix of two runs, and a rerun also repairs a stopped build.
     """
     settings = settings or Settings()
     exports = open_exports(spark, conversations_csv, events_csv)
     warehouse = Warehouse(spark, output)
-    _withdraw_reports(warehouse)
+    _withdraw_earlier_run(warehouse)
 
     def load_and_stage(export: Export) -> dict[str, DataFrame]:
         raw = warehouse.write(export.table, exports[export.table])
@@ -83,50 +84,67 @@ def build_warehouse(
 
     loaded = run_together(spark, {export.table: partial(load_and_stage, export) for export in EXPORTS})
     tables = {**loaded[CONVERSATIONS.table], **loaded[EVENTS.table]}
-    return check_and_report(warehouse, build_on_staging(warehouse, tables, roster, settings), settings)
+    return finish_build(warehouse, tables, roster, settings)
 
 
-def _withdraw_reports(warehouse: Warehouse) -> None:
-    """Empty the previous build's reports, which must not seem to describe a build that fails."""
+def _withdraw_earlier_run(warehouse: Warehouse) -> None:
+    """Hide all that stems from earlier exports. Reports are also emptied, as other tools read their files."""
     for name in REPORTS:
         if warehouse.has(name, "reports"):
             columns = dict(warehouse.read(name, "reports").dtypes)
             warehouse.write(name, literal_table(warehouse.spark, [], columns), "reports")
+    warehouse.withdraw({*LAYER_OF.values(), "reports", "dashboard", "workbook"})
 
 
-def build_on_staging(
-    warehouse: Warehouse, staged: Mapping[str, DataFrame], roster: Roster, settings: Settings
-) -> dict[str, DataFrame]:
-    """Store the intermediate models and marts of the stored staging tables; return those and these."""
+def build_on_staging[T](
+    warehouse: Warehouse,
+    staged: Mapping[str, DataFrame],
+    roster: Roster,
+    settings: Settings,
+    review: Callable[[Mapping[str, DataFrame]], T],
+) -> tuple[dict[str, DataFrame], T]:
+    """Store the intermediate models and marts of the stored staging tables, and ``review`` them.
+
+    No check or report reads the daily fact, so that is built meanwhile. Returns all tables by name, and
+    what ``review`` made of the others.
+    """
     spark = warehouse.spark
     conversations, parts = staged[CONVERSATIONS.model], staged[EVENTS.model]
     agents = marts.dim_agents(spark, roster)
-    from_events = write_together(
-        warehouse,
-        {
-            "fct_conversations": marts.fct_conversations(conversations, parts, agents),
-            "assignment_history": intermediate.assignment_history(parts, agents),
-            "admin_messages": intermediate.admin_messages(parts),
-            "dim_date": marts.dim_date(spark, settings.calendar_start, settings.calendar_end),
-            "dim_agents": agents,
-        },
-    )
-    fact, messages = from_events["fct_conversations"], from_events["admin_messages"]
-    from_fact = write_together(
-        warehouse,
-        {
-            # The fact already holds these columns, which saves another pass over the events.
-            "first_response": fact.selectExpr(*intermediate.FIRST_RESPONSE_COLUMNS),
-            "fct_agent_daily": marts.fct_agent_daily(agents, messages, fact, settings.first_day, settings.as_of),
-        },
-    )
-    return {**staged, **from_events, **from_fact}
-
-
-def check_and_report(warehouse: Warehouse, tables: Mapping[str, DataFrame], settings: Settings) -> Build:
-    """Run the checks on the stored tables and, only if all pass, store the reports."""
-    failures = dict(run_checks(tables, standard_checks(settings)).collect())
-    return Build(tables, failures, {} if any(failures.values()) else store_reports(warehouse, tables))
+
+    def store(name: str, model: Callable[..., DataFrame], *arguments) -> DataFrame:
+        return warehouse.write(name, model(*arguments))
+
+    recipes = {
+        "fct_conversations": (marts.fct_conversations, conversations, parts, agents),
+        "assignment_history": (intermediate.assignment_history, parts, agents),
+        "admin_messages": (intermediate.admin_messages, parts),
+        "dim_date": (marts.dim_date, spark, settings.calendar_start, settings.calendar_end),
+        "dim_agents": (marts.dim_agents, spark, agents),
+    }
+    tables = {**staged, **run_together(spark, {name: partial(store, name, *how) for name, how in recipes.items()})}
+    fact, messages = tables["fct_conversations"], tables["admin_messages"]
+
+    def store_responses_and_review() -> tuple[DataFrame, T]:
+        # The fact already holds these columns, which saves another pass over the events.
+        responses = warehouse.write("first_response", fact.selectExpr(*intermediate.FIRST_RESPONSE_COLUMNS))
+        return responses, review({**tables, "first_response": responses})
+
+    daily = (marts.fct_agent_daily, agents, messages, fact, settings.first_day, settings.as_of)
+    done = run_together(spark, {"daily": partial(store, "fct_agent_daily", *daily), "rest": store_responses_and_review})
+    responses, outcome = done["rest"]
+    return {**tables, "first_response": responses, "fct_agent_daily": done["daily"]}, outcome
+
+
+def finish_build(warehouse: Warehouse, staged: Mapping[str, DataFrame], roster: Roster, settings: Settings) -> Build:
+    """Build on the stored staging tables, run the checks and, only if all pass, store the reports."""
+
+    def check_and_report(tables: Mapping[str, DataFrame]) -> tuple[dict[str, int], dict[str, DataFrame]]:
+        failures = dict(run_checks(tables, standard_checks(settings)).collect())
+        return failures, {} if any(failures.values()) else store_reports(warehouse, tables)
+
+    tables, outcome = build_on_staging(warehouse, staged, roster, settings, check_and_report)
+    return Build(tables, *outcome)
 
 
 def store_reports(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

@@ -25,7 +25,7 @@ def refresh_dashboard(warehouse: Warehouse) -> dict[str, DataFrame]:
     """Replace the six tables of the ``dashboard`` layer, and return them as stored."""
     fact = warehouse.read("fct_conversations")
     panels = {
-        "kpi_banner": dashboard.kpi_banner(fact),
+        "kpi_banner": dashboard.kpi_banner(dashboard.since_previous_week(fact)),
         "agent_scorecard": dashboard.agent_scorecard(fact, warehouse.read("dim_agents")),
         "recent_heatmap": dashboard.recent_heatmap(fact),
         "weekly_trend": dashboard.weekly_trend(fact),

@@ -6,12 +6,13 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 
 from deskpulse.functions.sql import aliased, exprs
-from deskpulse.models.marts import LAST_CLOSE, Roster
+from deskpulse.models.intermediate import ASSIGNMENTS, flag_support_assignments
+from deskpulse.models.marts import LAST_CLOSE, Roster, dim_agents
 from deskpulse.models.staging import CONVERSATIONS, EVENTS, Export
 from deskpulse.operators.lookup import lookup
-from deskpulse.plans.build import Build, build_on_staging, check_and_report
+from deskpulse.plans.build import Build, finish_build
 from deskpulse.plans.concurrency import run_together
-from deskpulse.quality.checks import CLOSED_BEFORE_CREATION, RATING_OFF_SCALE
+from deskpulse.quality.checks import CLOSED_BEFORE_CREATION, RATING_OFF_SCALE, SUPPORT_WITHOUT_ASSIGNEE
 from deskpulse.settings import Settings
 from deskpulse.sources.releases import Releases
 from deskpulse.sources.scratch import materialize
@@ -27,19 +28,20 @@ def build_with_quarantine(
     stands in for a bad one. Those rows go unchanged to the ``quarantine`` layer, with a ``reason``.
     """
     warehouse = releases.new_candidate()
+    agents = dim_agents(warehouse.spark, roster)
 
     raw_events = raw[EVENTS.table]
     events, bad_events = _sift(warehouse, EVENTS, raw_events, _event_reasons(raw_events))
     parts = warehouse.write(EVENTS.model, EVENTS.stage(events))
 
     raw_conversations = raw[CONVERSATIONS.table]
-    reasons = _conversation_reasons(raw_conversations, parts)
+    reasons = _conversation_reasons(raw_conversations, parts, agents)
     versions, bad_versions = _sift(warehouse, CONVERSATIONS, raw_conversations, reasons)
     conversations = warehouse.write(CONVERSATIONS.model, CONVERSATIONS.stage(versions))
 
     kept = {EVENTS.table: events, EVENTS.model: parts}
     kept |= {CONVERSATIONS.table: versions, CONVERSATIONS.model: conversations}
-    build = check_and_report(warehouse, build_on_staging(warehouse, kept, roster, settings), settings)
+    build = finish_build(warehouse, kept, agents, settings)
     if build.exit_status == 0:
         releases.publish(warehouse)
     return replace(build, quarantined={CONVERSATIONS.table: bad_versions, EVENTS.table: bad_events})
@@ -52,16 +54,18 @@ def _event_reasons(raw_events: DataFrame) -> DataFrame:
     return current.selectExpr("id", f"{EVENTS.defect} AS reason")
 
 
-def _conversation_reasons(raw_conversations: DataFrame, parts: DataFrame) -> DataFrame:
+def _conversation_reasons(raw_conversations: DataFrame, parts: DataFrame, agents: DataFrame) -> DataFrame:
     """``id`` and ``reason`` of conversations that are garbled or would break a business rule."""
     judged = CONVERSATIONS.current_versions(raw_conversations).selectExpr("*", f"{CONVERSATIONS.defect} AS defect")
     conversations = CONVERSATIONS.parse(judged, "defect").withColumnRenamed("created_at", "conversation_created_at")
     broken_rule = (
         f"CASE WHEN {RATING_OFF_SCALE} THEN 'rating_off_scale' "
-        f"WHEN {CLOSED_BEFORE_CREATION} THEN 'closed_before_creation' END"
+        f"WHEN {CLOSED_BEFORE_CREATION} THEN 'closed_before_creation' "
+        f"WHEN {SUPPORT_WITHOUT_ASSIGNEE} THEN 'undated_support_assignment' END"
     )
-    closes = parts.groupBy("conversation_id").agg(*exprs(*aliased(LAST_CLOSE)))
-    return conversations.join(closes, "conversation_id", "left").selectExpr(
+    measures = exprs(*aliased({**LAST_CLOSE, **ASSIGNMENTS}))
+    summary = flag_support_assignments(parts, agents).groupBy("conversation_id").agg(*measures)
+    return conversations.join(summary, "conversation_id", "left").selectExpr(
         "conversation_id AS id", f"coalesce(defect, {broken_rule}) AS reason"
     )
 

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -46,11 +47,20 @@ def run_workbook(
     logged and stored but stop nothing. ``tag`` is the topic whose share is measured.
     """
     staging = {export.model: export.stage(raw[export.table], strict=False) for export in EXPORTS}
-    models = build_on_staging(warehouse, write_together(warehouse, staging), roster, settings)
+    study = partial(_store_results, warehouse, settings, tag)
+    _, stored = build_on_staging(warehouse, write_together(warehouse, staging), roster, settings, study)
+    if failed := failed_checks(stored["quality_suite"]):
+        logger.warning("the study rests on a build with failed checks: %s", failed)
+    return stored
+
+
+def _store_results(
+    warehouse: Warehouse, settings: Settings, tag: str, models: Mapping[str, DataFrame]
+) -> dict[str, DataFrame]:
     fact, agents = models["fct_conversations"], models["dim_agents"]
     results = {
         "quality_suite": run_checks(models, standard_checks(settings)),
-        "kpi_banner_inbound": dashboard.kpi_banner_inbound(fact),
+        "kpi_banner_inbound": dashboard.kpi_banner_inbound(dashboard.since_previous_week(fact)),
         "kpi_bands": dashboard.with_bands(dashboard.agent_scorecard(fact, agents)),
         "heatmap_matrix": insights.heatmap_matrix(fact),
         "frt_distribution": dashboard.frt_distribution(fact),
@@ -64,10 +74,7 @@ def run_workbook(
         "frt_csat_correlation": satisfaction.frt_csat_correlation(fact),
         "worst_rated": satisfaction.worst_rated(fact),
     }
-    stored = write_together(warehouse, results, "workbook")
-    if failed := failed_checks(stored["quality_suite"]):
-        logger.warning("the study rests on a build with failed checks: %s", failed)
-    return stored
+    return write_together(warehouse, results, "workbook")
 
 
 def control_totals(results: Mapping[str, DataFrame]) -> DataFrame:

@@ -13,6 +13,7 @@ from deskpulse.settings import Settings
 from deskpulse.sources.tables import union_all
 
 RATING_OFF_SCALE = f"NOT ({IS_ON_SCALE})"
+SUPPORT_WITHOUT_ASSIGNEE = "is_handled_by_support AND first_support_assignee_id IS NULL"
 CLOSED_BEFORE_CREATION = "closed_at < conversation_created_at"
 
 
@@ -70,7 +71,7 @@ def standard_checks(settings: Settings) -> list[Check]:
         never("check_resolution_sign", fact, "resolution_minutes < 0"),
         never("check_close_order", fact, CLOSED_BEFORE_CREATION),
         unique("check_response_key", "first_response", "conversation_id"),
-        never("check_support_assignee", fact, "is_handled_by_support AND first_support_assignee_id IS NULL"),
+        never("check_support_assignee", fact, SUPPORT_WITHOUT_ASSIGNEE),
         min_rows("check_min_volume", fact, settings.min_conversations),
         members("check_roster_complete", "dim_agents", "admin_id", settings.core_agents),
     ]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from deskpulse.functions import times
 from deskpulse.functions.measures import mean, percent, percent_true, ratio
-from deskpulse.functions.sql import aliased, bucketed, exprs, mapped
+from deskpulse.functions.sql import aliased, bucketed, exprs, literal, mapped
 from deskpulse.models.marts import INBOUND_SUPPORT, SUPPORT
 from deskpulse.operators.medians import histogram_median, totals_with_median
 
@@ -40,6 +40,12 @@ _COUNTS = {
 }
 
 
+def since_previous_week(fact: DataFrame) -> DataFrame:
+    """The rows that the banners need. This costs one more query, and lets a stored fact skip its history."""
+    first_day = fact.where(SUPPORT).selectExpr(f"date_sub(max({WEEK}), 7)").first()[0]
+    return fact.where(f"conversation_created_date >= {literal(first_day)}")
+
+
 def _last_two_weeks(weekly: DataFrame) -> DataFrame:
     """Label the newest week and the one exactly before it, and drop the rest."""
     age = f"datediff(max({WEEK}) OVER (), {WEEK})"

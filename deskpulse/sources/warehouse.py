@@ -1,5 +1,7 @@
 """The warehouse: Parquet tables at ``<root>/<layer>/<table>`` that any tool can read."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from deskpulse.sources import files, scratch
@@ -18,6 +20,12 @@ LAYER_OF = {
     "fct_conversations": "marts",
     "fct_agent_daily": "marts",
 }
+# Tables of other systems, which no build writes.
+_IMPORTED_LAYER_OF = dict.fromkeys(("crm_contacts", "product_usage", "remark_labels"), "imported")
+# Files of these tables are sorted by time, so that a question about one week skips most Parquet pages.
+_TIME_OF = {"fct_conversations": "conversation_created_date", "admin_messages": "sent_date"}
+
+_STALE = "_STALE"
 
 
 class Warehouse:
@@ -32,15 +40,23 @@ class Warehouse:
 
     def path(self, name: str, layer: str | None = None) -> str:
         """The folder of a table."""
-        return f"{self.root}/{layer or LAYER_OF[name]}/{name}"
+        return f"{self.root}/{layer or _IMPORTED_LAYER_OF.get(name) or LAYER_OF[name]}/{name}"
 
     def has(self, name: str, layer: str | None = None) -> bool:
-        """Whether the table has been written."""
-        return files.exists(self.spark, f"{self.path(name, layer)}/{files.SUCCESS}")
+        """Whether the table has been written, and not withdrawn since."""
+        path = self.path(name, layer)
+        return files.exists(self.spark, f"{path}/{files.SUCCESS}") and not files.exists(self.spark, f"{path}/{_STALE}")
+
+    def withdraw(self, layers: Iterable[str]) -> None:
+        """Hide all tables of these layers until they are written again."""
+        for marker in files.matching(self.spark, f"{self.root}/{{{','.join(layers)}}}/*/{files.SUCCESS}"):
+            files.write_bytes(self.spark, f"{marker.rpartition('/')[0]}/{_STALE}", b"")
 
     def write(self, name: str, rows: DataFrame, layer: str | None = None) -> DataFrame:
         """Create or replace a table and return its stored rows."""
         path = self.path(name, layer)
+        if layer is None and _TIME_OF.get(name) in rows.columns:
+            rows = rows.sortWithinPartitions(_TIME_OF[name])
         rows.write.mode("overwrite").options(**files.MARK_SUCCESS).parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
@@ -53,8 +69,11 @@ class Warehouse:
     def register_views(self) -> list[str]:
         """Expose every stored raw table and model as a view of its name, and list the names."""
         stored = [name for name in LAYER_OF if self.has(name)]
-        for name in stored:
-            self.read(name).createOrReplaceTempView(name)
+        for name in LAYER_OF:
+            if name in stored:
+                self.read(name).createOrReplaceTempView(name)
+            elif files.exists(self.spark, self.path(name)):
+                self.spark.catalog.dropTempView(name)
         return stored
 
     def sql(self, text: str, **parameters) -> DataFrame:

@@ -69,10 +69,17 @@ def test_a_build_replaces_earlier_and_stopped_ones(spark, tmp_path, exports):
     warehouse = Warehouse(spark, tmp_path / "out")
     assert (failed.exit_status, failed.reports) == (1, {})
     assert cells(warehouse.read("fct_conversations"), "conversation_id") == [9]
-    assert warehouse.read("top_tags", "reports").isEmpty()
+    assert not warehouse.has("top_tags", "reports")
+    assert spark.read.parquet(warehouse.path("top_tags", "reports")).isEmpty()
+    assert warehouse.sql("FROM fct_conversations").count() == 1
 
     with pytest.raises(Exception, match="unreadable_created_at"):
-        build([conversation(9, created_at="soon")])
+        build([conversation(8, created_at="soon")])
+    assert warehouse.register_views() == [RAW_CONVERSATIONS, RAW_EVENTS, "stg_parts"]
+    with pytest.raises(FileNotFoundError):
+        warehouse.read("fct_conversations")
+    with pytest.raises(Exception, match="TABLE_OR_VIEW_NOT_FOUND"):
+        warehouse.sql("FROM fct_conversations")
     assert amounts(build(CONVERSATIONS)) == first
 
 
@@ -86,6 +93,7 @@ def test_quarantine_sets_whole_ids_aside_and_publishes_only_sound_builds(spark,
             conversation(3, _sdc_sequence=0),
             conversation(4, conversation_rating=rated(0)),
             conversation(5),
+            conversation(6),
         ],
         raw_conversation_events=[
             *EVENTS,
@@ -93,6 +101,7 @@ def test_quarantine_sets_whole_ids_aside_and_publishes_only_sound_builds(spark,
             event(3, 2, at(-1), "Close", author="{"),
             event(3, 2, at(-1), "Close", _sdc_sequence=0),
             event(4, 5, at(-1), "Close"),
+            event(5, 6, at(1), "Assignment", to=ADA, created_at=None),
         ],
     )
     releases = Releases(spark, tmp_path)
@@ -102,7 +111,13 @@ def test_quarantine_sets_whole_ids_aside_and_publishes_only_sound_builds(spark,
     build = build_with_quarantine(releases, desk.raw_tables, desk.roster, SETTINGS)
     assert_same_rows(
         cells(build.quarantined[RAW_CONVERSATIONS], "id", "reason"),
-        [(None, "null_id"), *[(3, "malformed_tags")] * 2, (4, "rating_off_scale"), (5, "closed_before_creation")],
+        [
+            (None, "null_id"),
+            *[(3, "malformed_tags")] * 2,
+            (4, "rating_off_scale"),
+            (5, "closed_before_creation"),
+            (6, "undated_support_assignment"),
+        ],
     )
     assert_same_rows(
         cells(build.quarantined[RAW_EVENTS], "id", "reason"), [(None, "null_id"), *[(3, "malformed_author")] * 2]
@@ -131,11 +146,13 @@ def test_no_bad_value_fails_a_quarantined_build(spark, tmp_path, messy):
         JOIN fct_conversations fact ON fact.conversation_id = id
         WHERE {lost("created_at", "updated_at")} OR NOT json_valid(assignee) OR NOT json_valid(conversation_rating)
             OR (trim(tags) <> 'null' AND staged.tag_names IS NULL)
-            OR fact.csat_rating NOT BETWEEN 1 AND 5 OR closed_at < conversation_created_at"""
+            OR fact.csat_rating NOT BETWEEN 1 AND 5 OR closed_at < conversation_created_at
+            OR (is_handled_by_support AND first_support_assignee_id IS NULL)"""
     kept_conversations = f"FROM {RAW_CONVERSATIONS} WHERE id NOT IN ({bad_conversations})"
 
     desk = Helpdesk(spark, messy)
     build = build_with_quarantine(Releases(spark, tmp_path), desk.raw_tables, desk.roster, SETTINGS)
+    assert build.exit_status == 0
     assert_same_rows(build.tables[RAW_EVENTS].collect(), sql_rows(messy, kept_events))
     assert_same_rows(
         build.tables[RAW_CONVERSATIONS].collect(), sql_rows(messy, kept_conversations, **{RAW_EVENTS: kept_events})
