@@ -1,11 +1,14 @@
 """Casts, dates, arithmetic and arrays on typed columns."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from deskpulse.functions import times
 from deskpulse.functions.measures import mean, percent_true, ratio
-from deskpulse.functions.sql import exprs
+from deskpulse.functions.sql import exprs, literal
 from deskpulse.helpdesk import Helpdesk
+from deskpulse.settings import STUDY
 
 
 def _volume_by(spark: SparkSession, data_dir: str, *keys: str) -> DataFrame:
@@ -58,7 +61,7 @@ def day_name(spark: SparkSession, data_dir: str) -> DataFrame:
     return _volume_by(spark, data_dir, f"{times.day_name('created_at')} AS day_name")
 
 
-def date_arithmetic(spark: SparkSession, data_dir: str) -> DataFrame:
+def date_arithmetic(spark: SparkSession, data_dir: str, as_of: date = STUDY.as_of) -> DataFrame:
     """When each open conversation is due for a reminder and for escalation, and whether that day has come."""
     escalation = f"date_add({times.day_of('created_at')}, 14)"
     still_open = Helpdesk(spark, data_dir).conversations.where("is_open")
@@ -66,7 +69,7 @@ def date_arithmetic(spark: SparkSession, data_dir: str) -> DataFrame:
         "conversation_id",
         "updated_at + INTERVAL 2 DAYS AS remind_at",
         f"{escalation} AS escalate_on",
-        f"{escalation} <= current_date() AS is_overdue",
+        f"{escalation} <= {literal(as_of)} AS is_overdue",
     )
 
 

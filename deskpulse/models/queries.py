@@ -13,6 +13,7 @@ from deskpulse.helpdesk import Helpdesk
 from deskpulse.models import intermediate, marts, staging
 from deskpulse.operators.spines import days_spanned
 from deskpulse.settings import STUDY
+from deskpulse.sources.tables import literal_table
 from deskpulse.sources.warehouse import Warehouse
 
 
@@ -45,10 +46,12 @@ def admin_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_date(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The calendar dimension, fitted to the whole years in which conversations were created."""
+    """The calendar dimension of a build, widened to the whole years in which conversations were created."""
     new_year = f"trunc({day_of('created_at')}, 'year')"
     year_end = f"last_day(add_months({new_year}, 11))"
-    days = days_spanned(Helpdesk(spark, data_dir).conversations, new_year, year_end)
+    years = Helpdesk(spark, data_dir).conversations.selectExpr(f"{new_year} AS first", f"{year_end} AS last")
+    configured = literal_table(spark, [(STUDY.calendar_start, STUDY.calendar_end)], {"first": "date", "last": "date"})
+    days = days_spanned(years.union(configured), "first", "last")
     return Warehouse(spark, output).write("dim_date", marts.with_calendar_fields(days))
 
 

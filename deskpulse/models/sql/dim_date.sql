@@ -1,7 +1,8 @@
--- The calendar over the whole years in which conversations were created.
+-- The calendar from 2021 to 2027, widened to the whole years in which conversations were created.
 WITH days AS (
     SELECT unnest(generate_series(
-        make_date(min(year(created_at)), 1, 1), make_date(max(year(created_at)), 12, 31), INTERVAL 1 DAY
+        make_date(least(min(year(created_at)), 2021), 1, 1), make_date(greatest(max(year(created_at)), 2027), 12, 31),
+        INTERVAL 1 DAY
     ))::DATE AS date_day
     FROM stg_conversations
 )

@@ -22,7 +22,8 @@ _DICT_OPENING = literal("{'")
 def schema_tests(conversations: DataFrame, parts: DataFrame) -> DataFrame:
     """Nine tests of the staged tables for missing values, unknown codes and broken links."""
     # Events are counted per conversation before the join, so a runaway one arrives as few rows.
-    claims = parts.groupBy("conversation_id", "conversation_created_at").agg(*exprs("count(*) AS events"))
+    linked = parts.where("conversation_id IS NOT NULL")
+    claims = linked.groupBy("conversation_id", "conversation_created_at").agg(*exprs("count(*) AS events"))
     known = conversations.selectExpr("conversation_id", "created_at", "true AS is_known")
     links = known.join(claims, "conversation_id", "full")
 
@@ -39,7 +40,7 @@ def schema_tests(conversations: DataFrame, parts: DataFrame) -> DataFrame:
             accepted("group_accepted", "parts", "part_group", PART_GROUPS),
             accepted("author_type_accepted", "parts", "author_type", AUTHOR_TYPES),
             never("conversation_has_events", "links", "events IS NULL"),
-            events_where("event_conversation_exists", "conversation_id IS NOT NULL AND is_known IS NULL"),
+            events_where("event_conversation_exists", "is_known IS NULL"),
             events_where("creation_copy_matches", "conversation_created_at <> created_at"),
         ],
     )

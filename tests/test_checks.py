@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from deskpulse.helpdesk import Helpdesk
+from deskpulse.quality.audits import schema_tests
 from deskpulse.quality.checks import QualityError, assert_quality, failed_checks, run_checks, standard_checks
 from deskpulse.settings import Settings
 from deskpulse.sources.scratch import materialize
@@ -65,3 +66,15 @@ def test_a_negative_count_cannot_cancel_a_failure(models):
     with pytest.raises(QualityError) as raised:
         assert_quality(run_checks(damaged, CHECKS))
     assert list(raised.value.failed.items()) == [("check_fact_key", 1), ("check_roster_complete", -1)]
+
+
+def test_events_without_a_conversation_never_reach_the_join(desk_of):
+    desk = desk_of(
+        raw_conversations=[conversation(1)],
+        raw_conversation_events=[event(n, n if n < 3 else None, at(n)) for n in range(1, 500)],
+    )
+    # Only the link tests read this column, so a null id that got as far as the join would raise.
+    guarded = "IF(conversation_id IS NULL, raise_error('null key'), conversation_created_at)"
+    parts = desk.parts.withColumn("conversation_created_at", F.expr(guarded))
+    failures = dict(schema_tests(desk.conversations, parts).collect())
+    assert (failures["event_conversation_not_null"], failures["event_conversation_exists"]) == (497, 1)
