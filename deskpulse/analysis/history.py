@@ -12,16 +12,21 @@ from deskpulse.models.staging import CONVERSATIONS, EVENTS, Export
 from deskpulse.operators.medians import totals_with_median
 from deskpulse.operators.ranking import latest_version
 from deskpulse.operators.timelines import Timelines, following, previous, running_count
+from deskpulse.sources.tables import union_all
 
 _ALWAYS = "DATE '0001-01-01'"
 _FINALLY = "DATE '9999-12-31'"
 
 
+def _snapshots(raw_conversations: DataFrame) -> DataFrame:
+    """The best version of each conversation at each readable ``updated_at``, parsed."""
+    dated = raw_conversations.where(f"id IS NOT NULL AND {export_time('updated_at')} IS NOT NULL")
+    return CONVERSATIONS.parse(latest_version(dated, ["id", "updated_at"], CONVERSATIONS.precedence))
+
+
 def conversation_state_history(raw_conversations: DataFrame) -> DataFrame:
     """Gapless periods in which a conversation kept the same state, assignee and priority."""
-    dated = raw_conversations.where(f"id IS NOT NULL AND {export_time('updated_at')} IS NOT NULL")
-    versions = latest_version(dated, ["id", "updated_at"], CONVERSATIONS.precedence)
-    tracked = CONVERSATIONS.parse(versions).selectExpr(
+    tracked = _snapshots(raw_conversations).selectExpr(
         "conversation_id",
         "updated_at",
         "struct(state, final_assignee_id AS assignee_id, is_priority) AS status",
@@ -42,6 +47,45 @@ def conversation_state_history(raw_conversations: DataFrame) -> DataFrame:
     )
 
 
+def export_reconciliation(raw_conversations: DataFrame, parts: DataFrame) -> DataFrame:
+    """Every snapshot of a conversation beside the state and assignee that its events up to then imply.
+
+    A ``verdict`` other than ``ok`` points to a lost event or a wrong snapshot. Snapshots and events share
+    one timeline, so each event is read once however many snapshots follow it.
+    """
+    leads_to = f"""CASE WHEN is_close THEN 'closed' WHEN is_snooze THEN 'snoozed'
+        WHEN ({intermediate.IS_CUSTOMER_MESSAGE}) OR part_group = 'Open' THEN 'open' END"""
+    events = parts.dropna(subset=["conversation_id", "part_id", "created_at"]).selectExpr(
+        "conversation_id",
+        "created_at AS moment",
+        "false AS is_snapshot",
+        "part_id",
+        f"{leads_to} AS new_state",
+        # Wrapped, so that an assignment to nobody differs from no assignment.
+        "IF(is_assignment, struct(assigned_to_id AS id), NULL) AS new_assignee",
+    )
+    snapshots = _snapshots(raw_conversations).selectExpr(
+        "conversation_id", "updated_at AS moment", "true AS is_snapshot", "state", "final_assignee_id AS assignee_id"
+    )
+    timelines = Timelines.of(union_all([events, snapshots]), "conversation_id", ["moment", "is_snapshot", "part_id"])
+    replayed = timelines.scan(
+        nb_events=running_count("NOT is_snapshot"), last_state=previous("new_state"), holder=previous("new_assignee")
+    )
+    compared = replayed.rows.where("is_snapshot").selectExpr(
+        "conversation_id",
+        "moment AS updated_at",
+        "state",
+        "assignee_id",
+        "nb_events",
+        "coalesce(last_state, 'open') AS replayed_state",
+        "holder.id AS replayed_assignee_id",
+    )
+    verdict = """CASE WHEN nb_events = 0 THEN 'no_events'
+        WHEN state <=> replayed_state THEN IF(assignee_id <=> replayed_assignee_id, 'ok', 'assignee_differs')
+        ELSE IF(assignee_id <=> replayed_assignee_id, 'state_differs', 'both_differ') END"""
+    return compared.selectExpr("*", f"{verdict} AS verdict")
+
+
 def time_in_state(periods: DataFrame) -> DataFrame:
     """How long the finished periods of ``conversation_state_history`` last, by state and week of start."""
     keys = ["week_start_date", "state"]

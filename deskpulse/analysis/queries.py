@@ -4,7 +4,18 @@ from datetime import datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deskpulse.analysis import agents, backlog, customers, estimates, flow, history, journeys, topics, working_hours
+from deskpulse.analysis import (
+    agents,
+    backlog,
+    customers,
+    estimates,
+    fatigue,
+    flow,
+    history,
+    journeys,
+    topics,
+    working_hours,
+)
 from deskpulse.helpdesk import Helpdesk
 from deskpulse.settings import STUDY, Settings
 
@@ -193,3 +204,15 @@ def csat_bootstrap_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How sure can one be of each agent's mean rating?"""
     desk = Helpdesk(spark, data_dir)
     return estimates.csat_bootstrap_intervals(desk.conversations, desk.roster)
+
+
+def export_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Do the events up to each version of a conversation lead to the state and assignee that it shows?"""
+    desk = Helpdesk(spark, data_dir)
+    return history.export_reconciliation(desk.raw_conversations, desk.parts)
+
+
+def workload_fatigue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Do speed and ratings fall as an agent's messages pile up over the week?"""
+    desk = Helpdesk(spark, data_dir)
+    return fatigue.workload_fatigue(desk.fact, desk.messages, desk.roster)

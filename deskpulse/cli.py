@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from deskpulse.plans.build import Build, build_warehouse
+from deskpulse.plans.erasure import erase_users
 from deskpulse.plans.ingest import open_exports
 from deskpulse.plans.panels import refresh_dashboard
 from deskpulse.plans.quarantine import build_with_quarantine
@@ -62,6 +63,13 @@ def _dashboard(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0
 
 
+def _erase(spark: SparkSession, args: argparse.Namespace) -> int:
+    warehouse = Warehouse(spark, args.warehouse)
+    receipt = erase_users(warehouse, spark.read.parquet(args.users), warehouse.read("dim_agents"), args.request)
+    _show({"receipt": receipt.groupBy("table_name", "action").sum("n_rows").orderBy("table_name", "action")}, args.rows)
+    return 0
+
+
 def _sql(spark: SparkSession, args: argparse.Namespace) -> int:
     _show({"result": Warehouse(spark, args.warehouse).sql(args.text)}, args.rows)
     return 0
@@ -94,6 +102,9 @@ def _parser() -> argparse.ArgumentParser:
     command("dashboard", _dashboard, stored, "refresh the six dashboard panels from the stored marts")
     workbook = command("workbook", _workbook, exports, "build the models and store every result of the study")
     workbook.add_argument("--tag", default="billing", help="the topic whose share is measured")
+    erase = command("erase", _erase, stored, "delete former customers from the stored tables")
+    erase.add_argument("--users", required=True, help="Parquet table with the user_id of everyone to erase")
+    erase.add_argument("--request", required=True, help="a name for this erasure, under which it can be repeated")
     command("sql", _sql, stored, "answer SQL that names stored models").add_argument("text")
     return parser
 

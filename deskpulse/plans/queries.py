@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from deskpulse.helpdesk import Helpdesk
 from deskpulse.models import marts
 from deskpulse.plans.concurrency import write_together
+from deskpulse.plans.erasure import FACT, PERSONAL_TABLES, erase_users, has_erasures
 from deskpulse.plans.ingest import Inbox
 from deskpulse.plans.panels import long_form, refresh_dashboard
 from deskpulse.plans.quarantine import build_with_quarantine
@@ -69,3 +70,11 @@ def export_files_ingest(spark: SparkSession, data_dir: str, output: str | None =
     inbox = Inbox(spark, output or new_folder(spark, "inbox"))
     inbox.load(Helpdesk(spark, data_dir).table("export_files"))
     return inbox.verdicts()
+
+
+def customer_erasure(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the tables with personal data, erase the users whose account no longer pays, and return the receipt."""
+    desk, warehouse = Helpdesk(spark, data_dir), Warehouse(spark, output)
+    if not has_erasures(warehouse):
+        write_together(warehouse, {FACT: desk.fact, **{name: desk.table(name) for name in PERSONAL_TABLES}})
+    return erase_users(warehouse, desk.users.where("mrr_cents = 0"), desk.roster)
