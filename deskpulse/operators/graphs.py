@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from deskpulse.functions.sql import exprs, literal
 from deskpulse.operators.lookup import lookup
-from deskpulse.sources.scratch import materialize
+from deskpulse.sources.scratch import iterate, materialize
 from deskpulse.sources.tables import literal_table, union_all
 
 _WALK_STEPS_PER_PASS = 8
@@ -36,7 +36,7 @@ def _climb(links: DataFrame, is_root: str) -> DataFrame:
     are not ``at_root`` then lead into loops, and ``lowest`` is the least of all their ancestors.
     """
     first_step = f"IF({is_root}, node, parent)"
-    state = links.selectExpr(
+    start = links.selectExpr(
         "node",
         "parent",
         f"{first_step} AS top",
@@ -44,8 +44,8 @@ def _climb(links: DataFrame, is_root: str) -> DataFrame:
         f"{first_step} AS lowest",
         f"{is_root} AS at_root",
     )
-    state = materialize(state)
-    while True:
+
+    def double(state: DataFrame) -> DataFrame:
         ancestors = state.selectExpr("node AS top", "struct(top, steps, lowest, at_root) AS above")
         advanced = lookup(state.where("NOT at_root"), ancestors, "top", ["node"]).selectExpr(
             "node",
@@ -56,9 +56,12 @@ def _climb(links: DataFrame, is_root: str) -> DataFrame:
             "above.at_root",
             "above.at_root OR above.lowest < lowest AS progressed",
         )
-        state = materialize(union_all([advanced, state.where("at_root").drop("progressed")]))
-        if not state.selectExpr("any(progressed) AND NOT every(at_root)").first()[0]:
-            return state
+        return union_all([advanced, state.where("at_root").drop("progressed")])
+
+    def is_settled(state: DataFrame) -> bool:
+        return not state.selectExpr("any(progressed) AND NOT every(at_root)").first()[0]
+
+    return iterate(materialize(start), double, is_settled)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -69,19 +72,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges never multiply, and long chains halve with every pass.
     """
     edges = edges.where("a <> b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
-    edges = materialize(edges.distinct())
-    while True:
-        # Large star: an edge's lower end hands it on to that end's own smallest neighbour.
-        shortened = _with_smallest_neighbour(edges, of="low").selectExpr(
-            "high", "coalesce(smallest, low) AS low", "smallest IS NOT NULL AS moved"
-        )
-        # Small star: a node's lower neighbours are tied to the smallest of them.
-        gathered = _with_smallest_neighbour(materialize(shortened), of="high").selectExpr(
-            "IF(low = smallest, high, low) AS high", "smallest AS low", "moved OR low <> smallest AS moved"
-        )
-        edges = materialize(gathered.groupBy("high", "low").agg(*exprs("any(moved) AS moved")))
-        if edges.where("moved").isEmpty():
-            return edges.selectExpr("high AS node", "low AS component")
+    stars = iterate(materialize(edges.distinct()), _towards_stars, lambda edges: edges.where("moved").isEmpty())
+    return stars.selectExpr("high AS node", "low AS component")
+
+
+def _towards_stars(edges: DataFrame) -> DataFrame:
+    # Large star: an edge's lower end hands it on to that end's own smallest neighbour.
+    shortened = _with_smallest_neighbour(edges, of="low").selectExpr(
+        "high", "coalesce(smallest, low) AS low", "smallest IS NOT NULL AS moved"
+    )
+    # Small star: a node's lower neighbours are tied to the smallest of them.
+    gathered = _with_smallest_neighbour(materialize(shortened), of="high").selectExpr(
+        "IF(low = smallest, high, low) AS high", "smallest AS low", "moved OR low <> smallest AS moved"
+    )
+    return gathered.groupBy("high", "low").agg(*exprs("any(moved) AS moved"))
 
 
 def _with_smallest_neighbour(edges: DataFrame, of: str) -> DataFrame:
@@ -105,19 +109,25 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
         return nodes.selectExpr("*", "0D AS score")
 
     moves = materialize(_moves(edges, nodes, n_nodes, damping))
-    shares = moves.where("source IS NULL").selectExpr("target AS node", "chance AS share")
+    start = moves.where("source IS NULL").selectExpr("target AS node", "chance AS share")
     # A pass shrinks the distance to the limit by this factor or more, which bounds what is left.
     shrink = damping**_WALK_STEPS_PER_PASS
-    while True:
+
+    def walk(shares: DataFrame) -> DataFrame:
         walked = shares
         for _ in range(_WALK_STEPS_PER_PASS):
             arrivals = walked.join(moves, F.expr("node <=> source")).groupBy(*exprs("target AS node"))
             walked = arrivals.agg(*exprs("sum(share * chance) AS share"))
         both = union_all([walked, shares.selectExpr("node", "share AS before")]).groupBy("node")
-        shares = materialize(both.agg(*exprs("sum(share) AS share", "sum(before) AS before")))
+        return both.agg(*exprs("sum(share) AS share", "sum(before) AS before"))
+
+    def has_converged(shares: DataFrame) -> bool:
         moved, on_nodes = shares.selectExpr("sum(abs(share - before))", "sum(IF(node IS NULL, 0, share))").first()
-        if 2 * moved / on_nodes * shrink / (1 - shrink) <= tolerance:
-            return nodes.join(shares.selectExpr("node", f"share / {literal(on_nodes)} AS score"), "node")
+        return 2 * moved / on_nodes * shrink / (1 - shrink) <= tolerance
+
+    shares = iterate(start, walk, has_converged).where("node IS NOT NULL")
+    on_nodes = shares.selectExpr("sum(share)").first()[0]
+    return nodes.join(shares.selectExpr("node", f"share / {literal(on_nodes)} AS score"), "node")
 
 
 def _moves(edges: DataFrame, nodes: DataFrame, n_nodes: int, damping: float) -> DataFrame:

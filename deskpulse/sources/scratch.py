@@ -5,7 +5,7 @@ joins by. Everything lies in one folder that this process creates and removes wh
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -49,9 +49,29 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` now, once, and return them as a stored table of their own session or ``spark``."""
     spark = spark or rows.sparkSession
-    folder = new_folder(spark, "table")
+    return store(rows, new_folder(spark, "table"), spark)
+
+
+def store(rows: DataFrame, folder: str, spark: SparkSession | None = None) -> DataFrame:
+    """Write ``rows`` to a folder that does not exist yet, and return them as stored."""
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return (spark or rows.sparkSession).read.schema(rows.schema).parquet(folder)
+
+
+def iterate(
+    state: DataFrame, step: Callable[[DataFrame], DataFrame], is_done: Callable[[DataFrame], bool]
+) -> DataFrame:
+    """Apply ``step`` until its stored result ``is_done``. Only the latest pass stays on disk."""
+    spark, previous = state.sparkSession, None
+    while True:
+        folder = new_folder(spark, "pass")
+        with short_lived(spark):
+            state = store(step(state), folder)
+        if previous:
+            _remove(spark, previous)
+        if is_done(state):
+            return state
+        previous = folder
 
 
 @contextmanager
@@ -64,5 +84,9 @@ def short_lived(spark: SparkSession) -> Iterator[None]:
     finally:
         _short_lived_folders.reset(token)
         for folder in made:
-            file_system, location = files.locate(spark, folder)
-            file_system.delete(location, True)
+            _remove(spark, folder)
+
+
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    file_system, location = files.locate(spark, own_folder)
+    file_system.delete(location, True)

@@ -104,3 +104,14 @@ def test_only_short_lived_scratch_tables_are_removed(spark, pairs):
         passing = files_of(scratch.materialize(pairs((2, 2))))
     assert lasting[0].is_relative_to(spark.conf.get("spark.checkpoint.dir"))
     assert (lasting[0].exists(), passing[0].exists()) == (True, False)
+
+
+def test_an_iteration_keeps_only_its_last_pass(pairs):
+    passes = []
+
+    def has_reached_three(rows) -> bool:
+        passes.append(Path(rows.inputFiles()[0].removeprefix("file://")))
+        return rows.first().n == 3
+
+    last = scratch.iterate(pairs((1, 0)), lambda rows: rows.selectExpr("key", "n + 1 AS n"), has_reached_three)
+    assert (cells(last), [file.exists() for file in passes]) == ([(1, 3)], [False, False, True])
