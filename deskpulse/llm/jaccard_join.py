@@ -67,7 +67,7 @@ def near_duplicates(
 
 def _ordered_sets(shards: DocumentShards, shingle_words: int, threshold: Fraction) -> DataFrame:
     """Every document's set size; and if it may have links, a digest of its set and its shared tokens."""
-    steps = _Ordering(shingle_words, threshold, tally.Tally(shards.count, short_keys=True))
+    steps = _Ordering(shingle_words, threshold, shards.tally(short_keys=True))
     frequencies = steps.frequencies.answer(shards.visit(steps.count, tally.SCHEMA))
     return shards.visit(steps.order, "doc_id long, n_shingles long, set_key binary, shared binary", frequencies)
 
@@ -110,7 +110,7 @@ class _Ordering:
 
 def _circles(sets: Shards, threshold: Fraction) -> DataFrame:
     """One row per set and ``leader``, with the prefix tokens for which that circle is ``in_charge``."""
-    steps = _Gathering(threshold, tally.Tally(sets.count, short_keys=True))
+    steps = _Gathering(threshold, sets.tally(short_keys=True))
     leaders = steps.lists.answer(sets.visit(steps.enlist, tally.SCHEMA))
     schema = "set_id long, copies long, size long, shared binary, leader long, in_charge binary"
     return sets.visit(steps.follow_leaders, schema, leaders)

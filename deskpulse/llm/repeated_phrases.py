@@ -45,7 +45,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, shard_bytes: int
     if window < 1:
         raise ValueError("a window needs at least one word")
     shards = DocumentShards(docs, shard_bytes)
-    steps = _Steps(window, tally.Tally(shards.count, short_keys=True), tally.Tally(shards.count))
+    steps = _Steps(window, shards.tally(short_keys=True), shards.tally())
     anchors = steps.anchor_tally.answer(shards.visit(steps.nominate, tally.SCHEMA))
     windows = steps.window_tally.answer(shards.visit(steps.confirm, tally.SCHEMA, anchors))
     passages = _fetch_passages(shards, windows, window)

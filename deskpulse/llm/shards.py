@@ -13,11 +13,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from deskpulse.llm.cluster import ship_library
+from deskpulse.llm.tally import Tally
 
 _ROW_OVERHEAD_BYTES = 64
 # Small tables are cut finer than memory demands, so that the shuffle partitions get similar loads.
 _SHARDS_PER_PARTITION = 3
 _MIN_SHARD_BYTES = 128 * 1024
+_SHARDS_PER_BUCKET = 2
+# A shard sends a row to every bucket. Unless memory demands more buckets, such a row covers this much of it.
+_MIN_BYTES_PER_MESSAGE = 4096
 
 
 class Shards:
@@ -30,12 +34,19 @@ class Shards:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
         for_balance = min(_SHARDS_PER_PARTITION * partitions, total // _MIN_SHARD_BYTES)
         self.count = max(1, math.ceil(total / shard_bytes), for_balance)
+        self._total_bytes, self._shard_bytes = total, shard_bytes
         self._rows = rows.selectExpr("*", f"{self.shard_of(id_column)} AS shard")
 
     def shard_of(self, row_id: str) -> str:
         """SQL for the shard that holds an id."""
         return f"CAST(pmod(xxhash64({row_id}), {self.count}) AS int)"
 
+    def tally(self, short_keys: bool = False) -> Tally:
+        """A tally among these shards, with buckets that each fit a task."""
+        for_memory = math.ceil(self._total_bytes / (_SHARDS_PER_BUCKET * self._shard_bytes))
+        for_balance = min(self.count // _SHARDS_PER_BUCKET, self._total_bytes // self.count // _MIN_BYTES_PER_MESSAGE)
+        return Tally(max(1, for_memory, for_balance), short_keys)
+
     @staticmethod
     def _unpack(rows: pa.Table):
         return rows

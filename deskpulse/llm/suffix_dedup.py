@@ -9,7 +9,7 @@ that equal strings meet:
    The strings of a copied passage agree on that, so they travel together as one segment of text.
 3. An anchor on hundreds of pages would crowd its meeting. Its strings are tallied whole instead, and very
    common ones are dealt over as many meetings as leaves 64 pages or more to each, on average.
-4. A task takes a few meetings, cuts their segments into shards, finds the repeats within each by suffix
+4. A *venue* takes a few meetings, cuts their segments into shards, finds the repeats within each by suffix
    array, and searches the remaining strings in the other shards that their meeting reaches into.
 
 Hashes only decide where text goes. A byte is removed only after the suffix arrays have compared real text.
@@ -75,7 +75,7 @@ def remove_repeated_bytes(
     if width < 8:
         raise ValueError("repeats must be at least 8 bytes long")
     shards = DocumentShards(docs, shard_bytes)
-    steps = _Routing(width, tally.Tally(shards.count, short_keys=True), tally.Tally(shards.count))
+    steps = _Routing(width, shards.count, shards.tally(short_keys=True), shards.tally())
     anchors = steps.anchor_tally.answer(shards.visit(steps.count_anchors, tally.SCHEMA))
     strings = steps.string_tally.answer(shards.visit(steps.count_crowded_strings, tally.SCHEMA, anchors))
     answers = anchors.selectExpr("*", "true AS on_anchors").union(strings.selectExpr("*", "false"))
@@ -168,6 +168,7 @@ class _Routing:
     """What a shard of documents does at each visit, until its segments are on their way."""
 
     width: int
+    n_venues: int
     anchor_tally: tally.Tally
     string_tally: tally.Tally
 
@@ -190,7 +191,7 @@ class _Routing:
         documents = text.documents_at(starts)
         return pa.table(
             {
-                "venue": (meetings % self.anchor_tally.n_shards).astype(np.int32),
+                "venue": (meetings % self.n_venues).astype(np.int32),
                 "meeting": meetings,
                 "shard": np.full(len(starts), shard, np.int32),
                 "doc_id": docs.ids[documents],

@@ -16,7 +16,6 @@ from deskpulse.llm.arrays import changes, find, from_cells, mix, offsets_of, run
 
 SCHEMA = "shard int, bucket int, keys binary, counts binary, holders binary, places binary"
 
-_SHARDS_PER_BUCKET = 2
 _MAX_COUNT = np.iinfo(np.int32).max
 
 
@@ -40,13 +39,13 @@ _NOT_GIVEN = np.empty(0, np.int64)
 
 @dataclass(frozen=True)
 class Tally:
-    """One round of questions and answers among ``n_shards`` shards.
+    """One round of questions and answers over ``n_buckets`` buckets.
 
     With ``short_keys`` only 32 bits besides the bucket are sent. About one fingerprint in a thousand then
     shares its totals with another, the same way in every shard, which suits filters and orderings.
     """
 
-    n_shards: int
+    n_buckets: int
     short_keys: bool = False
 
     def ask(self, shard: int, fingerprints: np.ndarray, holders=_NOT_GIVEN, places=_NOT_GIVEN) -> pa.Table:
@@ -95,7 +94,7 @@ class Tally:
         return np.uint32 if self.short_keys else np.uint64
 
     def _buckets(self, hashes: np.ndarray) -> np.ndarray:
-        return (hashes >> 32) * max(1, self.n_shards // _SHARDS_PER_BUCKET) >> 32
+        return (hashes >> 32) * self.n_buckets >> 32
 
     def _keys(self, fingerprints: np.ndarray) -> np.ndarray:
         """Keys whose order is also that of their buckets."""
