@@ -12,6 +12,7 @@ Only an automaton's match of an earlier document's real text removes anything, n
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import sha256
 
 import ahocorasick
 import numpy as np
@@ -26,6 +27,7 @@ from deskpulse.llm.words import WHITE_SPACE, Words
 # An automaton takes about 80 bytes per byte of phrase, and frees its branches recursively.
 _AUTOMATON_BYTES = 1_500_000
 _MAX_WINDOWS_PER_PHRASE = 1024
+_MAX_WORD_BYTES = 64
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 50, shard_bytes: int = 6 << 20) -> DataFrame:
@@ -175,8 +177,7 @@ def _occurrences(
     words: Words, n_docs: int, firsts: np.ndarray, lengths: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Per automaton, all its matches in the first ``n_docs`` texts: the word after each, and its phrase."""
-    spaced, spaces = words.single_spaced()
-    text = spaced.decode("latin-1")
+    text, spaces = _spelled_out(words)
     begins, ends = spaces[firsts], spaces[firsts + lengths] + 1
     bounds = spaces[words.bounds[: n_docs + 1]].tolist()
     for first, count in zip(*runs(changes(offsets_of(ends - begins)[:-1] // _AUTOMATON_BYTES))):
@@ -193,6 +194,23 @@ def _occurrences(
         yield np.searchsorted(spaces, found[:, 0]), found[:, 1]
 
 
+def _spelled_out(words: Words) -> tuple[str, np.ndarray]:
+    """What the automata read, and where its spaces are.
+
+    An overlong word is spelt as a tab and its SHA-256, because a branch of millions of nodes would
+    overflow the stack when it is freed.
+    """
+    spaced, spaces = words.single_spaced()
+    overlong = np.flatnonzero(words.ends - words.starts > _MAX_WORD_BYTES)
+    if len(overlong):
+        cuts = [0, *np.column_stack([spaces[overlong] + 1, spaces[overlong + 1]]).ravel().tolist(), None]
+        parts = [spaced[start:end] for start, end in zip(cuts, cuts[1:])]
+        parts[1::2] = [b"\t" + sha256(word).hexdigest().encode() for word in parts[1::2]]
+        spaced = b"".join(parts)
+        spaces = np.flatnonzero(np.frombuffer(spaced, np.uint8) == ord(" "))
+    return spaced.decode("latin-1"), spaces
+
+
 def _without(text: bytes, word_starts: np.ndarray, removed: np.ndarray) -> bytes:
     widths = np.diff(word_starts, prepend=0, append=len(text))
     return np.frombuffer(text, np.uint8)[np.repeat(np.concatenate([[True], ~removed]), widths)].tobytes()

@@ -47,6 +47,12 @@ def test_repeated_passages(spark, texts, window):
     assert_passages_removed(remove_repeated_passages(table(spark, texts), window, shard_bytes=9_000), texts, window)
 
 
+def test_a_repeated_word_of_megabytes(spark):
+    endless = "ab" * 1_500_000
+    texts = {1: f"a {endless} b", 2: f"c a {endless} b", 3: f"a {endless}c b"}
+    assert_passages_removed(remove_repeated_passages(table(spark, texts), 3), texts, 3)
+
+
 def test_a_cut_keeps_the_layout_around_it(spark):
     left = remove_repeated_passages(table(spark, {1: "a b c", 2: " title\n\na\tb c\nrest  of it\n", 3: "xa b c"}), 3)
     assert dict(left.select("doc_id", "text").collect()) == {1: "a b c", 2: " title\n\nrest  of it\n", 3: "xa b c"}
