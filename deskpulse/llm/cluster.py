@@ -4,7 +4,7 @@ import io
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import Context
-from functools import cache
+from functools import cache, partial
 from importlib import resources
 from importlib.resources.abc import Traversable
 from zipfile import ZipFile
@@ -13,7 +13,7 @@ from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from deskpulse.sources import files
-from deskpulse.sources.scratch import new_folder, short_lived
+from deskpulse.sources.scratch import new_folder, short_lived, store
 
 _DROP_FINISHED_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -26,12 +26,7 @@ def ship_library(spark: SparkSession) -> None:
         return
     # Executors that join later fetch the file too, so no enclosing workspace may claim its folder.
     path = f"{Context().run(new_folder, spark, 'code')}/deskpulse-workers.zip"
-    file_system, location = files.locate(spark, path)
-    stream = file_system.create(location, False)
-    try:
-        stream.write(_zipped_library())
-    finally:
-        stream.close()
+    files.write_bytes(spark, path, _zipped_library())
     spark.sparkContext.addPyFile(path)
     _supplied.add(spark.sparkContext)
 
@@ -58,12 +53,7 @@ def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]
     Each query's shuffle files go when it ends, and the block's scratch tables when the block does. The
     function that is yielded stores one table that outlives the block.
     """
-    folder = new_folder(spark, "result")
-
-    def keep(result: DataFrame) -> DataFrame:
-        result.write.parquet(folder)
-        return spark.read.schema(result.schema).parquet(folder)
-
+    keep = partial(store, folder=new_folder(spark, "result"))
     before = spark.conf.get(_DROP_FINISHED_SHUFFLES)
     spark.conf.set(_DROP_FINISHED_SHUFFLES, "true")
     try:
