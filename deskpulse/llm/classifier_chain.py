@@ -9,6 +9,8 @@ import numpy as np
 _MAX_STEPS = 200
 _REMEMBERED_STEPS = 10
 _TOLERANCE = 1e-6
+# Near the optimum most rows are predicted firmly, so this is about what a row adds to the curvature.
+_TYPICAL_VARIANCE = 0.003
 
 
 class SparseRows(NamedTuple):
@@ -82,15 +84,18 @@ def _fit_link(
         slopes = np.concatenate([features.transposed_times(errors), errors @ earlier]) + penalty * weights[:-1]
         return loss, np.append(slopes, errors.sum())
 
-    return _minimize(loss_and_gradient, start)
+    squares = [features._replace(values=features.values**2).transposed_times(used), used @ earlier**2, [used.sum()]]
+    return _minimize(loss_and_gradient, start, penalty + _TYPICAL_VARIANCE * np.concatenate(squares))
 
 
-def _minimize(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray) -> np.ndarray:
-    """L-BFGS with backtracking, for a strictly convex objective."""
+def _minimize(
+    objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, curvatures: np.ndarray
+) -> np.ndarray:
+    """L-BFGS with backtracking, for a strictly convex objective with roughly these ``curvatures`` by axis."""
     history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=_REMEMBERED_STEPS)
     loss, gradient = objective(point)
     for _ in range(_MAX_STEPS):
-        step = -_newton_direction(gradient, history)
+        step = -_newton_direction(gradient, history, curvatures)
         new_loss, new_gradient = objective(point + step)
         while new_loss > loss + 1e-4 * gradient @ step and np.abs(step).max() > _TOLERANCE:
             step /= 2
@@ -102,15 +107,17 @@ def _minimize(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point
     return point
 
 
-def _newton_direction(gradient: np.ndarray, history: deque[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+def _newton_direction(
+    gradient: np.ndarray, history: deque[tuple[np.ndarray, np.ndarray]], curvatures: np.ndarray
+) -> np.ndarray:
     if not history:
-        return gradient / max(1.0, np.linalg.norm(gradient))
+        return gradient / curvatures / max(1.0, np.abs(gradient / curvatures).max())
     direction, shares = gradient.copy(), []
     for step, change in reversed(history):
         shares.append(step @ direction / (step @ change))
         direction -= shares[-1] * change
     step, change = history[-1]
-    direction *= step @ change / (change @ change)
+    direction *= step @ change / (change @ (change / curvatures)) / curvatures
     for (step, change), share in zip(history, reversed(shares)):
         direction += (share - change @ direction / (step @ change)) * step
     return direction

@@ -34,6 +34,9 @@ _STEM_BYTES = (4, 5)
 _PORTION_BYTES = 4 << 20
 # Chance gives a feature this much evidence, twice its log-likelihood ratio, once in about a thousand.
 _CONVINCING_EVIDENCE = 10.8
+# Common words can be significant only because a category leans to one language. Demanding a strong effect
+# keeps them out, and with them most entries of the matrix.
+_MIN_ODDS_RATIO = 4
 _TYPICAL_WORDS = 200
 _FAMILY_SHINGLE_WORDS = 5
 
@@ -213,11 +216,12 @@ def _select_features(sample: DataFrame, n_links: int, limit: int) -> tuple[np.nd
 
 
 def _evidence(positives: str, n_all: int, n_positive: int) -> str:
-    """SQL for the G statistic of a feature's ``n`` documents against the category's share, or 0 if below it."""
+    """SQL for the G statistic of a feature's ``n`` documents against the category's share; 0 for weak effects."""
     share = n_positive / n_all
     observed = {positives: f"{share!r}D", f"(n - {positives})": f"{1 - share!r}D"}
     terms = " + ".join(f"IF({seen} > 0, {seen} * ln({seen} / (n * {chance})), 0)" for seen, chance in observed.items())
-    return f"IF({positives} > n * {share!r}D, 2 * ({terms}), 0)"
+    least_odds = _MIN_ODDS_RATIO * share / (1 - share)
+    return f"IF({positives} > (n - {positives}) * {least_odds!r}D, 2 * ({terms}), 0)"
 
 
 def _gather(sample: DataFrame, features: np.ndarray, n_links: int) -> tuple[SparseRows, np.ndarray, np.ndarray]:
