@@ -1,3 +1,4 @@
+-- The words of each document that lie in a ten-word window of a benchmark item.
 WITH split AS (
     SELECT is_item, id, row_number() OVER () AS text_number, regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),

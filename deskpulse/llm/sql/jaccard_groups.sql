@@ -1,3 +1,4 @@
+-- Groups of documents whose five-word shingles overlap by 80 percent, from all pairs that share one.
 WITH RECURSIVE split AS (
     SELECT doc_id, regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),

@@ -1,3 +1,4 @@
+-- Where the three exact license phrases begin in each document.
 WITH split AS (
     SELECT doc_id, regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),

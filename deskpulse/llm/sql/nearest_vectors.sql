@@ -1,3 +1,4 @@
+-- The ten highest integer inner products of every hundredth embedding.
 WITH components AS (
     SELECT vec_id, generate_subscripts(embedding, 1) AS axis, floor(1024 * unnest(embedding)::DOUBLE)::BIGINT AS x
     FROM embeddings

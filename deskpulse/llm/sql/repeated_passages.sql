@@ -1,3 +1,4 @@
+-- What is left of each document without the 50-word windows that a smaller id has too.
 WITH split AS (
     SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents
 ), numbered AS (

@@ -37,20 +37,20 @@ def token_ids(data_dir) -> dict[int, list[int]]:
 
 
 @pytest.mark.parametrize(
-    "query",
+    ("query", "sql"),
     [
-        queries.license_scan,
-        queries.repeated_passages,
-        queries.jaccard_groups,
-        queries.nearest_vectors,
-        queries.benchmark_contamination,
+        (queries.license_scan, "license_phrases"),
+        (queries.repeated_passages, "repeated_passages"),
+        (queries.jaccard_groups, "jaccard_groups"),
+        (queries.nearest_vectors, "nearest_vectors"),
+        (queries.benchmark_contamination, "benchmark_contamination"),
     ],
 )
-def test_query_matches_its_sql(spark, data_dir, query):
+def test_query_matches_its_sql(spark, data_dir, query, sql):
     with duckdb.connect() as connection:
         for name in ("documents", "embeddings", "benchmark"):
             connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
-        expected = connection.sql((Path(queries.__file__).parent / "sql" / f"{query.__name__}.sql").read_text())
+        expected = connection.sql((Path(queries.__file__).parent / "sql" / f"{sql}.sql").read_text())
         assert_same_rows(query(spark, data_dir).select(expected.columns).collect(), expected.fetchall())
 
 
