@@ -10,7 +10,7 @@ reads only the partitions that it touches, so its cost follows its own size and
 
 import json
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from itertools import chain
 from uuid import uuid4
 
@@ -212,7 +212,7 @@ class KeyedTable:
         number = ranges.get(self._stored_schema[key].dataType.typeName(), "0")
         return f"IF({key} IS NULL, -1, pmod({number}, {_MAX_PARTITIONS}))"
 
-    def _current(self, histories: Iterable[list[str]], scope: Scope | None = None, where: str = "true") -> DataFrame:
+    def _current(self, histories: Collection[list[str]], scope: Scope | None = None, where: str = "true") -> DataFrame:
         """The newest row of each key. While the later folders are small, the bulk is filtered, not shuffled."""
 
         def newest(folders: list[str]) -> DataFrame:
