@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, in five stages.
 
-A stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` holds the ``labels`` and ``benchmark`` tables. All
-but the last return the rows that they keep, with the columns that they were given, whatever their names.
+A stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` holds the tables ``documents``, ``labels`` and
+``benchmark``. All but the last return the rows that they keep, with all the columns that they were given.
 
 In every stage a null text counts as empty and an empty table stays empty. A row without a ``doc_id`` could
 not be traced from the sequences back to its source, so each stage drops it.
@@ -23,9 +23,12 @@ from deskpulse.sources.scratch import materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that a classifier chain, fitted on the labelled ones, rejects. Repeated rows stay."""
-    docs = docs.where("doc_id IS NOT NULL")
-    return fit_toxicity(docs, read_corpus_table(spark, sf_dir, "labels")).keep_clean(docs)
+    """Drop the rows that a classifier chain rejects, which learns from the folder's labelled documents.
+
+    Each row is judged on its own, so repeated ones stay or go together.
+    """
+    model = fit_toxicity(*(read_corpus_table(spark, sf_dir, name) for name in ("documents", "labels")))
+    return model.keep_clean(docs.where("doc_id IS NOT NULL"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -76,9 +79,11 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table, storing what each keeps as Parquet for the next."""
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    *filters, (_, last_stage) = STAGES
+    with workspace(spark) as keep:
+        for _, stage in filters:
+            docs = materialize(stage(spark, docs, sf_dir))
+        return keep(last_stage(spark, docs, sf_dir))
 
 
 def _unused_name() -> str:

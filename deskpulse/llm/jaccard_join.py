@@ -6,10 +6,11 @@
 3. Every prefix token's list has a *leader*, its smallest set. A set goes once to the *circle* of each of
    its lists' leaders. Similar sets mostly agree on those, so they travel a few times, not once per token.
    A pair is reported only in the circle of its first common token, hence exactly once.
-4. A large circle is cut into blocks, and each pair of blocks is joined by its own task (``set_relations``).
-   It returns a spanning forest and link counts, not pairs.
+4. A large circle is cut into blocks, and each pair of blocks, a *tile*, is joined on its own
+   (``set_relations``). That returns a spanning forest and link counts, not pairs.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
@@ -33,6 +34,8 @@ from deskpulse.sources.tables import union_all
 
 # Toward a block's limit, a set counts once for every so many bytes of tokens, and at least once.
 _TYPICAL_SET_BYTES = 8192
+_MIN_BLOCK_SETS = 64
+_TILES_PER_PARTITION = 2
 
 
 def near_duplicates(
@@ -160,9 +163,7 @@ class _Gathering:
 
 def _join_circles(circles: DataFrame, threshold: Fraction, block_sets: int) -> DataFrame:
     """Per set and pair of blocks: the ``root`` that links join it to there, and its ``n_links`` there."""
-    weight = f"greatest(1, octet_length(shared) / {_TYPICAL_SET_BYTES})"
-    sizes = circles.groupBy("leader").agg(*exprs(f"ceil(sum({weight}) / {block_sets:d}) AS n_blocks"))
-    sized = lookup(circles, materialize(sizes.where("n_blocks > 1")), "leader", ["set_id"]).fillna(1, "n_blocks")
+    sized = lookup(circles, _block_counts(circles, block_sets), "leader", ["set_id"]).fillna(1, "n_blocks")
     paired = sized.selectExpr(
         "*", "pmod(xxhash64(set_id), n_blocks) AS block", "explode(sequence(0, n_blocks - 1)) AS other"
     )
@@ -174,6 +175,21 @@ def _join_circles(circles: DataFrame, threshold: Fraction, block_sets: int) -> D
     return tiles.groupBy("leader", "low", "high").applyInArrow(join_tile, "set_id long, root long, n_links long")
 
 
+def _block_counts(circles: DataFrame, max_block_sets: int) -> DataFrame:
+    """The ``n_blocks`` of each circle that may need several.
+
+    Work grows with the square of a circle's size. So blocks are made smaller than memory demands if the
+    large circles would otherwise leave most shuffle partitions idle.
+    """
+    weight = f"greatest(1, octet_length(shared) / {_TYPICAL_SET_BYTES})"
+    measures = exprs("count(*) AS n_sets", f"ceil(sum({weight}) / {max_block_sets:d}) AS for_memory")
+    large = materialize(circles.groupBy("leader").agg(*measures).where(f"for_memory > 1 OR n_sets > {_MIN_BLOCK_SETS}"))
+    n_pairs = large.selectExpr("sum(pow(n_sets, 2)) / 2").first()[0] or 0
+    n_tiles = _TILES_PER_PARTITION * int(circles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    for_balance = f"ceil(n_sets / {max(_MIN_BLOCK_SETS, math.isqrt(int(n_pairs / n_tiles)))})"
+    return large.selectExpr("leader", f"least(greatest(for_memory, {for_balance}), ceil(n_sets / 2)) AS n_blocks")
+
+
 def _join_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
     ids, copies, blocks, low, high = (tile[name].to_numpy() for name in ("set_id", "copies", "block", "low", "high"))
     sets = _unpack_sets(tile)

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from deskpulse.functions.sql import exprs
 from deskpulse.llm.words import NOT_ALPHANUMERIC, folded, split_words
-from deskpulse.sources.scratch import materialize, new_folder
+from deskpulse.sources.scratch import materialize, new_folder, store
 
 # No word is empty, so this term can close every document. Its position is the document's length.
 _END_TERM = "xxhash64('')"
 _BYTES_PER_WORD = 48
 _SALTS = 64
+# Suspect ids are hashed into this many marks, a set of bounded size that keeps most texts out of a shuffle.
+_MAX_MARKS = 2**22
 
 
 @dataclass(frozen=True)
@@ -30,13 +32,13 @@ class Phrases:
         return cls(stored, (stored.selectExpr(size).first()[0] or 0) <= broadcast_bytes)
 
     def attach(self, places: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
-        """Join rows of ``doc_id`` and ``position`` to a table derived from these phrases.
+        """Join places in documents or phrases to a table derived from these phrases.
 
         It is broadcast if they are small. Otherwise the places are salted, as one key may hold most.
         """
         if self.is_small:
             return places.join(F.broadcast(table), key, how)
-        salted = places.selectExpr("*", f"pmod(hash(doc_id, position), {_SALTS}) AS salt")
+        salted = places.selectExpr("*", f"pmod(hash(*), {_SALTS}) AS salt")
         repeated = table.selectExpr("*", f"explode(sequence(0, {_SALTS - 1})) AS salt")
         return salted.join(repeated, [key, "salt"], how).drop("salt")
 
@@ -67,9 +69,7 @@ class PhraseIndex:
         if only_for is not None:
             terms = _slots(only_for).select("term").union(spark.sql(f"SELECT {_END_TERM}")).distinct()
             postings = only_for.attach(postings, terms, "term", "left_semi")
-        folder = folder or new_folder(spark, "postings")
-        postings.sortWithinPartitions("term").write.parquet(folder)
-        return cls(texts, spark.read.schema(postings.schema).parquet(folder))
+        return cls(texts, store(postings.sortWithinPartitions("term"), folder or new_folder(spark, "postings")))
 
     def lengths(self) -> DataFrame:
         """The ``n_words`` of every ``doc_id``; the greatest, if rows share an id."""
@@ -98,8 +98,9 @@ class PhraseIndex:
 
         A phrase with fewer words repeats its last one.
         """
-        frequencies = self.postings.groupBy("term").agg(*exprs("count(*) AS frequency"))
-        slots = _slots(phrases).join(frequencies, "term", "left")
+        counted = self.postings.groupBy("term").agg(*exprs("count(*) AS frequency"))
+        frequencies = counted.join(_slots(phrases).select("term").distinct(), "term")
+        slots = phrases.attach(_slots(phrases), frequencies, "term", "left")
         rarest_first = exprs("sort_array(collect_list(struct(frequency, offset, term))) AS slots")
         possible = slots.groupBy("phrase_id").agg(*rarest_first).where("slots[0].frequency IS NOT NULL")
         wanted = possible.selectExpr("*", f"explode(sequence(1, {n_lists:d})) AS rarity")
@@ -116,12 +117,16 @@ class PhraseIndex:
 
     def _confirm(self, places: DataFrame, slop: int) -> DataFrame:
         """The places where the text really has the ``words``. Each document is split once for all of its."""
-        suspects = places.groupBy("doc_id").agg(*exprs("collect_list(struct(phrase_id, position, words)) AS places"))
+        gathered = exprs("collect_list(struct(phrase_id, position, words)) AS places")
+        suspects = materialize(places.groupBy("doc_id").agg(*gathered))
+        mark = f"pmod(xxhash64(doc_id), {_MAX_MARKS})"
+        marks = F.broadcast(suspects.selectExpr(f"{mark} AS mark").distinct())
+        marked_texts = self.texts.join(marks, F.expr(f"{mark} = mark"), "left_semi")
         found = folded("get(text_words, place.position + offset + shift)")
         is_near = f"exists(sequence({-slop:d}, {slop:d}), shift -> {found} <=> place.words[offset])"
         matches = f"filter(places, place -> forall(sequence(0, size(place.words) - 1), offset -> {is_near}))"
         per_text = f"transform(array({split_words('text', NOT_ALPHANUMERIC)}), text_words -> {matches})[0]"
-        confirmed = self.texts.join(suspects, "doc_id").selectExpr("doc_id", f"inline({per_text})")
+        confirmed = marked_texts.join(suspects, "doc_id").selectExpr("doc_id", f"inline({per_text})")
         return confirmed.select("doc_id", "phrase_id", "position").distinct()
 
 

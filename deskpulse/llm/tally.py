@@ -39,7 +39,7 @@ _NOT_GIVEN = np.empty(0, np.int64)
 
 @dataclass(frozen=True)
 class Tally:
-    """One round of questions and answers over ``n_buckets`` buckets.
+    """One exchange of questions and answers over ``n_buckets`` buckets.
 
     With ``short_keys`` only 32 bits besides the bucket are sent. About one fingerprint in a thousand then
     shares its totals with another, the same way in every shard, which suits filters and orderings.

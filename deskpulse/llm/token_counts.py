@@ -29,7 +29,8 @@ def length_histogram(docs: DataFrame, tokenizer_path: str | None = None) -> Data
         One row per length that occurs: ``n_tokens``, ``n_docs``, the suffix sums ``docs_at_least`` and
         ``tokens_at_least`` over documents of that length or more, the corpus's ``total_docs`` and
         ``total_tokens``, the ``quantile`` that the length stands for, and the ``truncated_tokens`` left
-        if every document were cut to it.
+        if every document were cut to it. Down to the next length, each token less of limit loses
+        ``docs_at_least`` more; ``truncated_totals`` works that out for any limits.
     """
     tokenizer = share_tokenizer(docs.sparkSession, tokenizer_path)
 

@@ -3,7 +3,7 @@
 import os
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -22,7 +22,8 @@ ID_TYPE = np.dtype("<u4")
 ENCODABLE_TEXT = "make_valid_utf8(coalesce(text, '')) AS text"
 
 _PORTION_BYTES = 4 << 20
-_CALL_BYTES = 128 << 10
+# Encodings are heavy objects. A few at a time stay in the processor's cache.
+_TEXTS_PER_CALL = 16
 _MAX_KNOWN_WORDS = 1_000_000
 _SPACING_PROBE = " Two  words,\tit's\n\n12 34 . . \r\nend "
 
@@ -76,12 +77,12 @@ class Encoder:
         return ids, word_offsets[words.offsets.to_numpy()]
 
     def _tokenize(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
-        ids, lengths = [np.empty(0, ID_TYPE)], []
-        for rows in portions(texts, _CALL_BYTES):
-            encodings = self._tokenizer.encode_batch_fast(texts[rows].to_pylist(), add_special_tokens=False)
-            lengths += map(len, encodings)
-            ids.append(np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), ID_TYPE))
-        return np.concatenate(ids), offsets_of(lengths)
+        ids, lengths = [], []
+        for some in batched(texts.to_pylist(), _TEXTS_PER_CALL):
+            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
+                ids += encoding.ids
+                lengths.append(len(encoding))
+        return np.array(ids, ID_TYPE), offsets_of(lengths)
 
 
 @lru_cache(maxsize=1)

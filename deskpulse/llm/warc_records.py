@@ -53,13 +53,13 @@ class Capture:
 
     def revisit(self, date: str, n_bytes: int, original: "Capture") -> bytes:
         """A record that points to the one which holds the same payload."""
-        reference = {
+        pointer = {
             "WARC-Profile": REVISIT_PROFILE,
             "WARC-Refers-To": original.record_id,
             "WARC-Refers-To-Target-URI": original.uri,
             "WARC-Refers-To-Date": date,
         }
-        return _record(self._headers("revisit", date) | reference, _http_head(n_bytes))
+        return _record(self._headers("revisit", date) | pointer, _http_head(n_bytes))
 
     def _headers(self, record_type: str, date: str) -> dict[str, str]:
         return {

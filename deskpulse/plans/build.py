@@ -1,6 +1,7 @@
 """The full batch build: raw tables, nine models, eleven checks, a gate and three reports."""
 
-from collections.abc import Callable, Mapping
+from collections import ChainMap
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from deskpulse.functions.sql import literal
 from deskpulse.models import intermediate, marts
 from deskpulse.models.marts import Roster
-from deskpulse.models.staging import CONVERSATIONS, EVENTS, EXPORTS, Export
+from deskpulse.models.staging import EXPORTS
 from deskpulse.plans.concurrency import run_together, write_together
 from deskpulse.plans.ingest import open_exports
 from deskpulse.quality.checks import run_checks, standard_checks
@@ -20,6 +21,14 @@ from deskpulse.sources.warehouse import LAYER_OF, Warehouse
 
 REPORTS = ("agent_scorecard", "frt_distribution", "top_tags")
 
+_MODEL_INPUTS = {
+    "fct_conversations": ("stg_conversations", "stg_parts", "dim_agents"),
+    "assignment_history": ("stg_parts", "dim_agents"),
+    "admin_messages": ("stg_parts",),
+    "first_response": ("fct_conversations",),
+    "fct_agent_daily": ("dim_agents", "admin_messages", "fct_conversations"),
+}
+
 
 @dataclass(frozen=True)
 class Build:
@@ -78,13 +87,11 @@ def build_warehouse(
     warehouse = Warehouse(spark, output)
     _withdraw_earlier_run(warehouse)
 
-    def load_and_stage(export: Export) -> dict[str, DataFrame]:
-        raw = warehouse.write(export.table, exports[export.table])
-        return {export.table: raw, export.model: warehouse.write(export.model, export.stage(raw))}
-
-    loaded = run_together(spark, {export.table: partial(load_and_stage, export) for export in EXPORTS})
-    tables = {**loaded[CONVERSATIONS.table], **loaded[EVENTS.table]}
-    return finish_build(warehouse, tables, roster, settings)
+    loading = {}
+    for export in EXPORTS:
+        loading[export.table] = partial(warehouse.write, export.table, exports[export.table])
+        loading[export.model] = partial(_store, warehouse, export.model, export.stage)
+    return _build(warehouse, loading, {export.model: [export.table] for export in EXPORTS}, roster, settings)
 
 
 def _withdraw_earlier_run(warehouse: Warehouse) -> None:
@@ -96,55 +103,65 @@ def _withdraw_earlier_run(warehouse: Warehouse) -> None:
     warehouse.withdraw({*LAYER_OF.values(), "reports", "dashboard", "workbook"})
 
 
-def build_on_staging[T](
-    warehouse: Warehouse,
-    staged: Mapping[str, DataFrame],
-    roster: Roster,
-    settings: Settings,
-    review: Callable[[Mapping[str, DataFrame]], T],
-) -> tuple[dict[str, DataFrame], T]:
-    """Store the intermediate models and marts of the stored staging tables, and ``review`` them.
+def build_on_staging(
+    warehouse: Warehouse, staged: Mapping[str, DataFrame], roster: Roster, settings: Settings
+) -> dict[str, DataFrame]:
+    """Store the intermediate models and marts of the stored staging tables; return those and these."""
+    return run_together(warehouse.spark, {**_given(staged), **_model_jobs(warehouse, roster, settings)}, _MODEL_INPUTS)
 
-    No check or report reads the daily fact, so that is built meanwhile. Returns all tables by name, and
-    what ``review`` made of the others.
-    """
-    spark = warehouse.spark
-    conversations, parts = staged[CONVERSATIONS.model], staged[EVENTS.model]
-    agents = marts.dim_agents(spark, roster)
-
-    def store(name: str, model: Callable[..., DataFrame], *arguments) -> DataFrame:
-        return warehouse.write(name, model(*arguments))
-
-    recipes = {
-        "fct_conversations": (marts.fct_conversations, conversations, parts, agents),
-        "assignment_history": (intermediate.assignment_history, parts, agents),
-        "admin_messages": (intermediate.admin_messages, parts),
-        "dim_date": (marts.dim_date, spark, settings.calendar_start, settings.calendar_end),
-        "dim_agents": (marts.dim_agents, spark, agents),
-    }
-    tables = {**staged, **run_together(spark, {name: partial(store, name, *how) for name, how in recipes.items()})}
-    fact, messages = tables["fct_conversations"], tables["admin_messages"]
 
-    def store_responses_and_review() -> tuple[DataFrame, T]:
-        # The fact already holds these columns, which saves another pass over the events.
-        responses = warehouse.write("first_response", fact.selectExpr(*intermediate.FIRST_RESPONSE_COLUMNS))
-        return responses, review({**tables, "first_response": responses})
+def finish_build(warehouse: Warehouse, staged: Mapping[str, DataFrame], roster: Roster, settings: Settings) -> Build:
+    """Build on the stored staging tables, run the checks and, only if all pass, store the reports."""
+    return _build(warehouse, _given(staged), {}, roster, settings)
 
-    daily = (marts.fct_agent_daily, agents, messages, fact, settings.first_day, settings.as_of)
-    done = run_together(spark, {"daily": partial(store, "fct_agent_daily", *daily), "rest": store_responses_and_review})
-    responses, outcome = done["rest"]
-    return {**tables, "first_response": responses, "fct_agent_daily": done["daily"]}, outcome
 
+def _given(tables: Mapping[str, DataFrame]) -> dict[str, Callable[[], DataFrame]]:
+    return {name: partial(tables.get, name) for name in tables}
+
+
+def _store(warehouse: Warehouse, name: str, model: Callable[..., DataFrame], *inputs: DataFrame) -> DataFrame:
+    return warehouse.write(name, model(*inputs))
 
-def finish_build(warehouse: Warehouse, staged: Mapping[str, DataFrame], roster: Roster, settings: Settings) -> Build:
-    """Build on the stored staging tables, run the checks and, only if all pass, store the reports."""
 
-    def check_and_report(tables: Mapping[str, DataFrame]) -> tuple[dict[str, int], dict[str, DataFrame]]:
-        failures = dict(run_checks(tables, standard_checks(settings)).collect())
-        return failures, {} if any(failures.values()) else store_reports(warehouse, tables)
+def _model_jobs(warehouse: Warehouse, roster: Roster, settings: Settings) -> dict[str, Callable[..., DataFrame]]:
+    spark = warehouse.spark
+    models = {
+        "dim_date": partial(marts.dim_date, spark, settings.calendar_start, settings.calendar_end),
+        "dim_agents": partial(marts.dim_agents, spark, roster),
+        "fct_conversations": marts.fct_conversations,
+        "assignment_history": intermediate.assignment_history,
+        "admin_messages": intermediate.admin_messages,
+        # The fact already holds these columns, which saves another pass over the events.
+        "first_response": lambda fact: fact.selectExpr(*intermediate.FIRST_RESPONSE_COLUMNS),
+        "fct_agent_daily": partial(marts.fct_agent_daily, first_day=settings.first_day, as_of=settings.as_of),
+    }
+    return {name: partial(_store, warehouse, name, model) for name, model in models.items()}
 
-    tables, outcome = build_on_staging(warehouse, staged, roster, settings, check_and_report)
-    return Build(tables, *outcome)
+
+def _build(
+    warehouse: Warehouse,
+    staging: Mapping[str, Callable[..., DataFrame]],
+    staging_inputs: Mapping[str, Sequence[str]],
+    roster: Roster,
+    settings: Settings,
+) -> Build:
+    """Write each table as soon as its inputs are stored, and check it as soon as it is."""
+    checks = standard_checks(settings)
+    checked = {f"checks of {check.table}": check.table for check in checks}
+
+    def count_failures(name: str, table: DataFrame) -> dict[str, int]:
+        return dict(run_checks({name: table}, (check for check in checks if check.table == name)).collect())
+
+    def gate(fact: DataFrame, agents: DataFrame, *counts: dict[str, int]) -> tuple[dict, dict]:
+        failures = dict(ChainMap(*counts))
+        sources = {"fct_conversations": fact, "dim_agents": agents}
+        return failures, {} if any(failures.values()) else store_reports(warehouse, sources)
+
+    writing = {**staging, **_model_jobs(warehouse, roster, settings)}
+    jobs = {**writing, **{job: partial(count_failures, name) for job, name in checked.items()}, "gate": gate}
+    inputs = {**staging_inputs, **_MODEL_INPUTS, **{job: [name] for job, name in checked.items()}}
+    done = run_together(warehouse.spark, jobs, {**inputs, "gate": ["fct_conversations", "dim_agents", *checked]})
+    return Build({name: done[name] for name in writing}, *done["gate"])
 
 
 def store_reports(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

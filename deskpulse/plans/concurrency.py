@@ -1,7 +1,7 @@
 """Submitting independent Spark jobs side by side."""
 
-from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextvars import copy_context
 from functools import partial
 
@@ -11,15 +11,22 @@ from pyspark.sql import DataFrame, SparkSession
 from deskpulse.sources.warehouse import Warehouse
 
 
-def run_together[T](spark: SparkSession, jobs: Mapping[str, Callable[[], T]]) -> dict[str, T]:
+def run_together[T](
+    spark: SparkSession, jobs: Mapping[str, Callable[..., T]], inputs: Mapping[str, Sequence[str]] | None = None
+) -> dict[str, T]:
     """Run jobs at once, so that one's last tasks do not leave the cluster idle; return results by name.
 
-    If a job fails, its error is raised once all have ended.
+    A job that has ``inputs`` waits for those earlier jobs and is called with their results. If a job fails,
+    its error is raised once all have ended.
     """
+    futures: dict[str, Future[T]] = {}
+
+    def run(name: str) -> T:
+        return jobs[name](*(futures[earlier].result() for earlier in (inputs or {}).get(name, ())))
+
     with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
-        futures = {
-            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for name, job in jobs.items()
-        }
+        for name in jobs:
+            futures[name] = pool.submit(copy_context().run, inheritable_thread_target(spark)(run), name)
     return {name: future.result() for name, future in futures.items()}
 
 

@@ -11,7 +11,7 @@ from deskpulse.plans.quarantine import build_with_quarantine
 from deskpulse.settings import Settings
 from deskpulse.sources.releases import Releases
 from deskpulse.sources.schemas import RAW_CONVERSATIONS, RAW_EVENTS
-from deskpulse.sources.warehouse import Warehouse
+from deskpulse.sources.warehouse import LAYER_OF, Warehouse
 from tests.comparison import assert_same_rows, sql_rows
 from tests.rows import ADA, ROSTER, at, cells, conversation, event, rated, tagged, write_export, write_parquet
 
@@ -75,7 +75,8 @@ def test_a_build_replaces_earlier_and_stopped_ones(spark, tmp_path, exports):
 
     with pytest.raises(Exception, match="unreadable_created_at"):
         build([conversation(8, created_at="soon")])
-    assert warehouse.register_views() == [RAW_CONVERSATIONS, RAW_EVENTS, "stg_parts"]
+    never_rebuilt = {"stg_conversations", "first_response", "fct_conversations", "fct_agent_daily"}
+    assert LAYER_OF.keys() - warehouse.register_views() == never_rebuilt
     with pytest.raises(FileNotFoundError):
         warehouse.read("fct_conversations")
     with pytest.raises(Exception, match="TABLE_OR_VIEW_NOT_FOUND"):
