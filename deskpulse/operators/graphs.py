@@ -90,7 +90,8 @@ def _towards_stars(edges: DataFrame) -> DataFrame:
 
 def _with_smallest_neighbour(edges: DataFrame, of: str) -> DataFrame:
     smallest = edges.groupBy("high").agg(*exprs("min(low) AS smallest")).toDF(of, "smallest")
-    return lookup(edges, smallest, of, ["high", "low"])
+    # Spark cannot split a hub's edges in a join that shares its shuffle with an aggregate.
+    return lookup(edges, materialize(smallest), of, ["high", "low"])
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
