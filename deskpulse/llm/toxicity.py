@@ -31,7 +31,8 @@ CATEGORIES = (*CATEGORY_CUES, "toxic")
 THRESHOLD = 0.3
 
 _STEM_BYTES = (4, 5)
-_PORTION_BYTES = 4 << 20
+# Hashing words and stems takes about twenty times the memory of their text.
+_PORTION_BYTES = 1 << 20
 # Chance gives a feature this much evidence, twice its log-likelihood ratio, once in about a thousand.
 _CONVINCING_EVIDENCE = 10.8
 # Common words can be significant only because a category leans to one language. Demanding a strong effect
