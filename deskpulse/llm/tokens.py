@@ -46,6 +46,8 @@ def encoded(
     for batch in batches:
         for rows in portions(batch["text"], _PORTION_BYTES):
             yield batch[rows], *encoder.encode(batch["text"][rows].cast(pa.string()))
+    # The worker outlives this task, and Arrow would otherwise keep the freed hash tables of its words resident.
+    pa.default_memory_pool().release_unused()
 
 
 class Encoder:
