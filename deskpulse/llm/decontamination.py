@@ -9,7 +9,7 @@ from deskpulse.llm.words import folded_words
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, window: int = 10, broadcast_bytes: int = 64 << 20
+    docs: DataFrame, benchmark: DataFrame, window: int = 10, slop: int = 0, broadcast_bytes: int = 64 << 20
 ) -> DataFrame:
     """Measure how much of each document lies in ``window`` consecutive words of a benchmark item.
 
@@ -23,28 +23,44 @@ def find_contamination(
         docs: Rows of ``doc_id`` and ``text``.
         benchmark: Rows of ``item_id`` and ``text``.
         window: The number of words that count as a leak.
+        slop: How many places a word may stand from where the window's rarest word puts it. 1 finds leaks with a
+            word put in, or two others swapped. The words hit are those on which the exact window would lie.
         broadcast_bytes: The size up to which the windows are broadcast; beyond it, joins are salted.
 
     Returns:
-        Per document: ``doc_id``, ``n_words``, ``n_hit`` words inside a window, and the sorted ``item_ids``.
+        Per document: ``doc_id``, ``n_words``, ``n_hit`` words inside a window, the sorted ``item_ids``, and
+        the maximal ``spans`` of hit words as ``[start, end)``, counted from 0.
     """
+    if window < 1 or slop < 0:
+        raise ValueError("a window needs at least one word, and the slop cannot be negative")
     with workspace(docs.sparkSession) as keep:
         windows = Phrases.store(_windows(benchmark, window), broadcast_bytes)
         index = PhraseIndex.build(docs, only_for=windows)
         described = windows.rows.selectExpr("phrase_id", "size(words) AS length", "item_ids")
-        matches = windows.attach(index.search(windows), described, "phrase_id")
+        matches = windows.attach(index.search(windows, slop), described, "phrase_id")
         hits = matches.groupBy("doc_id").agg(
             *exprs(
-                "size(array_distinct(flatten(collect_set(sequence(position, position + length - 1))))) AS n_hit",
+                "sort_array(array_distinct(flatten(collect_set(sequence(position, position + length - 1))))) AS hit",
                 "sort_array(array_distinct(flatten(collect_set(item_ids)))) AS item_ids",
             )
         )
-        every_document = index.lengths().join(hits, "doc_id", "left")
-        return keep(
-            every_document.selectExpr(
-                "doc_id", "n_words", "coalesce(n_hit, 0L) AS n_hit", "coalesce(item_ids, array()) AS item_ids"
-            )
-        )
+        return keep(_described(index.lengths().join(hits, "doc_id", "left")))
+
+
+def _described(documents: DataFrame) -> DataFrame:
+    """The result's columns, from the sorted positions that are ``hit``."""
+    within_text = documents.selectExpr(
+        "* EXCEPT (hit)", "filter(coalesce(hit, array()), word -> word BETWEEN 0 AND n_words - 1) AS hit"
+    )
+    firsts = "filter(hit, (word, number) -> NOT get(hit, number - 1) <=> word - 1)"
+    lasts = "filter(hit, (word, number) -> NOT get(hit, number + 1) <=> word + 1)"
+    return within_text.selectExpr(
+        "doc_id",
+        "n_words",
+        "bigint(size(hit)) AS n_hit",
+        "coalesce(item_ids, array()) AS item_ids",
+        f"zip_with({firsts}, {lasts}, (first, last) -> struct(bigint(first) AS start, last + 1L AS end)) AS spans",
+    )
 
 
 def _windows(benchmark: DataFrame, window: int) -> DataFrame:

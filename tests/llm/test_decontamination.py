@@ -1,6 +1,7 @@
 """Phrase search and benchmark decontamination."""
 
 import random
+from itertools import pairwise
 
 import pytest
 
@@ -23,18 +24,32 @@ def test_contamination_matches_brute_force(spark, broadcast_bytes):
     items = list(enumerate([*(edited(rng, text, 1).upper().replace(" ", ", ") for text in quoted), *odd]))
     items += [items[0], (0, quoted[1]), (None, quoted[2]), (100, quoted[0])]
     found = find_contamination(table(spark, texts), table(spark, items, ITEMS), broadcast_bytes=broadcast_bytes)
-    assert_same_rows(found.collect(), brute_force.contamination(texts, items, 10))
+    assert_same_rows(found.drop("spans").collect(), brute_force.contamination(texts, items, 10))
+    for row in found.collect():
+        assert sum(end - start for start, end in row.spans) == row.n_hit
+        assert all(earlier.end < later.start for earlier, later in pairwise(row.spans))
 
 
 def test_rows_that_share_an_id_pool_their_hits_but_not_their_words(spark):
     docs = table(spark, [(1, "a b"), (1, "a b"), (1, "x x a b"), (2, "a x"), (2, "x b"), (None, "a b")])
     found = find_contamination(docs, table(spark, {5: "a b"}, ITEMS))
-    assert_same_rows(found.collect(), [(1, 4, 4, [5]), (2, 2, 0, [])])
+    assert_same_rows(found.collect(), [(1, 4, 4, [5], [(0, 4)]), (2, 2, 0, [], [])])
+
+
+def test_a_slop_finds_leaks_with_a_word_put_in_or_two_swapped(spark):
+    docs = table(spark, {1: "x a b c d y a b c d", 2: "a b x c d", 3: "a c b d", 4: "a x x b c d", 5: "b a c d"})
+    items = table(spark, {5: "a b c d"}, ITEMS)
+    exact, near = (
+        dict(find_contamination(docs, items, slop=slop).where("n_hit > 0").select("doc_id", "spans").collect())
+        for slop in (0, 1)
+    )
+    assert exact == {1: [(1, 5), (6, 10)]}
+    assert near == {**exact, 2: [(0, 4)], 3: [(0, 4)]}
 
 
 def test_empty_tables(spark):
     assert find_contamination(table(spark, {}), table(spark, {1: "a"}, ITEMS)).isEmpty()
-    assert find_contamination(table(spark, {1: "a"}), table(spark, {}, ITEMS)).collect() == [(1, 1, 0, [])]
+    assert find_contamination(table(spark, {1: "a"}), table(spark, {}, ITEMS)).collect() == [(1, 1, 0, [], [])]
 
 
 def test_a_stored_index_answers_phrase_and_proximity_queries(spark, tmp_path):
