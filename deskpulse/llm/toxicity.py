@@ -1,6 +1,6 @@
 """A toxicity filter: a chain of linear classifiers, one per category, that ends in the overall verdict.
 
-Features are a text's words and word stems. Spark counts them over the training sample and keeps those that
+Features are a text's words and word stems. Spark counts them over the training sample and keeps all that
 point to some category. The chain is fitted on that narrow matrix, and then scores whole texts in one pass.
 """
 
@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from deskpulse.functions.sql import exprs
 from deskpulse.llm import classifier_chain
-from deskpulse.llm.arrays import changes, find, from_cells, mix, rolling_hash, runs, to_cells
+from deskpulse.llm.arrays import changes, from_cells, mix, rolling_hash, runs, to_cells
 from deskpulse.llm.classifier_chain import SparseRows
 from deskpulse.llm.cluster import ship_library, workspace
+from deskpulse.llm.vocabulary import Vocabulary
 from deskpulse.llm.words import NOT_ALPHANUMERIC, Words, portions
 from deskpulse.sources.scratch import materialize
 
@@ -33,7 +34,8 @@ THRESHOLD = 0.3
 _STEM_BYTES = (4, 5)
 # Hashing words and stems takes about twenty times the memory of their text.
 _PORTION_BYTES = 1 << 20
-# Chance gives a feature this much evidence, twice its log-likelihood ratio, once in about a thousand.
+# Chance gives a feature this much evidence, twice its log-likelihood ratio, once in a hundred and in a thousand.
+_SIGNIFICANT_EVIDENCE = 6.6
 _CONVINCING_EVIDENCE = 10.8
 # Common words can be significant only because a category leans to one language. Demanding a strong effect
 # keeps them out, and with them most entries of the matrix.
@@ -44,10 +46,10 @@ _FAMILY_SHINGLE_WORDS = 5
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A fitted chain: its ``categories`` in order, the sorted hashes of its ``features``, and its ``links``."""
+    """A fitted chain: its ``categories`` in order, the ``vocabulary`` of its features, and its ``links``."""
 
     categories: tuple[str, ...]
-    features: np.ndarray
+    vocabulary: Vocabulary
     links: list[np.ndarray]
 
     def score(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -73,7 +75,7 @@ class ToxicityModel:
             probabilities = np.zeros((len(texts), len(self.links)))
             for rows in portions(texts, _PORTION_BYTES):
                 words = _words(texts[rows])
-                probabilities[rows] = classifier_chain.predict(self.links, _matrix(words, self.features))
+                probabilities[rows] = classifier_chain.predict(self.links, _matrix(words, self.vocabulary))
                 probabilities[rows][words.counts == 0] = 0
             offsets = np.arange(len(texts) + 1, dtype=np.int32) * len(self.links)
             return pa.ListArray.from_arrays(offsets, probabilities.ravel())
@@ -87,7 +89,6 @@ def fit_toxicity(
     categories: Sequence[str] = CATEGORIES,
     cues: Mapping[str, Sequence[str]] = CATEGORY_CUES,
     max_training_rows: int = 50_000,
-    max_features: int = 4096,
     n_folds: int = 4,
     penalty: float = 0.3,
 ) -> ToxicityModel:
@@ -104,7 +105,6 @@ def fit_toxicity(
         categories: The links in order. The last is the overall verdict.
         cues: Words for the categories that nobody labelled. A toxic document that has one is an example.
         max_training_rows: The bound on the sample of labelled documents, which is drawn by a hash of the id.
-        max_features: How many words and stems the models may use.
         n_folds: The number of folds for the predictions that later links learn from.
         penalty: The strength of the ridge penalty.
     """
@@ -116,15 +116,15 @@ def fit_toxicity(
     given = ["NULL" if name in cues else f"`{name}`" for name in categories]
     with workspace(docs.sparkSession):
         sample = materialize(_examples(docs, _sampled_labels(labels, given, max_training_rows), cue_hashes))
-        features, evidence = _select_features(sample, len(categories), max_features)
-        matrix, targets, families = _gather(sample, features, len(categories))
+        vocabulary, evidence = Vocabulary.gather(_telling_features(sample, len(categories)))
+        matrix, targets, families = _gather(sample, vocabulary, len(categories))
     # Scaling a feature down raises its penalty, so weak ones only explain what the convincing ones cannot.
     trust = evidence / (evidence + _CONVINCING_EVIDENCE)
     scaled = matrix._replace(values=matrix.values * trust[matrix.columns])
     links, _ = classifier_chain.fit(scaled, targets, families % n_folds, penalty)
     for weights in links:
-        weights[: len(features)] *= trust
-    return ToxicityModel(tuple(categories), features, links)
+        weights[: vocabulary.n_columns] *= trust
+    return ToxicityModel(tuple(categories), vocabulary, links)
 
 
 def _words(texts: pa.Array) -> Words:
@@ -148,14 +148,14 @@ def _occurrences(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(texts).astype(np.int64), np.concatenate(hashes)
 
 
-def _matrix(words: Words, features: np.ndarray) -> SparseRows:
+def _matrix(words: Words, vocabulary: Vocabulary) -> SparseRows:
     """Feature counts, damped so that a long text is not condemned by a few stray words."""
     texts, hashes = _occurrences(words)
-    columns = find(features, hashes)
+    columns = vocabulary.columns(hashes)
     cells, counts = np.unique(texts[columns >= 0] << 32 | columns[columns >= 0], return_counts=True)
     rows = cells >> 32
     values = np.log1p(2 * counts / np.sqrt(1 + words.counts[rows] / _TYPICAL_WORDS))
-    return SparseRows(rows, cells & 0xFFFFFFFF, values, len(words.counts), len(features))
+    return SparseRows(rows, cells & 0xFFFFFFFF, values, len(words.counts), vocabulary.n_columns)
 
 
 def _sampled_labels(labels: DataFrame, columns: Sequence[str], max_rows: int) -> DataFrame:
@@ -191,8 +191,8 @@ def _examples(docs: DataFrame, labels: DataFrame, cue_hashes: Mapping[int, np.nd
     return chosen.select("family", "example.labels", "example.text")
 
 
-def _select_features(sample: DataFrame, n_links: int, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted hashes of the features that most clearly point to some category, and the evidence for each."""
+def _telling_features(sample: DataFrame, n_links: int) -> DataFrame:
+    """Every ``feature`` that points to some category beyond chance, and the ``evidence`` for it."""
     counts = ["n", *(f"n_{number}" for number in range(n_links))]
 
     def count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -211,26 +211,27 @@ def _select_features(sample: DataFrame, n_links: int, limit: int) -> tuple[np.nd
     partial = sample.mapInArrow(count_documents, ", ".join(f"{name} long" for name in ["feature", *counts]))
     totals = partial.groupBy("feature").agg(*exprs(*(f"sum({name}) AS {name}" for name in counts)))
     weighed = totals.selectExpr("feature", f"array_max(array({', '.join(['0D', *evidence])})) AS evidence")
-    best = materialize(weighed.where("evidence > 0").orderBy(F.desc("evidence"), "feature").limit(limit)).toArrow()
-    features = best["feature"].to_numpy().view(np.uint64)
-    return np.sort(features), best["evidence"].to_numpy()[np.argsort(features)]
+    return weighed.where(f"evidence > {_SIGNIFICANT_EVIDENCE}")
 
 
 def _evidence(positives: str, n_all: int, n_positive: int) -> str:
-    """SQL for the G statistic of a feature's ``n`` documents against the category's share; 0 for weak effects."""
+    """SQL for the G statistic of a feature's ``n`` documents against the category's share.
+
+    It is 0 for a weak effect, and for a single example, which the model would only learn by heart.
+    """
     share = n_positive / n_all
     observed = {positives: f"{share!r}D", f"(n - {positives})": f"{1 - share!r}D"}
     terms = " + ".join(f"IF({seen} > 0, {seen} * ln({seen} / (n * {chance})), 0)" for seen, chance in observed.items())
     least_odds = _MIN_ODDS_RATIO * share / (1 - share)
-    return f"IF({positives} > (n - {positives}) * {least_odds!r}D, 2 * ({terms}), 0)"
+    return f"IF({positives} > greatest(1, (n - {positives}) * {least_odds!r}D), 2 * ({terms}), 0)"
 
 
-def _gather(sample: DataFrame, features: np.ndarray, n_links: int) -> tuple[SparseRows, np.ndarray, np.ndarray]:
+def _gather(sample: DataFrame, vocabulary: Vocabulary, n_links: int) -> tuple[SparseRows, np.ndarray, np.ndarray]:
     """The sample's matrix, labels and families. Both its rows and its columns are bounded."""
 
     def vectorize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, words, _ in _worded(batches):
-            matrix = _matrix(words, features)
+            matrix = _matrix(words, vocabulary)
             offsets = np.searchsorted(matrix.rows, np.arange(len(rows) + 1))
             entries = {"columns": matrix.columns.astype(np.int32), "values": matrix.values.astype(np.float32)}
             cells = {name: to_cells(values, offsets) for name, values in entries.items()}
@@ -240,6 +241,6 @@ def _gather(sample: DataFrame, features: np.ndarray, n_links: int) -> tuple[Spar
     table = vectors.toArrow().sort_by("family")
     (columns, offsets), (values, _) = from_cells(table["columns"], np.int32), from_cells(table["values"], np.float32)
     rows = np.repeat(np.arange(len(table)), np.diff(offsets))
-    matrix = SparseRows(rows, columns.astype(np.int64), values.astype(np.float64), len(table), len(features))
+    matrix = SparseRows(rows, columns.astype(np.int64), values.astype(np.float64), len(table), vocabulary.n_columns)
     labels = table["labels"].combine_chunks().flatten().to_numpy().reshape(-1, n_links)
     return matrix, labels, table["family"].to_numpy()

@@ -6,8 +6,10 @@ import numpy as np
 import pytest
 
 from deskpulse.llm import classifier_chain
+from deskpulse.llm.arrays import mix
 from deskpulse.llm.queries import read_corpus_table
 from deskpulse.llm.toxicity import fit_toxicity
+from deskpulse.llm.vocabulary import Vocabulary
 from tests.llm.corpora import ODD_TEXTS, prose, table
 
 LABELS = "doc_id long, toxic int"
@@ -23,6 +25,39 @@ def test_held_out_documents_of_the_sample(spark, samples):
     assert np.mean([row.is_toxic for row in rows if row.toxic == 0]) < 0.005
 
 
+def test_a_few_hundred_labels_catch_most_abuse_in_another_corpus(spark, samples):
+    small, large = (
+        [read_corpus_table(spark, str(samples / scale), name) for name in ("documents", "labels")]
+        for scale in ("sf0.01", "sf0.1")
+    )
+    unseen = large[0].join(small[0].select("text"), "text", "left_anti")
+    rows = fit_toxicity(*small).score(unseen).join(large[1], "doc_id").collect()
+    assert np.mean([row.is_toxic for row in rows if row.toxic == 1]) > 0.7
+    assert np.mean([row.is_toxic for row in rows if row.toxic == 0]) < 0.005
+
+
+def test_a_telling_word_counts_however_many_tell_more(spark):
+    rng = random.Random(2)
+    tirade = [f"{number:05d}x" for number in range(6_000)]
+    texts = [" ".join(rng.sample(tirade, len(tirade))) for _ in range(20)]
+    texts += [f"{prose(rng, 30)} zorch zorch" for _ in range(10)] + [prose(rng, 30) for _ in range(200)]
+    labels = {doc_id: int(doc_id < 30) for doc_id in range(len(texts))}
+    model = fit_toxicity(table(spark, enumerate(texts)), table(spark, labels, LABELS), categories=["toxic"])
+    assert model.vocabulary.n_columns > len(tirade)
+    assert [row.doc_id for row in model.keep_clean(table(spark, {1: "zorch zorch", 2: "hello"})).collect()] == [2]
+
+
+@pytest.mark.parametrize(("bits", "strangers_taken"), [(20, 0), (4, 5_000)])
+def test_a_vocabulary_is_bounded_and_yet_has_every_feature(spark, bits, strangers_taken):
+    members, strangers = np.split(mix(np.arange(10_000)), 2)
+    rows = [(feature, float(number)) for number, feature in enumerate(members.view(np.int64).tolist())]
+    vocabulary, evidence = Vocabulary.gather(table(spark, rows, "feature long, evidence double"), bits)
+    columns = vocabulary.columns(members)
+    assert len(vocabulary.slots) <= 3 * 2**bits
+    assert (columns >= 0).all() and (evidence[columns] >= np.arange(len(members))).all()
+    assert (vocabulary.columns(strangers) >= 0).sum() == strangers_taken
+
+
 def test_categories_and_odd_rows(spark):
     rng = random.Random(1)
     abuse = {0: "idiot blorf moron blorf", 1: "kill zorch hurt zorch"}
