@@ -8,6 +8,9 @@
    A pair is reported only in the circle of its first common token, hence exactly once.
 4. A large circle is cut into blocks, and each pair of blocks, a *tile*, is joined on its own
    (``set_relations``). That returns a spanning forest and link counts, not pairs.
+
+Counting every link takes all tiles. If only the groups are wanted, sets that are already connected need not
+meet, and a crowd of near copies costs work in proportion to its size instead of its square.
 """
 
 import math
@@ -19,6 +22,7 @@ from hashlib import blake2b
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from deskpulse.functions.sql import exprs
 from deskpulse.llm import tally
@@ -36,10 +40,17 @@ from deskpulse.sources.tables import union_all
 _TYPICAL_SET_BYTES = 8192
 _MIN_BLOCK_SETS = 64
 _TILES_PER_PARTITION = 2
+# Blocks of a second dealing overlap those of the first, which ties their groups together.
+_DEALINGS = 2
 
 
 def near_duplicates(
-    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, shard_bytes: int = 6 << 20, block_sets: int = 512
+    docs: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    shard_bytes: int = 6 << 20,
+    block_sets: int = 512,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link documents whose sets of shingles have a Jaccard similarity of ``threshold`` or more.
 
@@ -50,7 +61,8 @@ def near_duplicates(
 
     Returns:
         Per document: ``doc_id``, ``n_shingles``, ``component_id``, which is the smallest id that links
-        reach from it, itself included, and ``n_links``, the number of other documents similar to it.
+        reach from it, itself included, and with ``count_links`` also ``n_links``, the number of other
+        documents similar to it. The groups are the same either way.
     """
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("the threshold must lie in (0, 1], and a shingle needs at least one word")
@@ -61,11 +73,14 @@ def near_duplicates(
         of_set = ("min(doc_id) AS set_id", "count(*) AS copies", "max(n_shingles) AS size", "first(shared) AS shared")
         sets = materialize(hopeful.groupBy("set_key").agg(*exprs(*of_set)))
         circles = materialize(_circles(Shards(sets.drop("set_key"), "set_id", "shared", shard_bytes), similarity))
-        outcomes = materialize(_outcomes(sets, materialize(_join_circles(circles, similarity, block_sets))))
+        sized = lookup(circles, _block_counts(circles, block_sets), "leader", ["set_id"]).fillna(1, "n_blocks")
+        findings = _groups_and_links(sized, similarity) if count_links else _groups(sized, similarity)
+        outcomes = materialize(_outcomes(sets, findings))
 
         linked = lookup(hopeful.drop("shared"), outcomes, "set_key", ["doc_id"]).drop("set_key")
         unlinked = ("doc_id", "n_shingles", "doc_id AS component_id", "0L AS n_links")
-        return keep(documents.where("set_key IS NULL").selectExpr(*unlinked).unionByName(linked))
+        result = documents.where("set_key IS NULL").selectExpr(*unlinked).unionByName(linked)
+        return keep(result if count_links else result.drop("n_links"))
 
 
 def _ordered_sets(shards: DocumentShards, shingle_words: int, threshold: Fraction) -> DataFrame:
@@ -161,12 +176,60 @@ class _Gathering:
         return pair_hash(prefixes[:, None], classes[:, None] + [0, 1]).ravel(), 2 * n_prefix
 
 
-def _join_circles(circles: DataFrame, threshold: Fraction, block_sets: int) -> DataFrame:
-    """Per set and pair of blocks: the ``root`` that links join it to there, and its ``n_links`` there."""
-    sized = lookup(circles, _block_counts(circles, block_sets), "leader", ["set_id"]).fillna(1, "n_blocks")
-    paired = sized.selectExpr(
+def _groups_and_links(circles: DataFrame, threshold: Fraction) -> DataFrame:
+    """Rows that give a set's ``component``, and rows whose ``n_links`` add up to its number of links."""
+    links = materialize(_join_tiles(_all_tiles(circles), threshold))
+    return union_all([_components(links), links.drop("root")])
+
+
+def _groups(circles: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each set's ``component``, found without comparing the sets that are known to be in one.
+
+    A large circle's blocks are first joined only with themselves. That mostly connects its near copies into
+    one *main* group. Whoever is left outside then meets the whole circle, so no group is missed or split.
+    """
+    small, large = circles.where(f"n_blocks <= {_DEALINGS}"), circles.where(f"n_blocks > {_DEALINGS}")
+    blocks = ", ".join(f"{deal} * n_blocks + pmod(xxhash64(set_id, {deal}), n_blocks)" for deal in range(_DEALINGS))
+    dealt = large.selectExpr("*", f"explode(array({blocks})) AS block").selectExpr("*", "block AS other")
+    known = _components(_join_tiles(_all_tiles(small).unionByName(dealt), threshold))
+
+    placed = large.join(known, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    divided = materialize(_divided_circles(placed))
+    if divided.isEmpty():
+        return known
+    unsettled = lookup(placed, divided, "leader", ["set_id"]).where("main IS NOT NULL")
+    paired = unsettled.selectExpr(
+        "*",
+        "IF(component = main, n_outer + pmod(xxhash64(set_id), n_inner), pmod(xxhash64(set_id), n_outer)) AS block",
+        "explode(sequence(0, IF(component = main, n_outer, n_outer + n_inner) - 1)) AS other",
+    )
+    return _components(union_all([known.toDF("set_id", "root"), _join_tiles(paired, threshold)]))
+
+
+def _divided_circles(placed: DataFrame) -> DataFrame:
+    """Per circle with several components: the ``main`` one, its ``n_inner`` blocks and the others' ``n_outer``."""
+    sizes = placed.groupBy("leader", "n_blocks", "component").count()
+    shares = sizes.groupBy("leader", "n_blocks").agg(
+        *exprs("max(struct(count, component)).component AS main", "max(count) / sum(count) AS share")
+    )
+    return shares.where("share < 1").selectExpr(
+        "leader", "main", "ceil(n_blocks * share) AS n_inner", "ceil(n_blocks * (1 - share)) AS n_outer"
+    )
+
+
+def _components(links: DataFrame) -> DataFrame:
+    """The ``component`` of every ``set_id`` that is not itself the smallest of its group."""
+    return connected_components(links.selectExpr("set_id AS a", "root AS b")).toDF("set_id", "component")
+
+
+def _all_tiles(circles: DataFrame) -> DataFrame:
+    return circles.selectExpr(
         "*", "pmod(xxhash64(set_id), n_blocks) AS block", "explode(sequence(0, n_blocks - 1)) AS other"
     )
+
+
+def _join_tiles(paired: DataFrame, threshold: Fraction) -> DataFrame:
+    """Join each set's ``block`` with its ``other``. Per set and tile: its ``root`` and ``n_links`` there."""
     tiles = paired.selectExpr("*", "least(block, other) AS low", "greatest(block, other) AS high")
 
     def join_tile(tile: pa.Table) -> pa.Table:
@@ -214,13 +277,8 @@ def _unpack_sets(tile: pa.Table) -> Sequence[OrderedSet]:
     ]
 
 
-def _outcomes(sets: DataFrame, links: DataFrame) -> DataFrame:
+def _outcomes(sets: DataFrame, findings: DataFrame) -> DataFrame:
     """The ``component_id`` and ``n_links`` of every document that has a given ``set_key``."""
-    components = connected_components(links.selectExpr("set_id AS a", "root AS b"))
-    findings = [
-        sets.selectExpr("set_id", "set_key", "set_id AS component", "copies - 1 AS n_links"),
-        links.select("set_id", "n_links"),
-        components.selectExpr("node AS set_id", "component"),
-    ]
+    among_copies = sets.selectExpr("set_id", "set_key", "set_id AS component", "copies - 1 AS n_links")
     totals = exprs("max(set_key) AS set_key", "min(component) AS component_id", "sum(n_links) AS n_links")
-    return union_all(findings).groupBy("set_id").agg(*totals).drop("set_id")
+    return union_all([among_copies, findings]).groupBy("set_id").agg(*totals).drop("set_id")

@@ -1,9 +1,11 @@
 """The three kinds of deduplication against brute force, with shards small enough that there are many."""
 
 import random
+from functools import partial
 
 import pytest
 
+from deskpulse.llm import jaccard_join
 from deskpulse.llm.jaccard_join import near_duplicates
 from deskpulse.llm.repeated_phrases import remove_repeated_passages
 from deskpulse.llm.suffix_dedup import remove_repeated_bytes
@@ -77,6 +79,30 @@ def test_near_duplicates(spark, texts, width, percent):
     assert_same_rows(result.collect(), brute_force.jaccard_groups(texts, width, percent))
 
 
+@pytest.mark.parametrize(("texts", "width", "percent"), [(tangled_texts(11), 2, 40), (crowded_texts(12), 5, 80)])
+def test_groups_without_link_counts(spark, texts, width, percent):
+    result = near_duplicates(table(spark, texts), width, percent / 100, block_sets=8, count_links=False)
+    assert_same_rows(result.collect(), [row[:3] for row in brute_force.jaccard_groups(texts, width, percent)])
+
+
+def test_grouping_a_crowd_of_near_copies_takes_work_in_proportion_to_it(spark, monkeypatch):
+    join_tiles, tile_rows = jaccard_join._join_tiles, []
+
+    def counted(paired, threshold):
+        tile_rows[-1] += paired.count()
+        return join_tiles(paired, threshold)
+
+    monkeypatch.setattr(jaccard_join, "_join_tiles", counted)
+    rng = random.Random(13)
+    common = prose(rng, 150)
+    for n_copies in (300, 1_200):
+        tile_rows.append(0)
+        crowd = table(spark, {doc_id: edited(rng, f"{common} {doc_id}", 1) for doc_id in range(n_copies)})
+        groups = near_duplicates(crowd, block_sets=20, count_links=False)
+        assert groups.groupBy("component_id").count().collect() == [(0, n_copies)]
+        assert tile_rows[-1] <= 8 * n_copies
+
+
 def test_a_chain_at_exactly_the_threshold_is_one_group(spark):
     texts = {100 - first: " ".join(map(str, range(first, first + 13))) for first in range(20)}
     expected = brute_force.jaccard_groups(texts)
@@ -94,7 +120,10 @@ def test_very_long_texts_and_repeated_or_missing_ids(spark):
     assert_same_rows(near_duplicates(docs).collect(), brute_force.jaccard_groups(texts))
 
 
-@pytest.mark.parametrize("operator", [remove_repeated_passages, remove_repeated_bytes, near_duplicates])
+@pytest.mark.parametrize(
+    "operator",
+    [remove_repeated_passages, remove_repeated_bytes, near_duplicates, partial(near_duplicates, count_links=False)],
+)
 @pytest.mark.parametrize("texts", [{}, {1: None, 2: ""}])
 def test_a_table_without_text(spark, operator, texts):
     assert sorted(row[:2] for row in operator(table(spark, texts)).collect()) == [(doc_id, 0) for doc_id in texts]
