@@ -33,7 +33,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of similar documents: that with the smallest id, then the greatest text."""
-    firsts = near_duplicates(docs).where("doc_id = component_id").select("doc_id")
+    firsts = near_duplicates(docs, count_links=False).where("doc_id = component_id").select("doc_id")
     rank = _unused_name()
     ranked = docs.join(firsts, "doc_id", "left_semi").selectExpr(
         "*", f"row_number() OVER (PARTITION BY doc_id ORDER BY text DESC) AS {rank}"
