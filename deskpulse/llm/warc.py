@@ -29,7 +29,6 @@ from deskpulse.operators.lookup import lookup
 from deskpulse.sources import files
 from deskpulse.sources.scratch import materialize
 
-_SAMPLE_RECORDS = 1_000
 _SAMPLE_BYTES = 16 << 10
 _MIN_TRAINING_RECORDS = 64
 _BATCH_BYTES = 4 << 20
@@ -56,6 +55,7 @@ def write_archives(
     dictionary_bytes: int = 110 << 10,
     archive_bytes: int = 1 << 30,
     level: int = 3,
+    sample_records: int = 1_000,
 ) -> DataFrame:
     """Write one record per row of ``page_id``, ``url`` and ``html`` into ``folder``, which must hold no archives.
 
@@ -71,9 +71,11 @@ def write_archives(
         folder: A path or URI that all executors can reach.
         captured_at: The date of all records; now by default.
         min_revisit_bytes: Smaller payloads are stored every time.
-        dictionary_bytes: The dictionary's size. It is trained on the first 16 KB of at most 1,000 records.
+        dictionary_bytes: The dictionary's size.
         archive_bytes: A file is closed once it has this size.
         level: The Zstandard compression level.
+        sample_records: The bound on the random records that the dictionary is trained on, up to 16 KB of each.
+            The sample decides only how well records compress, never what is archived.
 
     Returns:
         The index of what was written: per ``page_id``, the ``path``, ``offset`` and ``length`` of its frame.
@@ -88,7 +90,8 @@ def write_archives(
     pages = pages.where("page_id IS NOT NULL").selectExpr("*", "unhex(sha1(payload)) AS digest")
     with workspace(spark) as keep:
         captures = materialize(pages.selectExpr("page_id", "url", "digest", "length(payload) AS n_bytes"))
-        dictionary = _train_dictionary(pages, captures.count(), date, dictionary_bytes)
+        sample = pages.sample(min(1.0, sample_records / max(captures.count(), 1)), seed=0).limit(sample_records)
+        dictionary = _train_dictionary(sample, date, dictionary_bytes)
         revisits = _revisits(captures.where(f"n_bytes >= {min_revisit_bytes:d}"))
         marked = pages.repartition("page_id", "digest").join(revisits, ["page_id", "digest"], "left")
         ordered = marked.sortWithinPartitions("page_id", "digest", "url", ascending=[True, True, False])
@@ -154,8 +157,7 @@ def _revisits(captures: DataFrame) -> DataFrame:
     return matched.where("page_id < original.page_id")
 
 
-def _train_dictionary(pages: DataFrame, n_pages: int, date: str, size: int) -> bytes:
-    sample = pages.sample(min(1.0, _SAMPLE_RECORDS / max(n_pages, 1)), seed=0).limit(_SAMPLE_RECORDS)
+def _train_dictionary(sample: DataFrame, date: str, size: int) -> bytes:
     rows = sample.selectExpr("page_id", "url", "digest", f"substring(payload, 1, {_SAMPLE_BYTES})").collect()
     records = [Capture(*capture).response(date, payload) for *capture, payload in rows]
     blank = Capture(0, None, bytes(20))
