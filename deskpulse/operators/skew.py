@@ -1,11 +1,15 @@
 """Measuring a table before choosing how to shuffle it: its hot keys and its size."""
 
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession
 
 from deskpulse.functions.sql import exprs
 from deskpulse.sources.scratch import materialize
 from deskpulse.sources.tables import pinned
 
+ROWS_PER_TASK = 250_000
+
 # One probe stands for a sixteenth of a shuffle partition, within these limits on its rows.
 _PROBES_PER_PARTITION = 16
 _MIN_ROWS_PER_PROBE = 2_000
@@ -40,6 +44,12 @@ def store_and_find_hot_keys(rows: DataFrame, key: str, position: str = "0") -> t
     return stored, None if hot.isEmpty() else hot
 
 
+def task_count(spark: SparkSession, n_rows: int, rows_per_task: int = ROWS_PER_TASK) -> int:
+    """Enough tasks to give none more than ``rows_per_task`` on average, in full waves over the cluster's cores."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores * max(1, ceil(n_rows / (rows_per_task * cores)))
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the planner's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
     size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

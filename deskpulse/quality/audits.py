@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from deskpulse.functions import payloads, times
 from deskpulse.functions.sql import exprs, literal
 from deskpulse.models.intermediate import IS_ADMIN_MESSAGE
+from deskpulse.operators.skew import ROWS_PER_TASK, task_count
 from deskpulse.quality.checks import Check, accepted, never, run_checks
 from deskpulse.sources.tables import union_all
 
@@ -73,26 +74,36 @@ def payload_shape_audit(raw_conversations: DataFrame, raw_events: DataFrame) ->
     )
 
 
-def load_freshness(raw_tables: Mapping[str, DataFrame], late_after_hours: int = 24) -> DataFrame:
-    """Per raw table and load day: volume, repeated rows, new ids and how late rows arrived."""
+def load_freshness(
+    raw_tables: Mapping[str, DataFrame], late_after_hours: int = 24, rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
+    """Per raw table and load day: volume, repeated rows, new ids and how late rows arrived.
+
+    A task holds about ``rows_per_task`` distinct rows or ids at most: a larger table gets more tasks.
+    """
     return union_all(
-        _daily_loads(raw, late_after_hours).selectExpr(f"{literal(name)} AS table_name", "*")
+        _daily_loads(raw, late_after_hours, rows_per_task).selectExpr(f"{literal(name)} AS table_name", "*")
         for name, raw in raw_tables.items()
     )
 
 
-def _daily_loads(raw: DataFrame, late_after_hours: int) -> DataFrame:
+def _daily_loads(raw: DataFrame, late_after_hours: int, rows_per_task: int) -> DataFrame:
     load_date = times.day_of("_sdc_batched_at")
     lag = times.exact_seconds_between(times.export_time("updated_at"), "_sdc_batched_at")
+    n_tasks = task_count(raw.sparkSession, raw.count(), rows_per_task)
+    # Nearly all rows and ids are distinct, so combining ahead of the shuffle would hold a whole input split.
     distinct_rows = (
-        raw.groupBy(*raw.columns)
+        raw.repartition(n_tasks, *raw.columns)
+        .groupBy(*raw.columns)
         .agg(*exprs("count(*) AS copies"))
         .selectExpr(f"{load_date} AS load_date", "id", "copies", f"CAST(floor(1000 * {lag}) AS BIGINT) AS lag_ms")
     )
     debuts = (
         raw.where("id IS NOT NULL AND _sdc_batched_at IS NOT NULL")
+        .selectExpr("id", f"{load_date} AS load_date")
+        .repartition(n_tasks, "id")
         .groupBy("id")
-        .agg(*exprs(f"min({load_date}) AS load_date", "true AS is_debut"))
+        .agg(*exprs("min(load_date) AS load_date", "true AS is_debut"))
     )
     measures = exprs(
         "sum(copies) AS n_rows",

@@ -1,7 +1,8 @@
-"""Making small test tables count as big ones."""
+"""Making small test tables count as big ones, and watching the work that they cause."""
 
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -24,3 +25,30 @@ def broadcast_limit(spark: SparkSession, n_bytes: int) -> AbstractContextManager
 def split_size(spark: SparkSession, n_bytes: int) -> AbstractContextManager:
     """Within the block, files are split every ``n_bytes``."""
     return _setting(spark, "spark.sql.files.maxPartitionBytes", n_bytes)
+
+
+class Stage(NamedTuple):
+    """What the tasks of one stage did together."""
+
+    tasks: int
+    rows_received: int
+    rows_shuffled: int
+    rows_written: int
+
+
+@contextmanager
+def recorded_stages(spark: SparkSession) -> Iterator[list[Stage]]:
+    """A list that holds, once the block has ended, the stages that ran within it."""
+    context = spark.sparkContext._jsc.sc()
+
+    def new_job_id() -> int:
+        spark.range(1).collect()
+        context.listenerBus().waitUntilEmpty()
+        return max(spark.sparkContext.statusTracker().getJobIdsForGroup())
+
+    stages, first = [], new_job_id()
+    yield stages
+    jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(first + 1, new_job_id()))
+    for stage in map(context.statusStore().lastStageAttempt, {number for job in jobs for number in job.stageIds}):
+        rows = stage.shuffleReadRecords(), stage.shuffleWriteRecords(), stage.outputRecords()
+        stages.append(Stage(stage.numCompleteTasks(), *rows))
