@@ -47,13 +47,19 @@ class StagedTable:
         image = f"struct({version} AS version, {load:d}L AS first_load, {load:d}L AS current_load)"
         arrivals = export.identified(raw).selectExpr(f"id AS {key}", f"{image} AS image")
         candidates = arrivals.selectExpr("*", "CAST(NULL AS BIGINT) AS _commit")
+        touched = Scope(arrivals, key)
         if last_commit:
-            stored = self.table.additions(Scope(arrivals, key))
+            stored = self.table.additions(touched)
             stored = stored.selectExpr(key, "struct(version, first_load, current_load) AS image", "_commit")
             candidates = candidates.unionByName(stored)
-        pairs = candidates.groupBy(key).agg(
-            *exprs("max(image) FILTER (WHERE _commit IS NULL) AS arrived", "max_by(image, _commit) AS before")
-        )
+        pair = ("max(image) FILTER (WHERE _commit IS NULL) AS arrived", "max_by(image, _commit) AS before")
+        commit = commit or last_commit + 1
+        self.table.commit_groups(touched, candidates, pair, self._changes, commit)
+        return commit
+
+    def _changes(self, pairs: DataFrame) -> DataFrame:
+        """The signed staged rows that follow from each id's best ``arrived`` image and the one stored ``before``."""
+        key = self.export.key
         outcomes = pairs.selectExpr(key, "before", f"{_MERGED} AS after")
         changes = (
             outcomes.where("after IS DISTINCT FROM before")
@@ -61,9 +67,7 @@ class StagedTable:
             .where("image IS NOT NULL")
             .selectExpr("id", "image.version.*", "image.*", "_sign")
         )
-        commit = commit or last_commit + 1
-        self.table.commit(export.parse(changes, "first_load", "current_load", "version", "_sign"), commit)
-        return commit
+        return self.export.parse(changes, "first_load", "current_load", "version", "_sign")
 
     def read(self, scope: Scope | None = None, where: str = "true", whole_ranges: bool = False) -> DataFrame:
         """The staging model as a full build over all merged loads would give it, or part of it."""
@@ -119,7 +123,7 @@ class EventSummaries:
         # Aggregating before narrowing lets a runaway conversation combine ahead of any shuffle.
         summaries = events.groupBy(*self.table.keys).agg(*exprs(*partials))
         touched = Scope(changed, *self.table.keys)
-        self.table.replace(touched, touched.narrow(summaries) if seen else summaries, commit)
+        self.table.replace(touched, self.table.narrow(summaries, touched) if seen else summaries, commit)
         return commit
 
     def changed_events(self, after: int) -> DataFrame:

@@ -8,6 +8,9 @@ from pyspark.sql import SparkSession
 # hence the writer option.
 SUCCESS = "_SUCCESS"
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+# Raw rows are mostly unique ids and times, for which Parquet would build dictionaries only to discard them.
+# Small row groups let several tasks share a file.
+QUICK_PARQUET = {"parquet.enable.dictionary": "false", "parquet.block.size": str(16 * 2**20)}
 
 
 def locate(spark: SparkSession, path: str):

@@ -10,7 +10,7 @@ reads only the partitions that it touches, so its cost follows its own size and
 
 import json
 from collections import defaultdict
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from itertools import chain
 from uuid import uuid4
 
@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from deskpulse.functions.sql import exprs, literal
+from deskpulse.functions.sql import exprs, is_one_of, literal
 from deskpulse.operators.ranking import latest_version
-from deskpulse.operators.skew import broadcast_limit, fits_broadcast
+from deskpulse.operators.skew import broadcast_limit, fits_broadcast, task_count
 from deskpulse.sources import files
 
 IDS_PER_RANGE = 2**18
@@ -29,6 +29,8 @@ _DAYS_PER_RANGE = 128
 _MAX_PARTITIONS = 4096
 _MAX_PUSHED_RANGES = 32
 _BYTES_PER_VALUE = 32
+# Rows per id that a partition may receive before it counts as too much for one task.
+_MAX_ROWS_PER_ID = 2
 
 _CHANGES, _SNAPSHOT = "changes", "snapshot"
 
@@ -38,21 +40,30 @@ class Scope:
 
     def __init__(self, rows: DataFrame, *columns: str):
         self.columns = columns
-        self._values = rows.selectExpr(*(f"{name} AS _touched_{name}" for name in columns)).distinct()
+        self._values = rows.selectExpr(*(f"{name} AS _touched_{name}" for name in columns))
         self._spans: dict[str, list[Row]] = {}
 
     def spans(self, partition: str) -> list[Row]:
-        """Per value of a bounded ``partition`` expression: the first column's ``low`` and ``high``, and ``n``."""
+        """Per value of a bounded ``partition`` expression: the first column's ``low`` and ``high``, and ``n`` rows."""
         if partition not in self._spans:
             bounds = exprs(f"min({self.columns[0]}) AS low", f"max({self.columns[0]}) AS high", "count(*) AS n")
             grouped = self._values.toDF(*self.columns).groupBy(*exprs(f"{partition} AS partition"))
             self._spans[partition] = grouped.agg(*bounds).collect()
         return self._spans[partition]
 
-    def narrow(self, table: DataFrame, partition: str = "'all'") -> DataFrame:
-        """The rows of ``table`` in scope. No value may be hot there, as they are shuffled unless few."""
-        n_bytes = _BYTES_PER_VALUE * len(self.columns) * sum(span.n for span in self.spans(partition))
-        values = F.broadcast(self._values) if n_bytes <= broadcast_limit(table.sparkSession) else self._values
+    def narrow(self, table: DataFrame, partition: str = "'all'", among: Collection[int] | None = None) -> DataFrame:
+        """The rows of ``table`` in scope. No value may be hot there, as they are shuffled unless few.
+
+        If all of ``table`` lies ``among`` some partitions, the values in the others take no part in the join.
+        """
+        spans = [span for span in self.spans(partition) if among is None or span.partition in among]
+        values = self._values
+        if len(spans) < len(self.spans(partition)):
+            can_match = is_one_of(partition, (span.partition for span in spans))
+            values = values.toDF(*self.columns).where(can_match).toDF(*values.columns)
+        values = values.distinct()
+        if _BYTES_PER_VALUE * len(self.columns) * sum(span.n for span in spans) <= broadcast_limit(table.sparkSession):
+            values = F.broadcast(values)
         is_touched = " AND ".join(f"{name} <=> _touched_{name}" for name in self.columns)
         return table.join(values, F.expr(is_touched), "left_semi")
 
@@ -97,16 +108,21 @@ class KeyedTable:
         folders = chain(*self._histories(self._commits(), scope).values())
         return self._scan(folders, scope, f"_sign > 0 AND ({self._bounds(scope)})")
 
+    def narrow(self, rows: DataFrame, scope: Scope) -> DataFrame:
+        """Those of some ``rows`` with the table's keys that are in a ``scope`` of these keys."""
+        return scope.narrow(rows, self._partition)
+
     def changes(self, after: int) -> DataFrame:
         """The rows added and retracted by all commits later than ``after``, with their ``_sign``."""
         later = [commit for commit in self._commits() if _CHANGES in commit and _number(commit) > after]
         folders = (files.matching(self.spark, f"{self.path}/{commit}/part=*") for commit in later)
         return self._scan(chain(*folders)).drop("_commit")
 
-    def commit(self, changes: DataFrame, number: int | None = None) -> None:
+    def commit(self, changes: DataFrame, number: int | None = None, clustered: bool = False) -> None:
         """Store signed rows as commit ``number``, which must be higher than all before it.
 
         A row may replace another without retracting it, provided that reads narrow by keys alone.
+        Rows that are ``clustered`` by partition already are written by the tasks that hold them.
         """
         last = self.last_commit
         number = last + 1 if number is None else number
@@ -116,7 +132,28 @@ class KeyedTable:
             self._schema = StructType([*changes.schema]).add("_commit", "long")
             layout = {"range_bits": self._range_bits, "schema": self._schema.jsonValue()}
             files.write_bytes(self.spark, f"{self.path}/layout.json", json.dumps(layout).encode())
-        self._write(changes, number, _CHANGES)
+        self._write(changes, number, _CHANGES, clustered)
+
+    def commit_groups(
+        self,
+        scope: Scope,
+        rows: DataFrame,
+        aggregates: Sequence[str],
+        changes: Callable[[DataFrame], DataFrame],
+        number: int | None = None,
+    ) -> None:
+        """Aggregate the ``rows`` in ``scope`` per key, an id, and commit the signed ``changes`` that follow.
+
+        Rows are shuffled once, straight to the task that writes their partition. Only if repeats crowd a
+        partition are they combined per key first and shuffled again, so that no task gets all of a hot key.
+        """
+        sizes = [span.n for span in scope.spans(self._id_partition)]
+        is_even = max(sizes, default=0) <= _MAX_ROWS_PER_ID * 2**self._range_bits
+        placed = rows.selectExpr("*", f"CAST({self._id_partition} AS INT) AS part")
+        if is_even:
+            n_tasks = min(task_count(self.spark, sum(sizes)), max(1, len(sizes)))
+            placed = placed.repartitionById(n_tasks, F.col("part"))
+        self.commit(changes(placed.groupBy(*self.keys, "part").agg(*exprs(*aggregates)).drop("part")), number, is_even)
 
     def replace(self, scope: Scope, rows: DataFrame, number: int | None = None) -> None:
         """Make ``rows`` the table's whole content within ``scope``, writing only what differs."""
@@ -209,18 +246,29 @@ class KeyedTable:
         key = self.keys[0]
         days = f"unix_date(CAST({key} AS DATE)) div {_DAYS_PER_RANGE}"
         ranges = {"long": self.id_range, "date": days, "timestamp_ntz": days}
-        number = ranges.get(self._stored_schema[key].dataType.typeName(), "0")
-        return f"IF({key} IS NULL, -1, pmod({number}, {_MAX_PARTITIONS}))"
+        return self._wrapped(ranges.get(self._stored_schema[key].dataType.typeName(), "0"))
+
+    @property
+    def _id_partition(self) -> str:
+        return self._wrapped(self.id_range)
+
+    def _wrapped(self, range_number: str) -> str:
+        return f"IF({self.keys[0]} IS NULL, -1, pmod({range_number}, {_MAX_PARTITIONS}))"
 
     def _current(self, histories: Collection[list[str]], scope: Scope | None = None, where: str = "true") -> DataFrame:
-        """The newest row of each key. While the later folders are small, the bulk is filtered, not shuffled."""
+        """The newest row of each key.
+
+        A partition with a single folder is current as it lies. In the others, while the later folders are
+        small, the bulk is filtered, not shuffled.
+        """
 
         def newest(folders: list[str]) -> DataFrame:
             return latest_version(self._scan(folders, scope, where), self.keys, ["_commit", "_sign"])
 
-        oldest = [folders[0] for folders in histories]
+        settled = [folders[0] for folders in histories if len(folders) == 1]
+        oldest = [folders[0] for folders in histories if len(folders) > 1]
         later = [folder for folders in histories for folder in folders[1:]]
-        current = self._scan(oldest, scope, where)
+        current = self._scan(oldest or settled, scope, where)
         if later:
             key = f"struct({', '.join(self.keys)})"
             changed = self._scan(later).selectExpr(f"{key} AS _changed")
@@ -229,19 +277,25 @@ class KeyedTable:
                 current = untouched.union(newest(later))
             else:
                 current = newest([*oldest, *later])
+            if settled:
+                current = current.union(self._scan(settled, scope, where))
         return current.where("_sign > 0").drop("_sign", "_commit")
 
     def _scan(self, folders: Iterable[str], scope: Scope | None = None, where: str = "true") -> DataFrame:
+        folders = list(folders)
         log = self.spark.read.schema(self._stored_schema).parquet(*folders).where(where)
         if scope is None:
             return log
-        return scope.narrow(log) if self._spans(scope) is None else scope.narrow(log, self._partition)
+        if self._spans(scope) is None:
+            return scope.narrow(log)
+        return scope.narrow(log, self._partition, among={int(folder.rpartition("=")[2]) for folder in folders})
 
-    def _write(self, rows: DataFrame, number: int, kind: str) -> str:
+    def _write(self, rows: DataFrame, number: int, kind: str, clustered: bool = False) -> str:
         folder = f"{self.path}/{number:012d}-{kind}-{uuid4().hex}"
         placed = rows.selectExpr("*", f"{number:d}L AS _commit", f"{self._partition} AS part")
-        clustered = placed.hint("rebalance", F.col("part")).sortWithinPartitions("part", self.keys[0])
-        clustered.write.partitionBy("part").options(**files.MARK_SUCCESS).parquet(folder)
+        placed = placed if clustered else placed.hint("rebalance", F.col("part"))
+        ordered = placed.sortWithinPartitions("part", self.keys[0])
+        ordered.write.partitionBy("part").options(**files.MARK_SUCCESS, **files.QUICK_PARQUET).parquet(folder)
         return folder
 
 

@@ -46,15 +46,15 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None, **options: str) -> DataFrame:
     """Compute ``rows`` now, once, and return them as a stored table of their own session or ``spark``."""
     spark = spark or rows.sparkSession
-    return store(rows, new_folder(spark, "table"), spark)
+    return store(rows, new_folder(spark, "table"), spark, **options)
 
 
-def store(rows: DataFrame, folder: str, spark: SparkSession | None = None) -> DataFrame:
-    """Write ``rows`` to a folder that does not exist yet, and return them as stored."""
-    rows.write.parquet(folder)
+def store(rows: DataFrame, folder: str, spark: SparkSession | None = None, **options: str) -> DataFrame:
+    """Write ``rows`` with any Parquet ``options`` to a folder that does not exist yet, and return them as stored."""
+    rows.write.options(**options).parquet(folder)
     return (spark or rows.sparkSession).read.schema(rows.schema).parquet(folder)
 
 

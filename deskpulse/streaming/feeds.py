@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from deskpulse.sources import scratch
+from deskpulse.sources import files, scratch
 from deskpulse.sources.keyed_table import KeyedTable
 from deskpulse.sources.schemas import RAW_CONVERSATIONS, RAW_EVENTS, TABLES, ddl
 from deskpulse.sources.tables import union_all
@@ -91,4 +91,4 @@ class LiveJob(ABC):
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         # A batch is read several times. Stored once, it is column-pruned and runs no stateful step twice.
         with scratch.short_lived(self.spark):
-            self.apply(scratch.materialize(batch, self.spark), batch_id)
+            self.apply(scratch.materialize(batch, self.spark, **files.QUICK_PARQUET), batch_id)
