@@ -272,7 +272,7 @@ class KeyedTable:
         if later:
             key = f"struct({', '.join(self.keys)})"
             changed = self._scan(later).selectExpr(f"{key} AS _changed")
-            if not fits_broadcast(current) and fits_broadcast(changed):
+            if not fits_broadcast(current) and self._are_few(changed):
                 untouched = current.join(F.broadcast(changed), F.expr(f"{key} = _changed"), "left_anti")
                 current = untouched.union(newest(later))
             else:
@@ -281,6 +281,10 @@ class KeyedTable:
                 current = current.union(self._scan(settled, scope, where))
         return current.where("_sign > 0").drop("_sign", "_commit")
 
+    def _are_few(self, keys: DataFrame) -> bool:
+        """Whether stored keys may be broadcast. The estimate from compressed files alone lets millions pass."""
+        return fits_broadcast(keys) and _BYTES_PER_VALUE * len(self.keys) * keys.count() <= broadcast_limit(self.spark)
+
     def _scan(self, folders: Iterable[str], scope: Scope | None = None, where: str = "true") -> DataFrame:
         folders = list(folders)
         log = self.spark.read.schema(self._stored_schema).parquet(*folders).where(where)

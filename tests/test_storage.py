@@ -44,6 +44,16 @@ def test_small_changes_to_a_big_table_do_not_shuffle_it(spark, table, pairs, cap
     assert_same_rows(nearby.collect(), [(7, 70), (None, 1)])
 
 
+def test_many_changed_keys_are_not_broadcast_however_small_their_files(spark, table, capsys):
+    table.insert_new(spark.range(50_000).selectExpr("id AS key", "xxhash64(id) AS n"))
+    table.commit(spark.range(5_000).selectExpr("id AS key", "0L AS n", "1 AS _sign"))
+    with broadcast_limit(spark, 50_000):
+        current = table.read()
+    current.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert cells(current.selectExpr("count(*)", "count_if(n = 0)")) == [(50_000, 5_000)]
+
+
 def test_narrowing_by_a_changed_column_revives_no_old_row(table, pairs):
     table.insert_new(pairs((1, 10)))
     table.replace(Scope(pairs((1, 0)), "key"), pairs((1, 11)))
