@@ -5,7 +5,7 @@ derived table takes the commit number of the table it follows, and so knows whic
 to see. Whenever a run stops, the next one picks up what was left.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from datetime import date
 from functools import partial
 
@@ -26,6 +26,14 @@ _MERGED = """struct(
     least(before.first_load, arrived.first_load) AS first_load,
     IF(before.version >= arrived.version, before.current_load, arrived.current_load) AS current_load
 )"""
+_SELDOM_SUMMARIZED = (
+    "updated_at",
+    "notified_at",
+    "conversation_created_at",
+    "part_group",
+    "author_type",
+    "assigned_to_type",
+)
 
 
 class StagedTable:
@@ -33,10 +41,21 @@ class StagedTable:
 
     Beside the model's columns it stores the raw ``version`` to rank later arrivals against, the
     ``first_load`` that held the id and the ``current_load`` that brought that version.
+
+    The ``deferred`` columns are not stored a second time: they are parsed from the raw version by the
+    reads that use them. They must stay the same for the life of the table, and no ``where`` may name them.
     """
 
-    def __init__(self, spark: SparkSession, root: str, export: Export, ids_per_range: int = IDS_PER_RANGE):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        export: Export,
+        ids_per_range: int = IDS_PER_RANGE,
+        deferred: Collection[str] = (),
+    ):
         self.export = export
+        self.deferred = deferred
         self.table = KeyedTable(spark, f"{root}/{export.model}", [export.key], ids_per_range)
 
     def merge(self, raw: DataFrame, load: int, commit: int | None = None) -> int:
@@ -67,15 +86,29 @@ class StagedTable:
             .where("image IS NOT NULL")
             .selectExpr("id", "image.version.*", "image.*", "_sign")
         )
-        return self.export.parse(changes, "first_load", "current_load", "version", "_sign")
+        return self.export.parse(changes, "first_load", "current_load", "version", "_sign").drop(*self.deferred)
+
+    def _completed(self, stored: DataFrame) -> DataFrame:
+        """Stored rows with the deferred columns in their places."""
+        if not self.deferred:
+            return stored
+        export = self.export
+        parsed = export.parse(stored.selectExpr(f"{export.key} AS id", "version.*", "struct(*) AS stored"), "stored")
+        names = dict.fromkeys([export.key, *export.columns, *stored.columns])
+        return parsed.selectExpr(*(name if name in self.deferred else f"stored.{name} AS {name}" for name in names))
+
+    def changes(self, after: int) -> DataFrame:
+        """The staged rows added and retracted by all commits later than ``after``, with their ``_sign``."""
+        return self._completed(self.table.changes(after))
 
     def read(self, scope: Scope | None = None, where: str = "true", whole_ranges: bool = False) -> DataFrame:
         """The staging model as a full build over all merged loads would give it, or part of it."""
-        return self.table.read(scope, where, whole_ranges).drop("version", "first_load", "current_load")
+        rows = self._completed(self.table.read(scope, where, whole_ranges))
+        return rows.drop("version", "first_load", "current_load")
 
     def read_with_loads(self) -> DataFrame:
         """The staging model plus ``first_load`` and ``current_load``."""
-        return self.table.read().drop("version")
+        return self._completed(self.table.read()).drop("version")
 
 
 class EventSummaries:
@@ -107,7 +140,8 @@ class EventSummaries:
         self.roster = roster
         self.events = f"conversation_id IS NOT NULL AND ({events})"
         self.ids_per_range = ids_per_range
-        self.parts = StagedTable(spark, root, EVENTS, ids_per_range)
+        deferred = [name for name in _SELDOM_SUMMARIZED if name not in events.lower()]
+        self.parts = StagedTable(spark, root, EVENTS, ids_per_range, deferred)
         self.table = KeyedTable(spark, f"{root}/event_summaries", ["conversation_id", "id_range"], ids_per_range)
 
     def merge(self, raw_events: DataFrame, commit: int | None = None) -> int:
@@ -128,7 +162,7 @@ class EventSummaries:
 
     def changed_events(self, after: int) -> DataFrame:
         """The events that later commits added or retracted. One that moved is there under both conversations."""
-        return self._with_range(self.parts.table.changes(after).where(self.events))
+        return self._with_range(self.parts.changes(after).where(self.events))
 
     def events_around(self, rows: DataFrame | None) -> DataFrame:
         """At least all current events in the ``id_range`` of each ``part_id`` of some rows; all without any."""
@@ -160,7 +194,9 @@ class ConversationTable:
         self.spark = summaries.spark
         self.model = model
         self.summaries = summaries
-        self.conversations = StagedTable(self.spark, root, CONVERSATIONS, summaries.ids_per_range)
+        # A version is read about once, so parsing it then costs no more, and spares the cells that the model ignores.
+        deferred = list(CONVERSATIONS.columns)
+        self.conversations = StagedTable(self.spark, root, CONVERSATIONS, summaries.ids_per_range, deferred)
         self.table = KeyedTable(self.spark, f"{root}/{name}", ["conversation_id"], summaries.ids_per_range)
         self.tables = [self.conversations.table, summaries.parts.table, summaries.table, self.table]
 

@@ -14,7 +14,7 @@ from deskpulse.models.staging import CONVERSATIONS
 from deskpulse.plans.incremental import AgentDailyTable, StagedTable, incremental_fact, refresh_fact
 from deskpulse.sources.schemas import RAW_CONVERSATIONS, RAW_EVENTS
 from tests.comparison import assert_matches_sql, assert_same_rows, sql_rows
-from tests.limits import broadcast_limit
+from tests.limits import broadcast_limit, recorded_stages
 from tests.rows import ADA, at, cells, conversation, event
 
 
@@ -33,6 +33,34 @@ def test_late_old_versions_and_replays_change_nothing(spark, tmp_path, desk_of):
     assert staged.table.changes(after=3).isEmpty()
 
 
+def test_a_load_is_shuffled_once_on_its_way_to_the_staged_table(spark, tmp_path, desk_of):
+    raw = desk_of(raw_conversations=map(conversation, range(2_000))).raw_conversations
+    staged = StagedTable(spark, tmp_path, CONVERSATIONS, ids_per_range=512)
+    with recorded_stages(spark) as stages:
+        staged.merge(raw, load=1)
+    assert sum(stage.rows_shuffled for stage in stages) < 2_100
+    assert staged.read().count() == 2_000
+
+
+def test_the_versions_of_a_hot_id_are_combined_before_the_shuffle(spark, tmp_path, desk_of):
+    raw = desk_of(raw_conversations=[conversation(1, state=str(n), _sdc_sequence=n) for n in range(2_000)])
+    staged = StagedTable(spark, tmp_path, CONVERSATIONS, ids_per_range=512)
+    with recorded_stages(spark) as stages:
+        staged.merge(raw.raw_conversations, load=1)
+    assert max(stage.rows_received for stage in stages) < 100
+    assert cells(staged.read(), "state") == ["1999"]
+
+
+def test_cells_that_are_parsed_on_reading_equal_those_of_a_full_build(spark, tmp_path, messy):
+    desk = Helpdesk(spark, messy)
+    fact = incremental_fact(spark, tmp_path, desk.roster)
+    fact.apply(*desk.raw_tables.values())
+    for staged, built in ((fact.conversations, desk.conversations), (fact.summaries.parts, desk.parts)):
+        assert "updated_at" not in staged.table.read().columns
+        assert staged.read().dtypes == built.dtypes
+        assert_same_rows(staged.read().collect(), built.collect())
+
+
 def test_a_moved_event_updates_both_conversations_and_nothing_else(spark, tmp_path, desk_of):
     first = desk_of(raw_conversations=map(conversation, (1, 2, 3)), raw_conversation_events=[event(1, 1, at(5))])
     second = desk_of(
